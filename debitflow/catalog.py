@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from debitflow.operators import analytics as A
 from debitflow.operators import cleaning as C
+from debitflow.operators import features as FE
+from debitflow.operators import history as H
 from debitflow.sources import tables as T
 
 
@@ -169,3 +171,49 @@ def merchant_mart(spark, source_dir):
 
 def failure_signal_bands(spark, source_dir):
     return A.signal_bands(cleaned_payments(spark, source_dir))
+
+
+# ------------------------------------------------------------ features
+
+def _customer_history(spark, source_dir):
+    p = cleaned_payments(spark, source_dir)
+    return p, H.with_ids(H.customer_history(p), p, "customer_id")
+
+
+def rolling_failure_rate(spark, source_dir):
+    _, h = _customer_history(spark, source_dir)
+    return h.select("payment_id", "customer_id", "rolling_failure_rate")
+
+
+def customer_lifetime_value(spark, source_dir):
+    _, h = _customer_history(spark, source_dir)
+    return h.select("payment_id", "customer_id", "customer_lifetime_payments",
+                    "customer_lifetime_value")
+
+
+def amount_zscore(spark, source_dir):
+    _, h = _customer_history(spark, source_dir)
+    return h.select("payment_id", "customer_id", "amount_zscore")
+
+
+def days_since_failure(spark, source_dir):
+    _, h = _customer_history(spark, source_dir)
+    return h.select("payment_id", "customer_id", "days_since_failure")
+
+
+def merchant_failure_rate(spark, source_dir):
+    p = cleaned_payments(spark, source_dir)
+    return H.with_ids(H.merchant_history(p), p, "merchant_id").select(
+        "payment_id", "merchant_id", "merchant_failure_rate", "merchant_risk_score")
+
+
+def business_features(spark, source_dir):
+    return FE.business_features(cleaned_payments(spark, source_dir))
+
+
+def one_hot_features(spark, source_dir):
+    return FE.one_hot(cleaned_payments(spark, source_dir))
+
+
+def feature_matrix(spark, source_dir):
+    return FE.feature_matrix(cleaned_payments(spark, source_dir))
