@@ -13,6 +13,8 @@ from debitflow.operators import analytics as A
 from debitflow.operators import cleaning as C
 from debitflow.operators import features as FE
 from debitflow.operators import history as H
+from debitflow.operators import retry as R
+from debitflow.operators import scoring as S
 from debitflow.sources import tables as T
 
 
@@ -217,3 +219,119 @@ def one_hot_features(spark, source_dir):
 
 def feature_matrix(spark, source_dir):
     return FE.feature_matrix(cleaned_payments(spark, source_dir))
+
+
+# ------------------------------------------------------------ upcoming payments
+
+def submissions(spark, source_dir):
+    """Distinct upcoming payment submissions."""
+    return C.distinct_submissions(T.read_scheduled(spark, source_dir))
+
+
+def quarantine_report(spark, source_dir):
+    return C.quarantine_report(submissions(spark, source_dir))
+
+
+def filled_submissions(spark, source_dir):
+    return C.fill_upload_defaults(submissions(spark, source_dir))
+
+
+def normalised_scored_uploads(spark, source_dir):
+    return C.normalise_scored_uploads(T.read_scored_uploads(spark, source_dir)).select(
+        "payment_id", "model_version", "payment_amount", "risk_probability", "risk_score",
+        "payment_date")
+
+
+def rule_predictions(spark, source_dir):
+    """Rule-scored predictions of valid submissions (all prediction fields)."""
+    return S.predictions(C.valid_submissions(submissions(spark, source_dir)))
+
+
+def rule_scores(spark, source_dir):
+    return rule_predictions(spark, source_dir).select(
+        "payment_id", "submitted_at", "risk_probability", "risk_level")
+
+
+def prediction_records(spark, source_dir):
+    return rule_predictions(spark, source_dir).select(*S.PREDICTION_COLUMNS)
+
+
+def heuristic_scores(spark, source_dir):
+    return S.heuristic_scores(filled_submissions(spark, source_dir),
+                              cleaned_payments(spark, source_dir)).select(
+        "payment_id", "submitted_at", "merchant_rate", "risk_probability")
+
+
+def dashboard_scored(spark, source_dir):
+    """Dashboard-scored upcoming payments with all input fields kept."""
+    return S.dashboard_scores(filled_submissions(spark, source_dir), cleaned_payments(spark, source_dir))
+
+
+def dashboard_scoring(spark, source_dir):
+    return dashboard_scored(spark, source_dir).select(*S.DASHBOARD_COLUMNS)
+
+
+def history_for_upcoming(spark, source_dir):
+    return H.probe_history(cleaned_payments(spark, source_dir), filled_submissions(spark, source_dir))
+
+
+def risk_labels(spark, source_dir):
+    su = C.normalise_scored_uploads(T.read_scored_uploads(spark, source_dir))
+    return su.select("payment_id", "model_version", "risk_probability",
+                     S.model_risk_label(su["risk_probability"]).alias("risk_label"))
+
+
+def recommended_actions(spark, source_dir):
+    return S.recommended_actions(cleaned_payments(spark, source_dir))
+
+
+def dashboard_actions(spark, source_dir):
+    d = dashboard_scored(spark, source_dir)
+    return d.select("payment_id", "submitted_at", "risk_score",
+                    S.action_tier(d["risk_score"]).alias("action_tier"))
+
+
+def failure_reasons(spark, source_dir):
+    return S.failure_reasons(dashboard_scored(spark, source_dir))
+
+
+def risk_contributions(spark, source_dir):
+    return S.contributions(dashboard_scored(spark, source_dir))
+
+
+def prediction_summary(spark, source_dir):
+    return S.prediction_summary(dashboard_scored(spark, source_dir))
+
+
+def review_queue(spark, source_dir):
+    return S.review_queue(dashboard_scored(spark, source_dir))
+
+
+def upcoming_sample(spark, source_dir):
+    return S.upcoming_sample(cleaned_payments(spark, source_dir))
+
+
+# ------------------------------------------------------------ retries
+
+def batch_retry_plan(spark, source_dir):
+    return R.batch_retry_plan(T.read_scored_uploads(spark, source_dir))
+
+
+def workflow_retries(spark, source_dir):
+    return R.workflow_retry(rule_predictions(spark, source_dir))
+
+
+def dashboard_retry_schedule(spark, source_dir):
+    return R.dashboard_retry_schedule(dashboard_scored(spark, source_dir))
+
+
+def retry_calendar(spark, source_dir):
+    return R.retry_calendar(dashboard_retry_schedule(spark, source_dir))
+
+
+def retry_summary(spark, source_dir):
+    return R.retry_summary(dashboard_retry_schedule(spark, source_dir))
+
+
+def recommended_action_rules(spark, source_dir):
+    return recommended_actions(spark, source_dir).select("payment_id", "action_rule")

@@ -59,8 +59,12 @@ def ratio_rounded(num: Column, den: Column, digits: int, scale: int = 1) -> Colu
 
 
 def round_half_up(x: Column, digits: int) -> Column:
-    """Half-away-from-zero rounding of a double to ``digits`` places."""
-    return F.round(x, digits)
+    """Half-away-from-zero rounding of a double to ``digits`` places.
+
+    The value is first fixed to 9 decimals so that floating noise around an
+    exact half (27.249999999999996 for 27.25) rounds as the exact value does.
+    """
+    return F.round(x.cast("decimal(38,9)"), digits).cast("double")
 
 
 def safe_div(num: Column, den: Column) -> Column:

@@ -194,8 +194,8 @@ def probe_history(history: DataFrame, probes: DataFrame, window: int = ROLLING_W
     customer (merchant) ordered before it by (payment_date, payment_id) and
     never other probes.  A null customer or merchant matches no history.
     """
-    tagged = probes.withColumn("__probe", F.concat_ws("|", F.col("payment_id"),
-                                                      F.col("submitted_at").cast("string")))
+    # A row identity: submissions may repeat (payment_id, submitted_at) with other content.
+    tagged = probes.withColumn("__probe", F.sha2(F.to_json(F.struct(*probes.columns)), 256))
 
     def probe_rows(key):
         # A null key on a probe matches nothing: give it a key no history row can have.
@@ -203,7 +203,7 @@ def probe_history(history: DataFrame, probes: DataFrame, window: int = ROLLING_W
         return tagged.select(k.alias("k"), F.col("payment_date").alias("d"),
                              F.col("payment_id").alias("id"), F.lit(0).alias("w"),
                              F.lit(0).alias("f"), cents("payment_amount").alias("c"),
-                             F.col("__probe"))
+                             F.col("__probe")).dropDuplicates(["__probe"])
 
     def hist_rows(key):
         return _rows(history, key).withColumn("__probe", F.lit(None).cast("string"))
