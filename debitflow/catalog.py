@@ -13,6 +13,8 @@ from debitflow.operators import analytics as A
 from debitflow.operators import cleaning as C
 from debitflow.operators import features as FE
 from debitflow.operators import history as H
+from debitflow.operators import ledger as G
+from debitflow.operators import plans as PL
 from debitflow.operators import retry as R
 from debitflow.operators import scoring as S
 from debitflow.sources import tables as T
@@ -335,3 +337,75 @@ def retry_summary(spark, source_dir):
 
 def recommended_action_rules(spark, source_dir):
     return recommended_actions(spark, source_dir).select("payment_id", "action_rule")
+
+
+# ------------------------------------------------------------ action ledger
+
+def _ledger(spark, source_dir):
+    return G.classify(T.read_action_events(spark, source_dir), T.read_role_grants(spark, source_dir))
+
+
+def action_state(spark, source_dir):
+    return G.action_state(_ledger(spark, source_dir))
+
+
+def audit_trail(spark, source_dir):
+    return G.audit_trail(_ledger(spark, source_dir))
+
+
+def rejected_transitions(spark, source_dir):
+    return G.rejected_transitions(_ledger(spark, source_dir))
+
+
+def rbac_violations(spark, source_dir):
+    return G.rbac_violations(T.read_action_events(spark, source_dir), T.read_role_grants(spark, source_dir))
+
+
+def decision_event_problems(spark, source_dir):
+    return G.decision_problems(T.read_action_events(spark, source_dir))
+
+
+def idempotent_requests(spark, source_dir):
+    return G.idempotent_requests(T.read_action_events(spark, source_dir),
+                                 T.read_role_grants(spark, source_dir))
+
+
+def governance_kpis(spark, source_dir):
+    return G.governance_kpis(action_state(spark, source_dir))
+
+
+def recent_actions(spark, source_dir):
+    return G.recent_actions(action_state(spark, source_dir))
+
+
+def recent_audit(spark, source_dir):
+    return G.recent_audit(audit_trail(spark, source_dir))
+
+
+def request_traces(spark, source_dir):
+    return G.traces(T.read_trace_spans(spark, source_dir))
+
+
+def span_metadata(spark, source_dir):
+    return G.span_metadata(T.read_trace_spans(spark, source_dir))
+
+
+
+def operations_plans(spark, source_dir):
+    return PL.operations_plans(rule_predictions(spark, source_dir))
+
+
+def plan_violations(spark, source_dir):
+    return PL.plan_violations(operations_plans(spark, source_dir))
+
+
+def prediction_view(spark, source_dir):
+    return PL.prediction_view(action_state(spark, source_dir), rule_predictions(spark, source_dir))
+
+
+def governance_controls(spark, source_dir):
+    predicted = rule_predictions(spark, source_dir)
+    classified = _ledger(spark, source_dir)
+    return PL.governance_controls(predicted, PL.plan_violations(PL.operations_plans(predicted)),
+                                  classified, G.action_state(classified),
+                                  T.read_trace_spans(spark, source_dir))

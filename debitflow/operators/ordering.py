@@ -39,3 +39,25 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "positi
     return (tagged.join(F.broadcast(offsets), "__pid")
             .withColumn(name, (F.coalesce(F.col("__off"), F.lit(0)) + low + F.lit(1)).cast("long"))
             .drop("__mid", "__pid", "__off"))
+
+
+def last_before(df: DataFrame, part: list[str], ts_col: str, id_col: str, value: Column,
+                name: str) -> DataFrame:
+    """Add ``name`` = last non-null ``value`` strictly before each row in (ts, id) order.
+
+    Computed per partition key without one task per key: a within-day window
+    over (key, day), a running window over the per-day table of each key, and
+    an equi-join of the two (days are bounded by the calendar for any key).
+    """
+    bucket = F.floor(F.unix_seconds(F.col(ts_col)) / F.lit(86400))
+    tagged = df.withColumn("__b", bucket).withColumn("__v", value)
+    w_in = (Window.partitionBy(*part, "__b").orderBy(ts_col, id_col)
+            .rowsBetween(Window.unboundedPreceding, -1))
+    tagged = tagged.withColumn("__in", F.last("__v", ignorenulls=True).over(w_in))
+    days = tagged.groupBy(*part, "__b").agg(
+        F.max_by("__v", F.when(F.col("__v").isNotNull(), F.struct(ts_col, id_col))).alias("__dv"))
+    w_days = Window.partitionBy(*part).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select(*part, "__b", F.last("__dv", ignorenulls=True).over(w_days).alias("__prev"))
+    return (tagged.join(days, [*part, "__b"])
+            .withColumn(name, F.coalesce(F.col("__in"), F.col("__prev")))
+            .drop("__b", "__v", "__in", "__prev"))
