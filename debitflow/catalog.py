@@ -14,6 +14,7 @@ from debitflow.operators import cleaning as C
 from debitflow.operators import features as FE
 from debitflow.operators import history as H
 from debitflow.operators import ledger as G
+from debitflow.operators import metrics as M
 from debitflow.operators import plans as PL
 from debitflow.operators import retry as R
 from debitflow.operators import scoring as S
@@ -409,3 +410,63 @@ def governance_controls(spark, source_dir):
     return PL.governance_controls(predicted, PL.plan_violations(PL.operations_plans(predicted)),
                                   classified, G.action_state(classified),
                                   T.read_trace_spans(spark, source_dir))
+
+
+
+# ------------------------------------------------------------ model evaluation
+
+def evaluation_rows(spark, source_dir, version=M.DEFAULT_VERSION):
+    scored = C.normalise_scored_uploads(T.read_scored_uploads(spark, source_dir))
+    return M.evaluation_rows(scored, cleaned_payments(spark, source_dir), version)
+
+
+def roc_auc(spark, source_dir):
+    return M.roc_auc(evaluation_rows(spark, source_dir))
+
+
+def average_precision(spark, source_dir):
+    return M.average_precision(evaluation_rows(spark, source_dir))
+
+
+def threshold_metrics(spark, source_dir):
+    return M.threshold_metrics(evaluation_rows(spark, source_dir))
+
+
+def confusion_matrix(spark, source_dir):
+    return M.confusion(evaluation_rows(spark, source_dir))
+
+
+def classification_report(spark, source_dir):
+    return M.class_report(evaluation_rows(spark, source_dir))
+
+
+def roc_curve(spark, source_dir):
+    return M.roc_curve(evaluation_rows(spark, source_dir))
+
+
+def pr_curve(spark, source_dir):
+    return M.pr_curve(evaluation_rows(spark, source_dir))
+
+
+def revenue_at_risk(spark, source_dir):
+    return M.revenue_at_risk(evaluation_rows(spark, source_dir))
+
+
+def financial_impact(spark, source_dir):
+    return M.financial_impact(threshold_metrics(spark, source_dir))
+
+
+def roi_projection(spark, source_dir):
+    return M.roi(financial_impact(spark, source_dir))
+
+
+def model_comparison(spark, source_dir):
+    return M.model_comparison(evaluation_rows(spark, source_dir, None))
+
+
+def metrics_by_segment(spark, source_dir):
+    return M.by_segment(evaluation_rows(spark, source_dir))
+
+
+def score_deciles(spark, source_dir):
+    return M.score_deciles(evaluation_rows(spark, source_dir))

@@ -3,9 +3,10 @@
 A ``row_number()`` window with no partition moves every row to a single task.
 Here rows are range-partitioned on the order keys, sorted inside each
 partition, tagged with ``monotonically_increasing_id`` (partition id in the
-high bits, in-partition index in the low bits), and the small table of
-per-partition counts is turned into offsets that are broadcast back.  Both
-branches read the same range shuffle, so the tags agree.
+high bits, in-partition index in the low bits) and checkpointed, so the tags
+are fixed (range bounds come from sampling and could differ between two
+evaluations).  The small table of per-partition counts is turned into
+offsets that are broadcast back.
 """
 
 from __future__ import annotations
@@ -25,11 +26,12 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "positi
     deterministic.  The per-partition count table has one row per range
     partition, so broadcasting it is bounded by the partition count.
     """
+    from debitflow.session import cut_lineage
     n = partitions or max(df.sparkSession.sparkContext.defaultParallelism, 1)
-    tagged = (df.repartitionByRange(n, *order)
-              .sortWithinPartitions(*order)
-              .withColumn("__mid", F.monotonically_increasing_id())
-              .withColumn("__pid", F.shiftright(F.col("__mid"), _LOW_BITS)))
+    tagged = cut_lineage(df.repartitionByRange(n, *order)
+                         .sortWithinPartitions(*order)
+                         .withColumn("__mid", F.monotonically_increasing_id())
+                         .withColumn("__pid", F.shiftright(F.col("__mid"), _LOW_BITS)))
     counts = tagged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select(
         "__pid",
@@ -61,3 +63,33 @@ def last_before(df: DataFrame, part: list[str], ts_col: str, id_col: str, value:
     return (tagged.join(days, [*part, "__b"])
             .withColumn(name, F.coalesce(F.col("__in"), F.col("__prev")))
             .drop("__b", "__v", "__in", "__prev"))
+
+
+def prefix_sums(df: DataFrame, group: list[str], key: str, values: list[str],
+                buckets: int = 256, inclusive: bool = True) -> DataFrame:
+    """Running sums of ``values`` per ``group`` in ascending ``key`` order (keys distinct per group).
+
+    Rows are cut into balanced key ranges using approximate quantiles (they only
+    choose the cut points; every sum stays exact).  Each range is one window
+    partition, so no task holds a whole group; the per-range totals (at most
+    ``buckets`` per group) give the offsets.  Adds ``cum_<v>`` for each value,
+    including the row itself when ``inclusive``.
+    """
+    fractions = [i / buckets for i in range(1, buckets)]
+    bounds = df.groupBy(*group).agg(
+        F.percentile_approx(key, fractions, 10 * buckets).alias("__bounds"))
+    with_b = (df.join(bounds, group) if group else df.crossJoin(bounds))
+    with_b = with_b.withColumn(
+        "__bucket", F.size(F.filter("__bounds", lambda b: b < F.col(key)))).drop("__bounds")
+    frame = (Window.partitionBy(*group, "__bucket").orderBy(key)
+             .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
+    local = with_b.select("*", *[F.coalesce(F.sum(v).over(frame), F.lit(0)).alias(f"__l_{v}")
+                                 for v in values])
+    totals = with_b.groupBy(*group, "__bucket").agg(*[F.sum(v).alias(f"__t_{v}") for v in values])
+    before = Window.partitionBy(*group).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*group, "__bucket",
+                            *[F.coalesce(F.sum(f"__t_{v}").over(before), F.lit(0)).alias(f"__o_{v}")
+                              for v in values])
+    out = local.join(offsets, [*group, "__bucket"])
+    return out.select(*df.columns, *[(F.col(f"__l_{v}") + F.col(f"__o_{v}")).alias(f"cum_{v}")
+                                     for v in values])
