@@ -8,6 +8,7 @@ runs the operators and returns a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from debitflow.operators import analytics as A
 from debitflow.operators import cleaning as C
@@ -16,6 +17,8 @@ from debitflow.operators import history as H
 from debitflow.operators import ledger as G
 from debitflow.operators import metrics as M
 from debitflow.operators import plans as PL
+from debitflow.operators import quality as QA
+from debitflow.operators import splits as SP
 from debitflow.operators import retry as R
 from debitflow.operators import scoring as S
 from debitflow.sources import tables as T
@@ -470,3 +473,48 @@ def metrics_by_segment(spark, source_dir):
 
 def score_deciles(spark, source_dir):
     return M.score_deciles(evaluation_rows(spark, source_dir))
+
+
+
+# ------------------------------------------------------------ data quality and statistics
+
+def data_tests(spark, source_dir):
+    return QA.data_tests(T.read_payments(spark, source_dir))
+
+
+def feature_quality(spark, source_dir):
+    return QA.feature_quality(feature_matrix(spark, source_dir))
+
+
+def feature_correlations(spark, source_dir):
+    return QA.correlation_matrix(feature_matrix(spark, source_dir))
+
+
+def correlated_feature_drops(spark, source_dir):
+    return QA.drop_correlated(feature_matrix(spark, source_dir))
+
+
+def monthly_distinct_counts(spark, source_dir):
+    return A.monthly_distinct_counts(cleaned_payments(spark, source_dir))
+
+
+def amount_quantiles(spark, source_dir):
+    return A.amount_quantiles(cleaned_payments(spark, source_dir))
+
+
+# ------------------------------------------------------------ splits
+
+def out_of_time_split(spark, source_dir):
+    return SP.out_of_time_split(cleaned_payments(spark, source_dir))
+
+
+def stratified_split(spark, source_dir):
+    return SP.stratified_split(cleaned_payments(spark, source_dir))
+
+
+def class_weight(spark, source_dir):
+    p = cleaned_payments(spark, source_dir)
+    split = SP.out_of_time_split(p)
+    train = (p.join(split.where(F.col("split") == "train"), "payment_id")
+             .select(F.when(F.col("payment_status") == "failed", 1).otherwise(0).alias("is_failed")))
+    return SP.class_weight(train)

@@ -429,3 +429,23 @@ def signal_bands(payments: DataFrame, low: float = 0.11, high: float = 0.19) ->
         F.coalesce(F.col("failure_rate_many_failures") > F.col("failure_rate_no_failures"),
                    F.lit(False)).alias("signal_ok"),
         F.coalesce(F.col("overall_failure_rate").between(low, high), F.lit(False)).alias("rate_in_band"))
+
+
+# ---------------------------------------------------------------- monitoring
+
+def monthly_distinct_counts(payments: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct customers and merchants per month (HyperLogLog++)."""
+    return (payments.groupBy(year_month("payment_date").alias("year_month"))
+            .agg(F.count(F.lit(1)).alias("payments"),
+                 F.approx_count_distinct("customer_id", rsd).alias("customers"),
+                 F.approx_count_distinct("merchant_id", rsd).alias("merchants")))
+
+
+def amount_quantiles(payments: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Approximate amount quantiles per bank country (values taken from the data)."""
+    qs = [0.25, 0.5, 0.75, 0.95, 0.99]
+    g = payments.groupBy("bank_country").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("payment_amount", qs, accuracy).alias("__q"))
+    return g.select("bank_country", "n", *[F.col("__q")[i].alias(name) for i, name in
+                                           enumerate(["p25", "p50", "p75", "p95", "p99"])])
