@@ -16,11 +16,14 @@ from debitflow.operators import features as FE
 from debitflow.operators import history as H
 from debitflow.operators import ledger as G
 from debitflow.operators import metrics as M
+from debitflow.operators import modeling as MD
 from debitflow.operators import plans as PL
 from debitflow.operators import quality as QA
 from debitflow.operators import splits as SP
 from debitflow.operators import retry as R
 from debitflow.operators import scoring as S
+from debitflow.plans import jobs as J
+from debitflow.session import output_root
 from debitflow.sources import tables as T
 
 
@@ -518,3 +521,85 @@ def class_weight(spark, source_dir):
     train = (p.join(split.where(F.col("split") == "train"), "payment_id")
              .select(F.when(F.col("payment_status") == "failed", 1).otherwise(0).alias("is_failed")))
     return SP.class_weight(train)
+
+
+
+# ------------------------------------------------------------ storing jobs
+# These write their tables under the session's output root and return what they stored.
+
+def _out(spark):
+    import os
+    return os.path.join(output_root(spark), "tables")
+
+
+def payments_clean_load(spark, source_dir):
+    return J.clean_load(spark, source_dir, _out(spark))
+
+
+def payments_dated_landing(spark, source_dir):
+    return J.dated_landing(spark, source_dir, _out(spark))
+
+
+def sql_analyses_export(spark, source_dir):
+    return J.analyses_export(spark, source_dir, _out(spark))
+
+
+def merchant_mart_build(spark, source_dir):
+    return J.mart_build(spark, source_dir, _out(spark))
+
+
+def predict_and_audit(spark, source_dir):
+    return J.predict_and_audit(spark, source_dir, _out(spark))
+
+
+def action_ledger_fold(spark, source_dir):
+    return J.ledger_fold(spark, source_dir, _out(spark))
+
+
+def retry_plan_job(spark, source_dir):
+    return J.retry_plan(spark, source_dir, _out(spark))
+
+
+def dashboard_scoring_job(spark, source_dir):
+    return J.dashboard_scoring(spark, source_dir, _out(spark))
+
+
+def failure_model_training(spark, source_dir):
+    return J.model_training(spark, source_dir, _out(spark))
+
+
+def failure_model_batch_scoring(spark, source_dir):
+    return J.batch_scoring(spark, source_dir, _out(spark))
+
+
+# ------------------------------------------------------------ models
+
+def _training_frame(spark, source_dir):
+    p = cleaned_payments(spark, source_dir)
+    return MD.training_frame(FE.feature_matrix(p), SP.out_of_time_split(p))
+
+
+def logistic_regression_model(spark, source_dir):
+    frame = _training_frame(spark, source_dir).cache()
+    _, report = MD.fit_and_evaluate(frame, MD.logistic_pipeline(), MD.with_balanced_weight,
+                                    "logistic_regression")
+    return report
+
+
+def random_forest_model(spark, source_dir):
+    frame = _training_frame(spark, source_dir).cache()
+    _, report = MD.fit_and_evaluate(frame, MD.forest_pipeline(), MD.with_balanced_weight, "random_forest")
+    return report
+
+
+def feature_importance(spark, source_dir):
+    """Importances of the stored boosted-tree model, training one first when none is stored."""
+    model = J.latest_model(spark, _out(spark))
+    if model is None:
+        J.model_training(spark, source_dir, _out(spark))
+        model = J.latest_model(spark, _out(spark))
+    return MD.feature_importances(model)
+
+
+def hyperparameter_search(spark, source_dir):
+    return MD.hyperparameter_search(_training_frame(spark, source_dir).cache())
