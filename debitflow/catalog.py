@@ -603,3 +603,9 @@ def feature_importance(spark, source_dir):
 
 def hyperparameter_search(spark, source_dir):
     return MD.hyperparameter_search(_training_frame(spark, source_dir).cache())
+
+
+
+def late_events(spark, source_dir):
+    """Ledger events arriving behind the one-hour lateness allowance of the event stream."""
+    return G.late_events(T.read_action_events(spark, source_dir))

@@ -261,3 +261,20 @@ def span_metadata(spans: DataFrame) -> DataFrame:
     return s.select("span_id", "trace_id", F.coalesce(ok, F.lit(False)).alias("parse_ok"),
                     field("action_id").alias("action_id"), field("payment_id").alias("payment_id"),
                     field("path").alias("path"))
+
+
+def late_events(events: DataFrame, allowance_seconds: int = 3600) -> DataFrame:
+    """Events arriving behind the stream's watermark (greatest earlier ts minus the allowance).
+
+    Arrival order is (received_at, event_id); the running maximum of ts over
+    earlier arrivals uses the bucketed prefix maximum, so no task holds the
+    whole event log.
+    """
+    from debitflow.operators.ordering import prefix_max
+    e = distinct_events(events).select("event_id", "action_id", "ts", "received_at")
+    run = prefix_max(e, "received_at", "event_id", "ts", "__prev_max")
+    wm = F.col("__prev_max") - F.expr(f"INTERVAL {int(allowance_seconds)} SECONDS")
+    out = run.withColumn("watermark_at_arrival", wm)
+    return out.where(F.col("ts") < F.col("watermark_at_arrival")).select(
+        "event_id", "action_id", "ts", "received_at", "watermark_at_arrival",
+        (F.unix_seconds("watermark_at_arrival") - F.unix_seconds("ts")).cast("long").alias("lateness_seconds"))

@@ -93,3 +93,26 @@ def prefix_sums(df: DataFrame, group: list[str], key: str, values: list[str],
     out = local.join(offsets, [*group, "__bucket"])
     return out.select(*df.columns, *[(F.col(f"__l_{v}") + F.col(f"__o_{v}")).alias(f"cum_{v}")
                                      for v in values])
+
+
+def prefix_max(df: DataFrame, ts_col: str, id_col: str, value: str, name: str,
+               buckets: int = 256) -> DataFrame:
+    """Add ``name`` = max of ``value`` over rows strictly before each row in (ts, id) order.
+
+    Balanced ranges of ``ts_col`` (approximate quantiles only pick the cut
+    points) each form one window partition; the maxima of earlier ranges are
+    combined through a running window over the small range table.
+    """
+    fractions = [i / buckets for i in range(1, buckets)]
+    bounds = df.agg(F.percentile_approx(ts_col, fractions, 10 * buckets).alias("__bounds"))
+    b = (df.crossJoin(F.broadcast(bounds))
+         .withColumn("__bucket", F.size(F.filter("__bounds", lambda x: x < F.col(ts_col))))
+         .drop("__bounds"))
+    frame = Window.partitionBy("__bucket").orderBy(ts_col, id_col).rowsBetween(Window.unboundedPreceding, -1)
+    local = b.withColumn("__local", F.max(value).over(frame))
+    totals = b.groupBy("__bucket").agg(F.max(value).alias("__bmax"))
+    before = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("__bucket", F.max("__bmax").over(before).alias("__off"))
+    return (local.join(F.broadcast(offsets), "__bucket")
+            .withColumn(name, F.greatest(F.col("__local"), F.col("__off")))
+            .drop("__bucket", "__local", "__off"))
