@@ -23,7 +23,7 @@ from debitflow.operators import splits as SP
 from debitflow.operators import retry as R
 from debitflow.operators import scoring as S
 from debitflow.plans import jobs as J
-from debitflow.session import output_root
+from debitflow.session import cut_lineage, output_root
 from debitflow.sources import tables as T
 
 
@@ -32,6 +32,16 @@ def cleaned_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     return C.clean_payments(T.read_payments(spark, source_dir))
 
 
+def stored_cleaned_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned payments written once to the checkpoint folder, for plans that read them twice.
+
+    History features and scores use the rows in several branches (rows and
+    per-day totals, per-merchant and overall rates); reading a stored copy
+    avoids cleaning and de-duplicating the raw file once per branch.
+    """
+    return cut_lineage(cleaned_payments(spark, source_dir))
+
+
 # ------------------------------------------------------------ cleaning views
 
 def payments_coerced(spark, source_dir):
@@ -187,7 +197,7 @@ def failure_signal_bands(spark, source_dir):
 # ------------------------------------------------------------ features
 
 def _customer_history(spark, source_dir):
-    p = cleaned_payments(spark, source_dir)
+    p = stored_cleaned_payments(spark, source_dir)
     return p, H.with_ids(H.customer_history(p), p, "customer_id")
 
 
@@ -213,7 +223,7 @@ def days_since_failure(spark, source_dir):
 
 
 def merchant_failure_rate(spark, source_dir):
-    p = cleaned_payments(spark, source_dir)
+    p = stored_cleaned_payments(spark, source_dir)
     return H.with_ids(H.merchant_history(p), p, "merchant_id").select(
         "payment_id", "merchant_id", "merchant_failure_rate", "merchant_risk_score")
 
@@ -227,7 +237,7 @@ def one_hot_features(spark, source_dir):
 
 
 def feature_matrix(spark, source_dir):
-    return FE.feature_matrix(cleaned_payments(spark, source_dir))
+    return FE.feature_matrix(stored_cleaned_payments(spark, source_dir))
 
 
 # ------------------------------------------------------------ upcoming payments
@@ -267,13 +277,14 @@ def prediction_records(spark, source_dir):
 
 def heuristic_scores(spark, source_dir):
     return S.heuristic_scores(filled_submissions(spark, source_dir),
-                              cleaned_payments(spark, source_dir)).select(
+                              stored_cleaned_payments(spark, source_dir)).select(
         "payment_id", "submitted_at", "merchant_rate", "risk_probability")
 
 
 def dashboard_scored(spark, source_dir):
     """Dashboard-scored upcoming payments with all input fields kept."""
-    return S.dashboard_scores(filled_submissions(spark, source_dir), cleaned_payments(spark, source_dir))
+    return S.dashboard_scores(filled_submissions(spark, source_dir),
+                              stored_cleaned_payments(spark, source_dir))
 
 
 def dashboard_scoring(spark, source_dir):
@@ -281,7 +292,7 @@ def dashboard_scoring(spark, source_dir):
 
 
 def history_for_upcoming(spark, source_dir):
-    return H.probe_history(cleaned_payments(spark, source_dir), filled_submissions(spark, source_dir))
+    return H.probe_history(stored_cleaned_payments(spark, source_dir), filled_submissions(spark, source_dir))
 
 
 def risk_labels(spark, source_dir):
@@ -422,8 +433,9 @@ def governance_controls(spark, source_dir):
 # ------------------------------------------------------------ model evaluation
 
 def evaluation_rows(spark, source_dir, version=M.DEFAULT_VERSION):
+    """Scored rows joined to their payments, stored once: the curve metrics read them in several branches."""
     scored = C.normalise_scored_uploads(T.read_scored_uploads(spark, source_dir))
-    return M.evaluation_rows(scored, cleaned_payments(spark, source_dir), version)
+    return cut_lineage(M.evaluation_rows(scored, cleaned_payments(spark, source_dir), version))
 
 
 def roc_auc(spark, source_dir):
@@ -508,7 +520,7 @@ def amount_quantiles(spark, source_dir):
 # ------------------------------------------------------------ splits
 
 def out_of_time_split(spark, source_dir):
-    return SP.out_of_time_split(cleaned_payments(spark, source_dir))
+    return SP.out_of_time_split(stored_cleaned_payments(spark, source_dir))
 
 
 def stratified_split(spark, source_dir):
@@ -516,7 +528,7 @@ def stratified_split(spark, source_dir):
 
 
 def class_weight(spark, source_dir):
-    p = cleaned_payments(spark, source_dir)
+    p = stored_cleaned_payments(spark, source_dir)
     split = SP.out_of_time_split(p)
     train = (p.join(split.where(F.col("split") == "train"), "payment_id")
              .select(F.when(F.col("payment_status") == "failed", 1).otherwise(0).alias("is_failed")))
@@ -575,7 +587,7 @@ def failure_model_batch_scoring(spark, source_dir):
 # ------------------------------------------------------------ models
 
 def _training_frame(spark, source_dir):
-    p = cleaned_payments(spark, source_dir)
+    p = stored_cleaned_payments(spark, source_dir)
     return MD.training_frame(FE.feature_matrix(p), SP.out_of_time_split(p))
 
 

@@ -24,7 +24,8 @@ def parse_iso_date(text: Column | str) -> Column:
     Never raises (ANSI mode would raise on a plain cast of bad text).
     """
     t = col_(text)
-    return F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
+    # The pattern fixes the layout; the cast rejects impossible days (2025-02-30) with null.
+    return F.when(t.rlike(ISO_DATE_PATTERN), t.try_cast("date"))
 
 
 def cents(amount: Column | str) -> Column:

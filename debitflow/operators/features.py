@@ -58,15 +58,18 @@ def finite_or_zero(x: Column) -> Column:
 def feature_matrix(payments: DataFrame) -> DataFrame:
     """One row per payment: 16 numeric features (doubles), 28 indicators, target.
 
-    Two history passes (customer and merchant), each shuffling the rows once
-    by (key, day); everything else is a projection on the same rows.
+    The business and one-hot columns are computed first and carried through
+    the customer pass and then the merchant pass, so the rows are shuffled
+    once per pass (by key and day) and never joined back together.
     """
-    base = payments.select("payment_id", "payment_amount", "payment_day_of_month",
-                           "mandate_age_days", "previous_failure_count",
-                           "days_since_last_success", *business_columns(), *one_hot_columns())
-    cust = H.customer_history(payments)
-    merch = H.merchant_history(payments).select("payment_id", "merchant_failure_rate")
-    joined = base.join(cust, "payment_id").join(merch, "payment_id")
-    return joined.select("payment_id",
-                         *[finite_or_zero(F.col(c)).alias(c) for c in NUMERIC_FEATURES],
-                         *ONE_HOT_COLUMNS, "is_failed")
+    base = payments.select(
+        "payment_id", "customer_id", "merchant_id", "payment_date", "payment_status",
+        "payment_amount", "payment_day_of_month", "mandate_age_days", "previous_failure_count",
+        "days_since_last_success", *business_columns(), *one_hot_columns())
+    carried = tuple(c for c in base.columns if c not in ("payment_id",))
+    cust = H.customer_history(base, keep=carried)
+    keep2 = tuple(c for c in cust.columns if c != "payment_id")
+    both = H.merchant_history(cust, keep=keep2)
+    return both.select("payment_id",
+                       *[finite_or_zero(F.col(c)).alias(c) for c in NUMERIC_FEATURES],
+                       *ONE_HOT_COLUMNS, "is_failed")

@@ -60,18 +60,21 @@ def history_state(rows: DataFrame, window: int = ROLLING_WINDOW, probes: bool =
     """
     w_day = Window.partitionBy("k", "d").orderBy("id", "w")
     empty = F.array().cast("array<int>")
+    days_h = None
     if recent:
         hist = rows.where(F.col("w") == 1) if probes else rows
         tails = hist.select("*", F.collect_list("f").over(
             w_day.rowsBetween(-(window - 1), 0)).alias("tail_after"))
         if probes:
+            # Probe-only days must not break the "last history days" frame: tails of
+            # history days are computed on their own table and joined to the day table.
             rows = rows.join(tails.select("k", "d", "id", "w", "tail_after"),
                              ["k", "d", "id", "w"], "left")
+            days_h = tails.groupBy("k", "d").agg(F.max_by("tail_after", "id").alias("tail_day"))
+            days_h = days_h.select("k", "d", _last_n(F.flatten(F.collect_list("tail_day").over(
+                Window.partitionBy("k").orderBy("d").rowsBetween(-window, 0))), window).alias("tail_through"))
         else:
             rows = tails
-        days_h = tails.groupBy("k", "d").agg(F.max_by("tail_after", "id").alias("tail_day"))
-        days_h = days_h.select("k", "d", _last_n(F.flatten(F.collect_list("tail_day").over(
-            Window.partitionBy("k").orderBy("d").rowsBetween(-window, 0))), window).alias("tail_through"))
 
     cc = F.col("c").cast("decimal(38,0)") * F.col("c").cast("decimal(38,0)")
     w_before = w_day.rowsBetween(Window.unboundedPreceding, -1)
@@ -88,13 +91,20 @@ def history_state(rows: DataFrame, window: int = ROLLING_WINDOW, probes: bool =
         *extra,
     )
 
-    days = within.groupBy("k", "d").agg(
-        F.sum(wt).cast("long").alias("n"), F.sum(wt * F.col("f")).cast("long").alias("nf"),
-        F.sum(wt * F.col("c")).cast("long").alias("sc"),
-        F.coalesce(F.sum(F.when(wt == 1, cc)), F.lit(0).cast("decimal(38,0)")).alias("scc"))
-    if recent:
+    day_aggs = [F.sum(wt).cast("long").alias("n"), F.sum(wt * F.col("f")).cast("long").alias("nf"),
+                F.sum(wt * F.col("c")).cast("long").alias("sc"),
+                F.coalesce(F.sum(F.when(wt == 1, cc)), F.lit(0).cast("decimal(38,0)")).alias("scc")]
+    if recent and not probes:
+        day_aggs.append(F.max_by("tail_after", "id").alias("tail_day"))
+    days = within.groupBy("k", "d").agg(*day_aggs)
+    by_day = Window.partitionBy("k").orderBy("d")
+    if recent and not probes:
+        # Every day here has history rows, so the last ``window`` days hold the last outcomes.
+        days = days.withColumn("tail_through", _last_n(F.flatten(F.collect_list("tail_day").over(
+            by_day.rowsBetween(-window, 0))), window))
+    elif days_h is not None:
         days = days.join(days_h, ["k", "d"], "left")
-    prev = Window.partitionBy("k").orderBy("d").rowsBetween(Window.unboundedPreceding, -1)
+    prev = by_day.rowsBetween(Window.unboundedPreceding, -1)
     days = days.select(
         "k", "d",
         F.coalesce(F.sum("n").over(prev), F.lit(0)).cast("long").alias("cum_n"),
@@ -149,19 +159,23 @@ def _key(col: str) -> Column:
     return F.coalesce(F.col(col), F.lit(NULL_KEY))
 
 
-def _rows(payments: DataFrame, key: str) -> DataFrame:
+def _rows(payments: DataFrame, key: str, keep: tuple[str, ...] = ()) -> DataFrame:
     return payments.select(
         _key(key).alias("k"), F.col("payment_date").alias("d"), F.col("payment_id").alias("id"),
         F.lit(1).alias("w"),
         F.when(F.col("payment_status") == "failed", 1).otherwise(0).alias("f"),
-        cents("payment_amount").alias("c"))
+        cents("payment_amount").alias("c"), *keep)
+
 
+def customer_history(payments: DataFrame, window: int = ROLLING_WINDOW,
+                     keep: tuple[str, ...] = ()) -> DataFrame:
+    """Per payment: rolling failure rate, lifetime count/value, amount z-score, days since failure.
 
-def customer_history(payments: DataFrame, window: int = ROLLING_WINDOW) -> DataFrame:
-    """Per payment: rolling failure rate, lifetime count/value, amount z-score, days since failure."""
-    st = history_state(_rows(payments, "customer_id"), window)
+    Columns named in ``keep`` are carried through unchanged.
+    """
+    st = history_state(_rows(payments, "customer_id", keep), window)
     return st.select(
-        F.col("id").alias("payment_id"),
+        F.col("id").alias("payment_id"), *keep,
         rolling_rate(F.col("recent")).alias("rolling_failure_rate"),
         F.col("prior_n").alias("customer_lifetime_payments"),
         (F.col("prior_c") / F.lit(100.0)).alias("customer_lifetime_value"),
@@ -170,12 +184,15 @@ def customer_history(payments: DataFrame, window: int = ROLLING_WINDOW) -> DataF
     )
 
 
-def merchant_history(payments: DataFrame) -> DataFrame:
-    """Per payment: merchant failure rate over earlier payments and the volume-weighted score."""
-    st = history_state(_rows(payments, "merchant_id"), recent=False)
+def merchant_history(payments: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Per payment: merchant failure rate over earlier payments and the volume-weighted score.
+
+    Columns named in ``keep`` are carried through unchanged.
+    """
+    st = history_state(_rows(payments, "merchant_id", keep), recent=False)
     rate = F.when(F.col("prior_n") > 0, F.col("prior_f") / F.col("prior_n")).otherwise(F.lit(0.0))
     return st.select(
-        F.col("id").alias("payment_id"),
+        F.col("id").alias("payment_id"), *keep,
         rate.alias("merchant_failure_rate"),
         (rate * F.log(F.col("prior_n") + F.lit(2.0))).alias("merchant_risk_score"),
         F.col("prior_n").alias("merchant_prior_count"),

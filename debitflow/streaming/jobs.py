@@ -87,16 +87,24 @@ def sliding_failure_rate(spark: SparkSession, input_dir: str, output_dir: str) -
     return _window_rates(spark, input_dir, output_dir, "sliding_failure_rate", "7 days", "1 day")
 
 
-def actor_sessions(spark: SparkSession, input_dir: str, output_dir: str, gap: str = "30 minutes") -> DataFrame:
-    """Per actor, sessions closed after ``gap`` without an event."""
+def actor_sessions(spark: SparkSession, input_dir: str, output_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Per actor, sessions closed after ``gap_minutes`` without an event.
+
+    Spark joins two events into one session when the gap is at most the
+    session gap; a gap of exactly ``gap_minutes`` must start a new session,
+    so the window gap is one microsecond shorter and the reported end adds
+    it back (end = last event + gap).
+    """
     ev = _stream(spark, input_dir, ACTION_EVENTS).dropDuplicates(["event_id"])
+    gap = f"{gap_minutes - 1} minutes 59 seconds 999 milliseconds 999 microseconds"
     agg = ev.groupBy("actor", F.session_window("ts", gap).alias("s")).agg(
         F.count(F.lit(1)).alias("events"), F.collect_set("action_id").alias("__actions"))
     table = os.path.join(output_dir, "actor_sessions")
     _run(agg.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(table)),
          output_dir, "actor_sessions")
     out = sinks.read_latest(spark, table)
-    return out.select("actor", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
+    return out.select("actor", F.col("s.start").alias("session_start"),
+                      (F.col("s.end") + F.expr("INTERVAL 1 MICROSECOND")).alias("session_end"),
                       "events", F.size("__actions").cast("long").alias("actions"))
 
 
