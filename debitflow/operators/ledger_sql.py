@@ -33,3 +33,17 @@ SELECT trace_id, list(span_name ORDER BY created_at, span_id) AS span_names, cou
        sum(latency_ms) AS total_latency_ms, max(latency_ms) AS max_latency_ms,
        min(created_at) AS started_at, max(created_at) AS ended_at
 FROM s GROUP BY 1"""
+
+SPAN_METADATA = """WITH s AS (SELECT DISTINCT * FROM trace_spans),
+j AS (
+  SELECT span_id, trace_id,
+         CASE WHEN coalesce(json_valid(metadata_json), false) THEN json_type(metadata_json) = 'OBJECT'
+              ELSE false END AS parse_ok,
+         metadata_json
+  FROM s
+)
+SELECT span_id, trace_id, parse_ok,
+       CASE WHEN parse_ok THEN json_extract_string(metadata_json, '$.action_id') END AS action_id,
+       CASE WHEN parse_ok THEN json_extract_string(metadata_json, '$.payment_id') END AS payment_id,
+       CASE WHEN parse_ok THEN json_extract_string(metadata_json, '$.path') END AS path
+FROM j"""

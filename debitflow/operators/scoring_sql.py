@@ -266,3 +266,36 @@ SELECT f.payment_id, f.submitted_at, coalesce(c.roll, 0.0) AS rolling_failure_ra
                  / sqrt(CAST(c.n * c.q - c.s * c.s AS DOUBLE)) ELSE 0.0 END AS amount_zscore,
        CAST(coalesce(date_diff('day', c.lastfail, f.payment_date), 999) AS INTEGER) AS days_since_failure
 FROM fr f LEFT JOIN cagg c ON c.rid = f.rid LEFT JOIN hm ON hm.rid = f.rid"""
+
+FAILURE_REASONS = "WITH " + HEURISTIC_CTE + """, c AS (
+  SELECT payment_id, submitted_at, list_filter([
+      CASE WHEN previous_failure_count >= 3 THEN 'repeated_failures' WHEN previous_failure_count > 0
+           THEN 'some_failures' ELSE 'clean_history' END,
+      CASE WHEN mandate_age_days < 30 THEN 'new_mandate' WHEN mandate_age_days < 90 THEN 'young_mandate'
+           ELSE 'established_mandate' END,
+      CASE WHEN estimated_balance_band = 'low' THEN 'low_balance' ELSE 'normal_amount' END,
+      CASE WHEN day_of_week = 'Monday' THEN 'monday_collection' END,
+      CASE WHEN merchant_rate >= 0.18 THEN 'merchant_risk' END], lambda x: x IS NOT NULL)[1:3] AS reasons
+  FROM ds
+)
+SELECT payment_id, submitted_at, CAST(generate_subscripts(reasons, 1) AS INTEGER) AS position,
+       unnest(reasons) AS reason
+FROM c"""
+
+CONTRIBUTIONS = "WITH " + HEURISTIC_CTE + """, v AS (
+  SELECT payment_id, submitted_at, row_number() OVER () AS rid,
+         [{'driver': 'previous failures', 'contribution': CAST(previous_failure_count AS DOUBLE) * 6.0},
+          {'driver': 'low balance', 'contribution': CASE WHEN estimated_balance_band = 'low' THEN 10.0 ELSE -2.0 END},
+          {'driver': 'new mandate', 'contribution': CASE WHEN mandate_age_days < 30 THEN 7.0 ELSE -3.0 END},
+          {'driver': 'Monday', 'contribution': CASE WHEN day_of_week = 'Monday' THEN 4.0 ELSE -1.0 END},
+          {'driver': 'merchant risk', 'contribution': merchant_rate * 45.0},
+          {'driver': 'amount pattern', 'contribution': 0.0}] AS d
+  FROM ds
+), u AS (
+  SELECT payment_id, submitted_at, rid, unnest(d) AS x, generate_subscripts(d, 1) AS i FROM v
+), r AS (
+  SELECT payment_id, submitted_at, x.driver AS driver, x.contribution AS contribution,
+         row_number() OVER (PARTITION BY rid ORDER BY abs(x.contribution) DESC, i) AS rk
+  FROM u
+)
+SELECT payment_id, submitted_at, driver, contribution, rk = 1 AS is_top FROM r"""

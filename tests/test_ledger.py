@@ -98,6 +98,7 @@ SQL_CASES = [
     (K.decision_event_problems, LQ.DECISION_PROBLEMS),
     (K.idempotent_requests, LQ.IDEMPOTENT_REQUESTS),
     (K.request_traces, LQ.TRACES),
+    (K.span_metadata, LQ.SPAN_METADATA),
 ]
 
 

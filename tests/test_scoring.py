@@ -28,6 +28,8 @@ CASES = [
     (K.recommended_action_rules, Q.RECOMMENDED_ACTIONS_RULES),
     (K.upcoming_sample, Q.UPCOMING_SAMPLE),
     (K.history_for_upcoming, Q.HISTORY_FOR_UPCOMING),
+    (K.failure_reasons, Q.FAILURE_REASONS),
+    (K.risk_contributions, Q.CONTRIBUTIONS),
 ]
 
 

@@ -1,9 +1,6 @@
 """Stream jobs on small hand-built inputs: late rows, restarts, sessions, de-duplication."""
 
 import datetime as dt
-import os
-
-import pytest
 
 from debitflow.schema import ACTION_EVENTS, RAW_PAYMENTS
 from debitflow.streaming import jobs as SJ
