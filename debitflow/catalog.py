@@ -360,7 +360,8 @@ def recommended_action_rules(spark, source_dir):
 # ------------------------------------------------------------ action ledger
 
 def _ledger(spark, source_dir):
-    return G.classify(T.read_action_events(spark, source_dir), T.read_role_grants(spark, source_dir))
+    """Classified ledger events, stored once: state, audit and controls read them in several branches."""
+    return cut_lineage(G.classify(T.read_action_events(spark, source_dir), T.read_role_grants(spark, source_dir)))
 
 
 def action_state(spark, source_dir):

@@ -16,6 +16,7 @@ from debitflow.functions.columns import (
     cents,
     mandate_age_bin, mandate_band_dashboard, mandate_band_model, mandate_band_report,
     money_mean_rounded, money_sum, ratio_rounded, safe_div, weekday_order, year_month)
+from debitflow.operators.ordering import with_global_position
 from debitflow.schema import RECOVERY_MULTIPLIER, RECOVERY_RATE, WEEKDAYS
 
 def _failed():
@@ -118,14 +119,33 @@ def merchant_summary(payments: DataFrame) -> DataFrame:
                     (F.lit(100.0) - rate * 100.0).alias("success_rate_pct"))
 
 
+def exact_quantile(df: DataFrame, column: str, quantile: float, name: str) -> DataFrame:
+    """One-row table: the exact quantile of ``column`` with linear interpolation.
+
+    The value at 0-based position h = q (m - 1) interpolates the order
+    statistics floor(h) and ceil(h); positions come from a distributed global
+    ranking, so no single task gathers every value.
+    """
+    vals = df.select(F.col(column).cast("double").alias("__v")).where(F.col("__v").isNotNull())
+    ranked = with_global_position(vals, [F.col("__v").asc()], "__r")
+    m = vals.agg(F.count(F.lit(1)).alias("__m"))
+    h = F.lit(quantile) * (F.col("__m") - 1)
+    picked = (ranked.crossJoin(F.broadcast(m))
+              .where((F.col("__r") - 1 == F.floor(h)) | (F.col("__r") - 1 == F.ceil(h)))
+              .select("__v", (F.col("__r") - 1).alias("__i"), h.alias("__h")))
+    return picked.agg(
+        (F.min("__v") + (F.first("__h") - F.floor(F.first("__h"))) * (F.max("__v") - F.min("__v")))
+        .alias(name))
+
+
 def merchant_outliers(summary: DataFrame, quantile: float = 0.85) -> DataFrame:
     """Flag merchants at or above the exact percentile of both failure rate and volume.
 
-    The thresholds are one global aggregate over the merchant table (one row
-    per merchant, not per payment) joined back as a one-row broadcast.
+    The thresholds are exact order statistics over the merchant table (one
+    row per merchant) joined back as one-row broadcasts.
     """
-    th = summary.agg(F.percentile("failure_rate_pct", quantile).alias("failure_threshold"),
-                     F.percentile(F.col("payment_count").cast("double"), quantile).alias("volume_threshold"))
+    th = (exact_quantile(summary, "failure_rate_pct", quantile, "failure_threshold")
+          .crossJoin(exact_quantile(summary, "payment_count", quantile, "volume_threshold")))
     j = summary.crossJoin(F.broadcast(th))
     flag = F.when((F.col("failure_rate_pct") >= F.col("failure_threshold"))
                   & (F.col("payment_count") >= F.col("volume_threshold")),

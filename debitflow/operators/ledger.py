@@ -61,27 +61,28 @@ def creations(checked: DataFrame, max_rounds: int | None = None) -> DataFrame:
     edges = (checked.where((F.col("event_type") == REQUEST) & F.col("allowed") & F.col("valid"))
              .select("action_id", "idempotency_key", "event_id", "ts", "actor",
                      _pos().alias("pos")))
-    created = None
+    parts = []
     remaining = edges
     rounds = 0
     while True:
         by_action = remaining.groupBy("action_id").agg(F.min("pos").alias("__amin"))
         by_key = remaining.groupBy("idempotency_key").agg(F.min("pos").alias("__kmin"))
-        winners = (remaining.join(by_action, "action_id").join(by_key, "idempotency_key")
-                   .where((F.col("pos") == F.col("__amin")) & (F.col("pos") == F.col("__kmin")))
-                   .select(edges.columns))
-        winners = cut_lineage(winners)
+        winners = cut_lineage(
+            remaining.join(by_action, "action_id").join(by_key, "idempotency_key")
+            .where((F.col("pos") == F.col("__amin")) & (F.col("pos") == F.col("__kmin")))
+            .select(edges.columns))
         if winners.isEmpty():
             break
-        created = winners if created is None else cut_lineage(created.unionByName(winners))
-        remaining = (remaining.join(winners.select("action_id"), "action_id", "left_anti")
-                     .join(winners.select("idempotency_key"), "idempotency_key", "left_anti"))
-        remaining = cut_lineage(remaining)
+        parts.append(winners)
+        remaining = cut_lineage(
+            remaining.join(winners.select("action_id"), "action_id", "left_anti")
+            .join(winners.select("idempotency_key"), "idempotency_key", "left_anti"))
         rounds += 1
-        if max_rounds is not None and rounds >= max_rounds:
+        if remaining.isEmpty() or (max_rounds is not None and rounds >= max_rounds):
             break
-    if created is None:
-        created = edges.limit(0)
+    created = edges.limit(0)
+    for part in parts:
+        created = created.unionByName(part)
     return created.select("action_id", F.col("idempotency_key").alias("action_key"),
                           F.col("ts").alias("created_at"), F.col("event_id").alias("created_event"),
                           F.col("actor").alias("requested_by"), F.col("pos").alias("created_pos"))
