@@ -18,6 +18,7 @@ from debitflow.operators import ledger as G
 from debitflow.operators import metrics as M
 from debitflow.operators import modeling as MD
 from debitflow.operators import plans as PL
+from debitflow.operators import predictions as P
 from debitflow.operators import quality as QA
 from debitflow.operators import splits as SP
 from debitflow.operators import retry as R
@@ -115,7 +116,8 @@ def merchant_summary(spark, source_dir):
 
 
 def merchant_outliers(spark, source_dir):
-    return A.merchant_outliers(merchant_summary(spark, source_dir))
+    # The merchant table feeds the rows and both thresholds: store it once (one row per merchant).
+    return A.merchant_outliers(cut_lineage(merchant_summary(spark, source_dir)))
 
 
 def risky_merchant_pivot(spark, source_dir):
@@ -622,3 +624,99 @@ def hyperparameter_search(spark, source_dir):
 def late_events(spark, source_dir):
     """Ledger events arriving behind the one-hour lateness allowance of the event stream."""
     return G.late_events(T.read_action_events(spark, source_dir))
+
+
+
+# ------------------------------------------------------------ sources and views
+
+def raw_payments(spark, source_dir):
+    """The raw payments file read with its declared schema."""
+    return T.read_payments(spark, source_dir)
+
+
+def payments_csv_round_trip(spark, source_dir):
+    """Raw payments written as CSV with a header and read back with the declared schema."""
+    import os
+    from debitflow.session import run_folder
+    from debitflow.sources import sinks
+    from debitflow.schema import RAW_PAYMENTS
+    # Spaces are data here (raw status and codes carry them), so the writer must keep them;
+    # nulls get the \\N marker so that they stay apart from empty text.
+    opts = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+            "nullValue": "\\N"}
+    path = sinks.write_snapshot(T.read_payments(spark, source_dir),
+                                os.path.join(run_folder(spark, "payments-csv"), "payments"), fmt="csv", **opts)
+    return spark.read.schema(RAW_PAYMENTS).options(**opts).csv(path)
+
+
+def analysis_row_counts(spark, source_dir):
+    p = cleaned_payments(spark, source_dir)
+    return A.analysis_row_counts({
+        "monthly_success_rates": A.monthly_success(p),
+        "merchant_cohort_analysis": A.merchant_cohorts(p),
+        "high_risk_customers": A.high_risk_customers(p),
+        "bank_country_analysis": A.bank_country_analysis(p),
+    })
+
+
+def outcome_flags(spark, source_dir):
+    return A.outcome_flags(cleaned_payments(spark, source_dir))
+
+
+def country_type_summary(spark, source_dir):
+    return A.country_type_summary(cleaned_payments(spark, source_dir))
+
+
+def mandate_bands(spark, source_dir):
+    return business_features(spark, source_dir).select("payment_id", "mandate_age_band")
+
+
+def business_flags(spark, source_dir):
+    return business_features(spark, source_dir).select(
+        "payment_id", "is_monday", "is_new_mandate", "has_multiple_previous_failures", "is_low_balance")
+
+
+def upcoming_feature_matrix(spark, source_dir):
+    return FE.upcoming_feature_matrix(stored_cleaned_payments(spark, source_dir),
+                                      filled_submissions(spark, source_dir))
+
+
+def upcoming_model_scores(spark, source_dir):
+    """Upcoming payments scored by the stored model (matched by payment_id), else by the heuristic."""
+    model = J.latest_model(spark, _out(spark))
+    if model is None:
+        h = heuristic_scores(spark, source_dir)
+        return h.select("payment_id", "submitted_at", F.col("risk_probability").alias("failure_probability"),
+                        F.lit("baseline risk scorer").alias("model_source"))
+    from pyspark.ml.functions import vector_to_array
+    matrix = upcoming_feature_matrix(spark, source_dir)
+    scored = model.transform(matrix).select(
+        "payment_id", "submitted_at", vector_to_array("probability")[1].alias("failure_probability"),
+        F.lit("stored model").alias("model_source"))
+    return scored
+
+
+# ------------------------------------------------------------ prediction side tables
+
+def prediction_store_records(spark, source_dir):
+    return P.prediction_records(rule_predictions(spark, source_dir))
+
+
+def pending_approval_actions(spark, source_dir):
+    return P.pending_actions(rule_predictions(spark, source_dir))
+
+
+def prediction_audit_events(spark, source_dir):
+    return P.prediction_audit(rule_predictions(spark, source_dir))
+
+
+def payload_round_trip(spark, source_dir):
+    return P.payload_round_trip(prediction_store_records(spark, source_dir))
+
+
+def review_capacity(spark, source_dir):
+    return S.review_capacity(dashboard_scored(spark, source_dir))
+
+
+def metrics_long(spark, source_dir):
+    return M.metrics_long(model_comparison(spark, source_dir))

@@ -16,7 +16,7 @@ from debitflow.functions.columns import (
     cents,
     mandate_age_bin, mandate_band_dashboard, mandate_band_model, mandate_band_report,
     money_mean_rounded, money_sum, ratio_rounded, safe_div, weekday_order, year_month)
-from debitflow.operators.ordering import with_global_position
+from debitflow.operators.ordering import prefix_sums
 from debitflow.schema import RECOVERY_MULTIPLIER, RECOVERY_RATE, WEEKDAYS
 
 def _failed():
@@ -123,19 +123,21 @@ def exact_quantile(df: DataFrame, column: str, quantile: float, name: str) -> Da
     """One-row table: the exact quantile of ``column`` with linear interpolation.
 
     The value at 0-based position h = q (m - 1) interpolates the order
-    statistics floor(h) and ceil(h); positions come from a distributed global
-    ranking, so no single task gathers every value.
+    statistics floor(h) and ceil(h).  Each is the smallest distinct value whose
+    running count (a bucketed prefix sum over the distinct values) passes the
+    position, so no single task gathers every value.
     """
     vals = df.select(F.col(column).cast("double").alias("__v")).where(F.col("__v").isNotNull())
-    ranked = with_global_position(vals, [F.col("__v").asc()], "__r")
-    m = vals.agg(F.count(F.lit(1)).alias("__m"))
+    counts = vals.groupBy("__v").agg(F.count(F.lit(1)).alias("n"))
+    cum = prefix_sums(counts, [], "__v", ["n"])
+    m = counts.agg(F.sum("n").alias("__m"))
     h = F.lit(quantile) * (F.col("__m") - 1)
-    picked = (ranked.crossJoin(F.broadcast(m))
-              .where((F.col("__r") - 1 == F.floor(h)) | (F.col("__r") - 1 == F.ceil(h)))
-              .select("__v", (F.col("__r") - 1).alias("__i"), h.alias("__h")))
-    return picked.agg(
-        (F.min("__v") + (F.first("__h") - F.floor(F.first("__h"))) * (F.max("__v") - F.min("__v")))
-        .alias(name))
+    j = cum.crossJoin(F.broadcast(m))
+    return j.agg(
+        F.min(F.when(F.col("cum_n") >= F.floor(h) + 1, F.col("__v"))).alias("__lo"),
+        F.min(F.when(F.col("cum_n") >= F.ceil(h) + 1, F.col("__v"))).alias("__hi"),
+        F.first(h).alias("__h")).select(
+        (F.col("__lo") + (F.col("__h") - F.floor("__h")) * (F.col("__hi") - F.col("__lo"))).alias(name))
 
 
 def merchant_outliers(summary: DataFrame, quantile: float = 0.85) -> DataFrame:
@@ -469,3 +471,31 @@ def amount_quantiles(payments: DataFrame, accuracy: int = 10000) -> DataFrame:
         F.percentile_approx("payment_amount", qs, accuracy).alias("__q"))
     return g.select("bank_country", "n", *[F.col("__q")[i].alias(name) for i, name in
                                            enumerate(["p25", "p50", "p75", "p95", "p99"])])
+
+
+def outcome_flags(payments: DataFrame) -> DataFrame:
+    """Per payment: success and failure indicators, failed amount and month."""
+    return payments.select(
+        "payment_id", F.when(_success(), 1).otherwise(0).alias("is_success"),
+        F.when(_failed(), 1).otherwise(0).alias("is_failed"),
+        F.when(_failed(), F.col("payment_amount")).otherwise(F.lit(0.0)).alias("failed_amount"),
+        year_month("payment_date").alias("year_month"))
+
+
+def country_type_summary(payments: DataFrame) -> DataFrame:
+    """Volume, success rate and average amount per bank country and type (null segments left out)."""
+    return (payments.where(F.col("bank_country").isNotNull() & F.col("bank_type").isNotNull())
+            .groupBy("bank_country", "bank_type")
+            .agg(F.count(F.lit(1)).alias("total_payments"),
+                 F.avg(F.when(_success(), 1.0).otherwise(0.0)).alias("success_rate"),
+                 F.avg("payment_amount").alias("avg_payment_amount")))
+
+
+def analysis_row_counts(results: dict[str, DataFrame]) -> DataFrame:
+    """Row count of each named analysis, one row per analysis."""
+    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("analysis_name"), "row_count")
+             for name, df in results.items()]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

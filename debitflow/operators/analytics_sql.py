@@ -233,7 +233,7 @@ SELECT merchant_id, avg(100 - success_rate) AS avg_failure_rate, CAST(sum(paymen
        max(success_rate) FILTER (WHERE mandate_age_band = '91-365 days') AS success_91_365,
        max(success_rate) FILTER (WHERE mandate_age_band = '365+ days') AS success_365_plus
 FROM c GROUP BY merchant_id
-ORDER BY avg_failure_rate DESC, total_payments DESC, merchant_id NULLS FIRST LIMIT 15""")
+ORDER BY avg_failure_rate DESC, total_payments DESC, merchant_id NULLS LAST LIMIT 15""")
 
 MANDATE_AGE_IMPACT = with_cleaned(""", b AS (
   SELECT *, CASE WHEN mandate_age_days BETWEEN 0 AND 30 THEN '0-30'
@@ -393,3 +393,28 @@ SELECT merchant_id, count(*) AS total_payments,
        CAST(count(*) FILTER (WHERE estimated_balance_band = 'low') AS DOUBLE) / count(*) AS low_balance_share,
        CAST(sum(CASE WHEN payment_status = 'failed' THEN 1 ELSE 0 END) AS DOUBLE) / count(*) AS failure_rate
 FROM payments GROUP BY 1"""
+
+OUTCOME_FLAGS = with_cleaned("""
+SELECT payment_id, CASE WHEN payment_status = 'success' THEN 1 ELSE 0 END AS is_success,
+       CASE WHEN payment_status = 'failed' THEN 1 ELSE 0 END AS is_failed,
+       CASE WHEN payment_status = 'failed' THEN payment_amount ELSE 0.0 END AS failed_amount,
+       strftime(payment_date, '%Y-%m') AS year_month
+FROM p""")
+
+COUNTRY_TYPE_SUMMARY = with_cleaned("""
+SELECT bank_country, bank_type, count(*) AS total_payments,
+       avg(CASE WHEN payment_status = 'success' THEN 1.0 ELSE 0.0 END) AS success_rate,
+       avg(payment_amount) AS avg_payment_amount
+FROM p WHERE bank_country IS NOT NULL AND bank_type IS NOT NULL GROUP BY 1, 2""")
+
+
+def _count_of(name: str, sql: str) -> str:
+    return f"SELECT '{name}' AS analysis_name, (SELECT count(*) FROM ({sql})) AS row_count"
+
+
+ANALYSIS_ROW_COUNTS = "\nUNION ALL\n".join([
+    _count_of("monthly_success_rates", MONTHLY_SUCCESS),
+    _count_of("merchant_cohort_analysis", MERCHANT_COHORT),
+    _count_of("high_risk_customers", HIGH_RISK_CUSTOMERS),
+    _count_of("bank_country_analysis", BANK_COUNTRY),
+])

@@ -14,10 +14,11 @@ def is_failed() -> Column:
     return F.when(F.col("payment_status") == "failed", 1).otherwise(0)
 
 
-def business_columns() -> list[Column]:
+def business_columns(with_target: bool = True) -> list[Column]:
     """Per-payment flags, bands and calendar fields (null inputs give 0 flags)."""
+    target = [is_failed().alias("is_failed")] if with_target else []
     return [
-        is_failed().alias("is_failed"),
+        *target,
         F.log1p(F.greatest(F.col("payment_amount"), F.lit(0.0))).alias("log_payment_amount"),
         flag(F.col("day_of_week") == "Monday").alias("is_monday"),
         flag(F.col("mandate_age_days") < 30).alias("is_new_mandate"),
@@ -73,3 +74,23 @@ def feature_matrix(payments: DataFrame) -> DataFrame:
     return both.select("payment_id",
                        *[finite_or_zero(F.col(c)).alias(c) for c in NUMERIC_FEATURES],
                        *ONE_HOT_COLUMNS, "is_failed")
+
+
+def upcoming_feature_matrix(history: DataFrame, filled: DataFrame) -> DataFrame:
+    """Model inputs for upcoming payments, aligned to the model's feature columns.
+
+    History features place each upcoming payment after its customer's and
+    merchant's history; numerics become doubles with null or infinite values
+    as 0, and indicators use the fixed vocabulary (unknown values give zeros).
+    One row per upcoming row.
+    """
+    tagged = H.tag_rows(filled)
+    feats = H.probe_features(history, tagged)
+    base = tagged.select("__probe", "payment_id", "submitted_at", "payment_amount", "payment_day_of_month",
+                         "mandate_age_days", "previous_failure_count", "days_since_last_success",
+                         *business_columns(with_target=False), *one_hot_columns())
+    joined = base.join(feats, "__probe")
+    present = set(joined.columns)
+    numerics = [finite_or_zero(F.col(c)).alias(c) if c in present else F.lit(0.0).alias(c)
+                for c in NUMERIC_FEATURES]
+    return joined.select("payment_id", "submitted_at", *numerics, *ONE_HOT_COLUMNS)

@@ -203,17 +203,19 @@ def with_ids(features: DataFrame, payments: DataFrame, key: str) -> DataFrame:
     return payments.select("payment_id", key).join(features, "payment_id")
 
 
-def probe_history(history: DataFrame, probes: DataFrame, window: int = ROLLING_WINDOW) -> DataFrame:
-    """History features of upcoming payments placed after the history of their keys.
+def tag_rows(df: DataFrame) -> DataFrame:
+    """Add ``__probe``, a row identity (submissions may repeat a key with other content)."""
+    return df.withColumn("__probe", F.sha2(F.to_json(F.struct(*df.columns)), 256))
+
+
+def probe_features(history: DataFrame, tagged: DataFrame, window: int = ROLLING_WINDOW) -> DataFrame:
+    """History features per probe tag (one row per distinct upcoming row).
 
-    ``probes`` has payment_id, submitted_at, customer_id, merchant_id,
-    payment_date, payment_amount.  A probe sees history payments of the same
+    ``tagged`` has payment_id, customer_id, merchant_id, payment_date,
+    payment_amount and ``__probe``.  A probe sees history payments of the same
     customer (merchant) ordered before it by (payment_date, payment_id) and
-    never other probes.  A null customer or merchant matches no history.
+    never other probes; a null customer or merchant matches no history.
     """
-    # A row identity: submissions may repeat (payment_id, submitted_at) with other content.
-    tagged = probes.withColumn("__probe", F.sha2(F.to_json(F.struct(*probes.columns)), 256))
-
     def probe_rows(key):
         # A null key on a probe matches nothing: give it a key no history row can have.
         k = F.coalesce(F.col(key), F.concat(F.lit(NULL_KEY), F.lit(NULL_KEY)))
@@ -240,8 +242,16 @@ def probe_history(history: DataFrame, probes: DataFrame, window: int = ROLLING_W
         "__probe",
         F.when(F.col("prior_n") > 0, F.col("prior_f") / F.col("prior_n"))
         .otherwise(F.lit(0.0)).alias("merchant_failure_rate"))
-    return (tagged.select("payment_id", "submitted_at", "__probe")
-            .join(cust, "__probe").join(merch, "__probe")
-            .select("payment_id", "submitted_at", "rolling_failure_rate", "merchant_failure_rate",
-                    "customer_lifetime_payments", "customer_lifetime_value", "amount_zscore",
-                    "days_since_failure"))
+    return cust.join(merch, "__probe")
+
+
+PROBE_FEATURES = ["rolling_failure_rate", "merchant_failure_rate", "customer_lifetime_payments",
+                  "customer_lifetime_value", "amount_zscore", "days_since_failure"]
+
+
+def probe_history(history: DataFrame, probes: DataFrame, window: int = ROLLING_WINDOW) -> DataFrame:
+    """History features of upcoming payments placed after the history of their keys, one row per probe."""
+    tagged = tag_rows(probes)
+    feats = probe_features(history, tagged, window)
+    return (tagged.select("payment_id", "submitted_at", "__probe").join(feats, "__probe")
+            .select("payment_id", "submitted_at", *PROBE_FEATURES))

@@ -214,3 +214,10 @@ def score_deciles(rows: DataFrame) -> DataFrame:
     return g.select("decile", "n", "min_probability", "max_probability", "positives",
                     (F.col("positives") / F.col("n")).alias("failure_rate"),
                     (cum / F.nullif(F.col("__npos"), F.lit(0))).alias("cumulative_recall"))
+
+
+def metrics_long(comparison: DataFrame) -> DataFrame:
+    """Model comparison as (model_version, metric, value) rows for reporting."""
+    return comparison.select("model_version", F.col("n").cast("double").alias("n"), "roc_auc",
+                             "average_precision", "precision", "recall", "f1").unpivot(
+        "model_version", ["n", "roc_auc", "average_precision", "precision", "recall", "f1"], "metric", "value")

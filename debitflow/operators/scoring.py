@@ -250,3 +250,11 @@ def upcoming_sample(payments: DataFrame, n: int = 250,
 
 def weekday_name(d: Column) -> Column:
     return day_name(d)
+
+
+def review_capacity(scored: DataFrame, capacity: int = 50) -> DataFrame:
+    """Totals covered by a review queue of ``capacity`` payments: value, expected failures, size."""
+    q = review_queue(scored, capacity)
+    return q.agg(F.count(F.lit(1)).alias("reviewed"),
+                 F.coalesce(F.first("value_reviewed"), F.lit(0.0)).alias("value_reviewed"),
+                 F.coalesce(F.first("expected_failures_covered"), F.lit(0.0)).alias("expected_failures_covered"))

@@ -299,3 +299,10 @@ CONTRIBUTIONS = "WITH " + HEURISTIC_CTE + """, v AS (
   FROM u
 )
 SELECT payment_id, submitted_at, driver, contribution, rk = 1 AS is_top FROM r"""
+
+REVIEW_CAPACITY = "WITH " + HEURISTIC_CTE + """, q AS (
+  SELECT payment_amount, risk_probability FROM ds
+  ORDER BY risk_probability * payment_amount DESC, payment_id, submitted_at LIMIT 50
+)
+SELECT count(*) AS reviewed, coalesce(sum(payment_amount), 0.0) AS value_reviewed,
+       coalesce(sum(risk_probability), 0.0) AS expected_failures_covered FROM q"""

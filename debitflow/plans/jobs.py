@@ -19,6 +19,7 @@ from debitflow.operators import cleaning as C
 from debitflow.operators import features as FE
 from debitflow.operators import ledger as G
 from debitflow.operators import modeling as MD
+from debitflow.operators import predictions as P
 from debitflow.operators import quality as QA
 from debitflow.operators import retry as R
 from debitflow.operators import scoring as S
@@ -158,29 +159,10 @@ def predict_and_audit(spark: SparkSession, source_dir: str, output_dir: str) ->
     checked = C.with_quarantine_reason(subs).cache()
     sinks.write_snapshot(checked.where(F.col("reason").isNotNull()), os.path.join(output_dir, "quarantine"))
     preds = S.predictions(C.valid_submissions(checked.drop("reason"))).cache()
-    payload_cols = [c for c in subs.columns if c not in ("source",)]
-    records = preds.select(*S.PREDICTION_COLUMNS, "prediction_id",
-                           F.struct(*payload_cols).alias("input_payload"),
-                           S.action_sentence(S.action_rule(None)).alias("recommended_action"))
     table = os.path.join(output_dir, "predictions")
-    sinks.write_snapshot(records, table)
-    retry = R.workflow_retry(preds)
-    actions = (preds.where(F.col("needs_approval"))
-               .join(retry, ["payment_id", "submitted_at"])
-               .select(F.sha2(F.concat(F.lit("action:"), F.col("prediction_id")), 256).substr(1, 32)
-                       .alias("action_id"), "prediction_id", "payment_id", F.lit("pending").alias("status"),
-                       F.concat(F.lit("prediction:"), F.col("prediction_id")).alias("idempotency_key"),
-                       F.struct("recommended_retry_date", "expected_success_probability",
-                                "expected_recovery_amount").alias("recommendation")))
-    sinks.write_snapshot(actions, os.path.join(output_dir, "pending_actions"))
-    audit = preds.select(F.concat(F.lit("audit:"), F.col("prediction_id")).alias("audit_id"),
-                         F.lit("prediction.created").alias("event_type"), F.lit("prediction").alias("entity_type"),
-                         F.col("prediction_id").alias("entity_id"),
-                         F.create_map(F.lit("payment_id"), F.col("payment_id"),
-                                      F.lit("prediction_version"), F.col("prediction_version"),
-                                      F.lit("risk_probability"), F.col("risk_probability").cast("string"))
-                         .alias("details"), F.col("submitted_at").alias("created_at"))
-    sinks.write_snapshot(audit, os.path.join(output_dir, "prediction_audit"))
+    sinks.write_snapshot(P.prediction_records(preds), table)
+    sinks.write_snapshot(P.pending_actions(preds), os.path.join(output_dir, "pending_actions"))
+    sinks.write_snapshot(P.prediction_audit(preds), os.path.join(output_dir, "prediction_audit"))
     checked.unpersist()
     preds.unpersist()
     return sinks.read_latest(spark, table).select(*S.PREDICTION_COLUMNS)

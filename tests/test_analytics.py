@@ -50,6 +50,11 @@ CASES = [
     (K.payments_lenient, Q.LENIENT),
     (K.merchant_mart, Q.MERCHANT_MART),
     (K.cleaned_payments, Q.CLEANED_PAYMENTS_TABLE),
+    (K.outcome_flags, Q.OUTCOME_FLAGS),
+    (K.country_type_summary, Q.COUNTRY_TYPE_SUMMARY),
+    (K.analysis_row_counts, Q.ANALYSIS_ROW_COUNTS),
+    (K.raw_payments, "SELECT * FROM payments"),
+    (K.payments_csv_round_trip, "SELECT * FROM payments"),
 ]
 
 
