@@ -26,6 +26,7 @@ from debitflow.operators import cleaning as C
 from debitflow.operators import ledger as G
 from debitflow.operators import scoring as S
 from debitflow.schema import ACTION_EVENTS, PAYMENT_STATUSES, RAW_PAYMENTS, SCHEDULED_PAYMENTS
+from debitflow.session import cut_lineage
 from debitflow.sources import sinks
 
 
@@ -135,12 +136,40 @@ def prediction_ingest(spark: SparkSession, input_dir: str, output_dir: str,
     return spark.read.parquet(pred_dir).select(*S.PREDICTION_COLUMNS)
 
 
+STATE_BUCKETS = 64
+
+
+def _bucket(col: str = "action_id"):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(STATE_BUCKETS)).cast("int")
+
+
+def key_component(requests: DataFrame, touched: DataFrame) -> DataFrame:
+    """Actions linked to ``touched`` through shared idempotency keys (closure over requests).
+
+    Only actions connected through keys can change each other's creation, so
+    re-folding this set is exact.  Each expansion round is two joins; the
+    loop stops when a round adds no action.
+    """
+    comp = cut_lineage(touched.select("action_id").distinct())
+    size = comp.count()
+    while True:
+        keys = requests.join(comp, "action_id", "left_semi").select("idempotency_key").distinct()
+        grown = cut_lineage(requests.join(keys, "idempotency_key", "left_semi").select("action_id")
+                            .unionByName(comp).distinct())
+        grown_size = grown.count()
+        if grown_size == size:
+            return grown
+        comp, size = grown, grown_size
+
+
 def action_ledger(spark: SparkSession, input_dir: str, grants: DataFrame, output_dir: str) -> DataFrame:
     """Fold arriving ledger events into action state, surviving restarts.
 
     Each micro-batch appends its not-yet-seen events (by event_id) to the
-    event log, re-folds the log with the batch rules (so late events land in
-    their (ts, event_id) place) and stores a state snapshot; audit entries are
+    event log; the actions the batch touches, widened to every action that
+    shares an idempotency key with them, are re-folded from the log with the
+    batch rules (so late events land in their (ts, event_id) place), and only
+    the state buckets holding those actions are rewritten.  Audit entries are
     appended once, keyed by event_id.  A replayed batch finds its events in
     the log already and changes nothing.
     """
@@ -153,15 +182,33 @@ def action_ledger(spark: SparkSession, input_dir: str, grants: DataFrame, output
         if sinks.exists(spark, log_dir):
             new = new.join(spark.read.schema(ACTION_EVENTS).parquet(log_dir).select("event_id"),
                            "event_id", "left_anti")
-        sinks.append(new.select(*ACTION_EVENTS.fieldNames()), log_dir)
+        new = cut_lineage(new.select(*ACTION_EVENTS.fieldNames()))
+        if new.isEmpty():
+            return
+        sinks.append(new, log_dir)
         log = spark.read.schema(ACTION_EVENTS).parquet(log_dir)
-        classified = G.classify(log, grants).cache()
-        sinks.write_snapshot(G.action_state(classified), state_dir)
+        requests = log.where(F.col("event_type") == "request").select("action_id", "idempotency_key")
+        comp = key_component(requests, new)
+        events = log.join(comp, "action_id", "left_semi")
+        classified = cut_lineage(G.classify(events, grants))
+        # Every re-folded action gets a row; one that is (no longer) created is kept as a
+        # tombstone, so each rewritten bucket is non-empty and stale rows are replaced.
+        fresh = (comp.join(G.action_state(classified), "action_id", "left")
+                 .withColumn("created", F.col("status").isNotNull())
+                 .withColumn("bucket", _bucket()))
+        buckets = comp.select(_bucket().alias("bucket")).distinct()
+        if sinks.exists(spark, state_dir):
+            old = (spark.read.parquet(state_dir).join(F.broadcast(buckets), "bucket", "left_semi")
+                   .join(comp, "action_id", "left_anti"))
+            merged = cut_lineage(old.unionByName(fresh))
+        else:
+            merged = fresh
+        # Rewrite exactly the buckets that hold re-folded actions.
+        sinks.write_day_partitions(merged.select(*G.STATE_COLUMNS, "created", "bucket"), state_dir, "bucket")
         audit = G.audit_trail(classified)
         if sinks.exists(spark, audit_dir):
             audit = audit.join(spark.read.schema("event_id string").parquet(audit_dir), "event_id", "left_anti")
         sinks.append(audit, audit_dir)
-        classified.unpersist()
 
     _run(_stream(spark, input_dir, ACTION_EVENTS).writeStream.foreachBatch(fold), output_dir, "ledger")
-    return sinks.read_latest(spark, state_dir).select(*G.STATE_COLUMNS)
+    return spark.read.parquet(state_dir).where(F.col("created")).select(*G.STATE_COLUMNS)

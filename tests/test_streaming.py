@@ -66,3 +66,30 @@ def test_event_dedupe_keeps_first_delivery_across_files(spark, tmp_path):
     _land(spark, landing, [_event("e1", "u", 0), _event("e3", "u", 300)], ACTION_EVENTS)
     ids = sorted(r.event_id for r in SJ.event_dedupe(spark, landing, out).collect())
     assert ids == ["e1", "e2", "e3"]
+
+
+def test_ledger_stream_late_request_moves_key_and_matches_batch(spark, tmp_path):
+    from debitflow.operators import ledger as G
+    grants = spark.createDataFrame([("operator", "request"), ("reviewer", "decide"), ("operator", "execute")],
+                                   "role string, operation string")
+
+    def ev(eid, action, minutes, typ, role, decision=None, reason=None, key=None, received=0):
+        ts = T0 + dt.timedelta(minutes=minutes)
+        return (eid, action, "p-" + action, "UP-" + action, ts, typ, "user", role, decision, reason, key, "tr",
+                T0 + dt.timedelta(minutes=received))
+    landing, out = str(tmp_path / "in"), str(tmp_path / "out")
+    first = [ev("e1", "a1", 10, "request", "operator", key="shared-key-1", received=10),
+             ev("e2", "a1", 20, "decide", "reviewer", "approved", "looks fine", received=20),
+             ev("e3", "a1", 30, "execute", "operator", key="shared-key-1", received=30)]
+    _land(spark, landing, first, ACTION_EVENTS)
+    got = {r.action_id: r for r in SJ.action_ledger(spark, landing, grants, out).collect()}
+    assert got["a1"].status == "executed"
+    # Arrives later but happened earlier: a2 asked for the same key first, so a1 is never created.
+    late = [ev("e4", "a2", 5, "request", "operator", key="shared-key-1", received=40),
+            ev("e5", "a3", 50, "request", "operator", key="other-key-3", received=50)]
+    _land(spark, landing, late, ACTION_EVENTS)
+    got = {r.action_id: r for r in SJ.action_ledger(spark, landing, grants, out).collect()}
+    batch = {r.action_id: r for r in G.action_state(G.classify(
+        spark.createDataFrame(first + late, ACTION_EVENTS), grants)).collect()}
+    assert set(got) == set(batch) == {"a2", "a3"}
+    assert all(tuple(got[a]) == tuple(batch[a]) for a in got)
