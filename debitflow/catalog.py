@@ -555,6 +555,10 @@ def payments_dated_landing(spark, source_dir):
     return J.dated_landing(spark, source_dir, _out(spark))
 
 
+def latest_landed_day(spark, source_dir):
+    return J.land_and_read_latest_day(spark, source_dir, _out(spark))
+
+
 def sql_analyses_export(spark, source_dir):
     return J.analyses_export(spark, source_dir, _out(spark))
 

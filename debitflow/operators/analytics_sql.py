@@ -418,3 +418,5 @@ ANALYSIS_ROW_COUNTS = "\nUNION ALL\n".join([
     _count_of("high_risk_customers", HIGH_RISK_CUSTOMERS),
     _count_of("bank_country_analysis", BANK_COUNTRY),
 ])
+
+LATEST_DAY = with_cleaned("SELECT * FROM p WHERE payment_date = (SELECT max(payment_date) FROM p)")

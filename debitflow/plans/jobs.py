@@ -56,6 +56,17 @@ def read_landed_day(spark: SparkSession, output_dir: str, day: _dt.date) -> Data
     return spark.read.parquet(os.path.join(output_dir, "payments_by_day")).where(F.col("dt") == F.lit(day))
 
 
+def land_and_read_latest_day(spark: SparkSession, source_dir: str, output_dir: str) -> DataFrame:
+    """Land every cleaned payment by day, then read back the most recent day alone.
+
+    The day list comes from the per-day counts of the landing; the read of
+    that day touches only its partition folder.
+    """
+    days = dated_landing(spark, source_dir, output_dir)
+    latest = days.agg(F.max("dt")).head()[0]
+    return read_landed_day(spark, output_dir, latest).drop("dt")
+
+
 DEFAULT_ANALYSES = ("monthly_success_rates", "merchant_cohort_analysis", "high_risk_customers",
                     "bank_country_analysis")
 

@@ -70,3 +70,16 @@ def test_same_day_rows_and_null_customer(spark):
     assert got["A4"].days_since_failure == 1 and got["A4"].rolling_failure_rate == pytest.approx(2 / 3)
     assert got["B2"].customer_lifetime_payments == 1 and got["B2"].days_since_failure == 2
     assert got["A1"].customer_lifetime_payments == 0 and got["A4"].customer_lifetime_value == 60.0
+
+
+def test_features_do_not_look_ahead_on_real_rows(spark, data_dir):
+    from pyspark.sql import functions as F
+    p = K.cleaned_payments(spark, data_dir).cache()
+    cut = p.agg(F.percentile_approx("payment_date", 0.5)).head()[0]
+    full = {r.payment_id: tuple(r) for r in H.customer_history(p).collect()}
+    early = {r.payment_id: tuple(r) for r in H.customer_history(p.where(F.col("payment_date") <= cut)).collect()}
+    assert early and all(full[k] == v for k, v in early.items())
+    mfull = {r.payment_id: tuple(r) for r in H.merchant_history(p).collect()}
+    mearly = {r.payment_id: tuple(r) for r in H.merchant_history(p.where(F.col("payment_date") <= cut)).collect()}
+    assert all(mfull[k] == v for k, v in mearly.items())
+    p.unpersist()
