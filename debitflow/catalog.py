@@ -7,6 +7,9 @@ runs the operators and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+import os
+
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +27,9 @@ from debitflow.operators import splits as SP
 from debitflow.operators import retry as R
 from debitflow.operators import scoring as S
 from debitflow.plans import jobs as J
-from debitflow.session import cut_lineage, output_root
+from debitflow.schema import RAW_PAYMENTS
+from debitflow.session import cut_lineage, output_root, run_folder
+from debitflow.sources import sinks
 from debitflow.sources import tables as T
 
 
@@ -543,7 +548,6 @@ def class_weight(spark, source_dir):
 # These write their tables under the session's output root and return what they stored.
 
 def _out(spark):
-    import os
     return os.path.join(output_root(spark), "tables")
 
 
@@ -640,10 +644,6 @@ def raw_payments(spark, source_dir):
 
 def payments_csv_round_trip(spark, source_dir):
     """Raw payments written as CSV with a header and read back with the declared schema."""
-    import os
-    from debitflow.session import run_folder
-    from debitflow.sources import sinks
-    from debitflow.schema import RAW_PAYMENTS
     # Spaces are data here (raw status and codes carry them), so the writer must keep them;
     # nulls get the \\N marker so that they stay apart from empty text.
     opts = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
@@ -692,7 +692,6 @@ def upcoming_model_scores(spark, source_dir):
         h = heuristic_scores(spark, source_dir)
         return h.select("payment_id", "submitted_at", F.col("risk_probability").alias("failure_probability"),
                         F.lit("baseline risk scorer").alias("model_source"))
-    from pyspark.ml.functions import vector_to_array
     matrix = upcoming_feature_matrix(spark, source_dir)
     scored = model.transform(matrix).select(
         "payment_id", "submitted_at", vector_to_array("probability")[1].alias("failure_probability"),
