@@ -225,7 +225,10 @@ def probe_features(history: DataFrame, tagged: DataFrame, window: int = ROLLING_
                              F.col("__probe")).dropDuplicates(["__probe"])
 
     def hist_rows(key):
-        return _rows(history, key).withColumn("__probe", F.lit(None).cast("string"))
+        # Only keys that occur among the probes matter: other history never reaches the passes.
+        wanted = tagged.select(F.col(key).alias("k")).where(F.col("k").isNotNull()).distinct()
+        return (_rows(history, key).join(wanted, "k", "left_semi")
+                .withColumn("__probe", F.lit(None).cast("string")))
 
     cust = history_state(hist_rows("customer_id").unionByName(probe_rows("customer_id")), window,
                          probes=True)
