@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from debitflow.functions.columns import clip, day_name, flag, round_half_up, weekday_index
+from debitflow.functions.columns import clip, flag, round_half_up, weekday_index
 from debitflow.schema import DECISION_THRESHOLD, RULE_MODEL_VERSION
 
 
@@ -248,10 +248,6 @@ def upcoming_sample(payments: DataFrame, n: int = 250,
         F.lit("success").alias("payment_status"))
 
 
-def weekday_name(d: Column) -> Column:
-    return day_name(d)
-
-
 def review_capacity(scored: DataFrame, capacity: int = 50) -> DataFrame:
     """Totals covered by a review queue of ``capacity`` payments: value, expected failures, size."""
     q = review_queue(scored, capacity)
