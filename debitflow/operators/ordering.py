@@ -65,8 +65,13 @@ def last_before(df: DataFrame, part: list[str], ts_col: str, id_col: str, value:
             .drop("__b", "__v", "__in", "__prev"))
 
 
+def default_buckets(df: DataFrame) -> int:
+    """Key ranges for prefix computations: four per core, at least 256, at most 4096."""
+    return min(4096, max(256, 4 * df.sparkSession.sparkContext.defaultParallelism))
+
+
 def prefix_sums(df: DataFrame, group: list[str], key: str, values: list[str],
-                buckets: int = 256, inclusive: bool = True) -> DataFrame:
+                buckets: int | None = None, inclusive: bool = True) -> DataFrame:
     """Running sums of ``values`` per ``group`` in ascending ``key`` order (keys distinct per group).
 
     Rows are cut into balanced key ranges using approximate quantiles (they only
@@ -75,6 +80,7 @@ def prefix_sums(df: DataFrame, group: list[str], key: str, values: list[str],
     ``buckets`` per group) give the offsets.  Adds ``cum_<v>`` for each value,
     including the row itself when ``inclusive``.
     """
+    buckets = buckets or default_buckets(df)
     fractions = [i / buckets for i in range(1, buckets)]
     bounds = df.groupBy(*group).agg(
         F.percentile_approx(key, fractions, 10 * buckets).alias("__bounds"))
@@ -96,13 +102,14 @@ def prefix_sums(df: DataFrame, group: list[str], key: str, values: list[str],
 
 
 def prefix_max(df: DataFrame, ts_col: str, id_col: str, value: str, name: str,
-               buckets: int = 256) -> DataFrame:
+               buckets: int | None = None) -> DataFrame:
     """Add ``name`` = max of ``value`` over rows strictly before each row in (ts, id) order.
 
     Balanced ranges of ``ts_col`` (approximate quantiles only pick the cut
     points) each form one window partition; the maxima of earlier ranges are
     combined through a running window over the small range table.
     """
+    buckets = buckets or default_buckets(df)
     fractions = [i / buckets for i in range(1, buckets)]
     bounds = df.agg(F.percentile_approx(ts_col, fractions, 10 * buckets).alias("__bounds"))
     b = (df.crossJoin(F.broadcast(bounds))
