@@ -84,7 +84,8 @@ def prefix_sums(df: DataFrame, group: list[str], key: str, values: list[str],
     fractions = [i / buckets for i in range(1, buckets)]
     bounds = df.groupBy(*group).agg(
         F.percentile_approx(key, fractions, 10 * buckets).alias("__bounds"))
-    with_b = (df.join(bounds, group) if group else df.crossJoin(bounds))
+    # One row of cut points per group (a single row without groups).
+    with_b = (df.join(bounds, group) if group else df.crossJoin(F.broadcast(bounds)))
     with_b = with_b.withColumn(
         "__bucket", F.size(F.filter("__bounds", lambda b: b < F.col(key)))).drop("__bounds")
     frame = (Window.partitionBy(*group, "__bucket").orderBy(key)
