@@ -65,6 +65,25 @@ def last_before(df: DataFrame, part: list[str], ts_col: str, id_col: str, value:
             .drop("__b", "__v", "__in", "__prev"))
 
 
+def bucketize(df: DataFrame, key: Column, buckets: int) -> DataFrame:
+    """Add ``__bucket``: the key's range among ``buckets`` balanced ranges (monotone in the key).
+
+    Cut points are approximate quantiles of the key, collected once (at most
+    ``buckets`` values); rows are placed by binary search (Spark ML
+    ``Bucketizer``).  Equal keys always share a bucket.
+    """
+    from pyspark.ml.feature import Bucketizer
+    keyed = df.withColumn("__kd", key)
+    fractions = [i / buckets for i in range(1, buckets)]
+    cuts = keyed.agg(F.percentile_approx("__kd", fractions, 10 * buckets)).head()[0] or []
+    inner = sorted({float(c) for c in cuts if c is not None})
+    splits = [float("-inf")] + inner + [float("inf")]
+    if len(splits) < 3:
+        return keyed.withColumn("__bucket", F.lit(0)).drop("__kd")
+    out = Bucketizer(splits=splits, inputCol="__kd", outputCol="__bf", handleInvalid="keep").transform(keyed)
+    return out.withColumn("__bucket", F.col("__bf").cast("int")).drop("__kd", "__bf")
+
+
 def default_buckets(df: DataFrame) -> int:
     """Key ranges for prefix computations: four per core, at least 256, at most 4096."""
     return min(4096, max(256, 4 * df.sparkSession.sparkContext.defaultParallelism))
@@ -81,13 +100,7 @@ def prefix_sums(df: DataFrame, group: list[str], key: str, values: list[str],
     including the row itself when ``inclusive``.
     """
     buckets = buckets or default_buckets(df)
-    fractions = [i / buckets for i in range(1, buckets)]
-    bounds = df.groupBy(*group).agg(
-        F.percentile_approx(key, fractions, 10 * buckets).alias("__bounds"))
-    # One row of cut points per group (a single row without groups).
-    with_b = (df.join(bounds, group) if group else df.crossJoin(F.broadcast(bounds)))
-    with_b = with_b.withColumn(
-        "__bucket", F.size(F.filter("__bounds", lambda b: b < F.col(key)))).drop("__bounds")
+    with_b = bucketize(df, F.col(key).cast("double"), buckets)
     frame = (Window.partitionBy(*group, "__bucket").orderBy(key)
              .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
     local = with_b.select("*", *[F.coalesce(F.sum(v).over(frame), F.lit(0)).alias(f"__l_{v}")
@@ -111,11 +124,7 @@ def prefix_max(df: DataFrame, ts_col: str, id_col: str, value: str, name: str,
     combined through a running window over the small range table.
     """
     buckets = buckets or default_buckets(df)
-    fractions = [i / buckets for i in range(1, buckets)]
-    bounds = df.agg(F.percentile_approx(ts_col, fractions, 10 * buckets).alias("__bounds"))
-    b = (df.crossJoin(F.broadcast(bounds))
-         .withColumn("__bucket", F.size(F.filter("__bounds", lambda x: x < F.col(ts_col))))
-         .drop("__bounds"))
+    b = bucketize(df, F.unix_micros(F.col(ts_col)).cast("double"), buckets)
     frame = Window.partitionBy("__bucket").orderBy(ts_col, id_col).rowsBetween(Window.unboundedPreceding, -1)
     local = b.withColumn("__local", F.max(value).over(frame))
     totals = b.groupBy("__bucket").agg(F.max(value).alias("__bmax"))
