@@ -8,12 +8,14 @@ Scale design.  A plain ``Window.partitionBy(customer)`` would put a very
 frequent customer (or a merchant holding a tenth of all payments) into one
 task.  Instead each history is split into three parts:
 
-1. a within-day window partitioned by (key, payment_date), ordered by
-   payment_id, giving what the earlier rows of the same day contribute;
-2. a per-day table (one row per key and day, so bounded by the calendar for
-   any key) with a running window over the days of the key, giving what all
-   earlier days contribute;
-3. an equi-join of the rows with their day's running totals.
+1. a within-slot window partitioned by (key, payment_date, id prefix),
+   ordered by payment_id, giving what the earlier rows of the same slot
+   contribute (the id prefix orders like the id, so slots of a day are in
+   order and a key that is hot within one day is still spread out);
+2. a per-slot table (one row per key, day and prefix, so bounded by the
+   calendar for any key) with a running window over the slots of the key,
+   giving what all earlier slots contribute;
+3. an equi-join of the rows with their slot's running totals.
 
 Sums are additive, so the two parts combine exactly; the five-row rolling
 rate carries the last five outcomes of each day as a small array.  Amount
@@ -37,6 +39,8 @@ NULL_KEY = " "
 
 ROLLING_WINDOW = 5
 NO_FAILURE_DAYS = 999
+# Characters of the payment id that split a key's day into ordered slots.
+SPLIT_CHARS = 2
 
 
 def _last_n(arr: Column, n: int) -> Column:
@@ -48,7 +52,7 @@ def _sum_ints(arr: Column) -> Column:
 
 
 def history_state(rows: DataFrame, window: int = ROLLING_WINDOW, probes: bool = False,
-                  recent: bool = True) -> DataFrame:
+                  recent: bool = True, split_chars: int = SPLIT_CHARS) -> DataFrame:
     """History aggregates before each row.
 
     ``rows`` has columns k (key, never null), d (date), id, w (1 history,
@@ -57,8 +61,14 @@ def history_state(rows: DataFrame, window: int = ROLLING_WINDOW, probes: bool =
       prior_n, prior_f, prior_c, prior_cc (sum of squared cents, decimal),
       last_fail_date and, when ``recent``, the array of the last ``window``
       outcomes (oldest first).  ``probes`` says whether rows with w = 0 occur.
+
+    The unit of the running tables is a "slot": a day and the first
+    ``split_chars`` characters of the id.  Ids order rows inside a day and a
+    prefix of an id orders the same way, so a key that is hot within one day
+    is still spread over many slots.
     """
-    w_day = Window.partitionBy("k", "d").orderBy("id", "w")
+    rows = rows.withColumn("__slot", F.substring("id", 1, split_chars))
+    w_day = Window.partitionBy("k", "d", "__slot").orderBy("id", "w")
     empty = F.array().cast("array<int>")
     days_h = None
     if recent:
@@ -68,11 +78,12 @@ def history_state(rows: DataFrame, window: int = ROLLING_WINDOW, probes: bool =
         if probes:
             # Probe-only days must not break the "last history days" frame: tails of
             # history days are computed on their own table and joined to the day table.
-            rows = rows.join(tails.select("k", "d", "id", "w", "tail_after"),
-                             ["k", "d", "id", "w"], "left")
-            days_h = tails.groupBy("k", "d").agg(F.max_by("tail_after", "id").alias("tail_day"))
-            days_h = days_h.select("k", "d", _last_n(F.flatten(F.collect_list("tail_day").over(
-                Window.partitionBy("k").orderBy("d").rowsBetween(-window, 0))), window).alias("tail_through"))
+            rows = rows.join(tails.select("k", "d", "__slot", "id", "w", "tail_after"),
+                             ["k", "d", "__slot", "id", "w"], "left")
+            days_h = tails.groupBy("k", "d", "__slot").agg(F.max_by("tail_after", "id").alias("tail_day"))
+            days_h = days_h.select("k", "d", "__slot", _last_n(F.flatten(F.collect_list("tail_day").over(
+                Window.partitionBy("k").orderBy("d", "__slot").rowsBetween(-window, 0))), window)
+                .alias("tail_through"))
         else:
             rows = tails
 
@@ -96,17 +107,17 @@ def history_state(rows: DataFrame, window: int = ROLLING_WINDOW, probes: bool =
                 F.coalesce(F.sum(F.when(wt == 1, cc)), F.lit(0).cast("decimal(38,0)")).alias("scc")]
     if recent and not probes:
         day_aggs.append(F.max_by("tail_after", "id").alias("tail_day"))
-    days = within.groupBy("k", "d").agg(*day_aggs)
-    by_day = Window.partitionBy("k").orderBy("d")
+    days = within.groupBy("k", "d", "__slot").agg(*day_aggs)
+    by_day = Window.partitionBy("k").orderBy("d", "__slot")
     if recent and not probes:
         # Every day here has history rows, so the last ``window`` days hold the last outcomes.
         days = days.withColumn("tail_through", _last_n(F.flatten(F.collect_list("tail_day").over(
             by_day.rowsBetween(-window, 0))), window))
     elif days_h is not None:
-        days = days.join(days_h, ["k", "d"], "left")
+        days = days.join(days_h, ["k", "d", "__slot"], "left")
     prev = by_day.rowsBetween(Window.unboundedPreceding, -1)
     days = days.select(
-        "k", "d",
+        "k", "d", "__slot",
         F.coalesce(F.sum("n").over(prev), F.lit(0)).cast("long").alias("cum_n"),
         F.coalesce(F.sum("nf").over(prev), F.lit(0)).cast("long").alias("cum_f"),
         F.coalesce(F.sum("sc").over(prev), F.lit(0)).cast("long").alias("cum_c"),
@@ -115,8 +126,8 @@ def history_state(rows: DataFrame, window: int = ROLLING_WINDOW, probes: bool =
         *([F.last("tail_through", ignorenulls=True).over(prev).alias("cum_tail")] if recent else []),
     )
 
-    out = within.join(days, ["k", "d"])
-    cols = [c for c in rows.columns if c != "tail_after"]
+    out = within.join(days, ["k", "d", "__slot"])
+    cols = [c for c in rows.columns if c not in ("tail_after", "__slot")]
     extra_out = []
     if recent:
         extra_out = [_last_n(F.concat(F.coalesce("cum_tail", empty), F.coalesce("day_tail", empty)),

@@ -47,11 +47,11 @@ def last_before(df: DataFrame, part: list[str], ts_col: str, id_col: str, value:
                 name: str) -> DataFrame:
     """Add ``name`` = last non-null ``value`` strictly before each row in (ts, id) order.
 
-    Computed per partition key without one task per key: a within-day window
-    over (key, day), a running window over the per-day table of each key, and
-    an equi-join of the two (days are bounded by the calendar for any key).
+    Computed per partition key without one task per key: a within-hour window
+    over (key, hour), a running window over the per-hour table of each key, and
+    an equi-join of the two (hours are bounded by the calendar for any key).
     """
-    bucket = F.floor(F.unix_seconds(F.col(ts_col)) / F.lit(86400))
+    bucket = F.floor(F.unix_seconds(F.col(ts_col)) / F.lit(3600))
     tagged = df.withColumn("__b", bucket).withColumn("__v", value)
     w_in = (Window.partitionBy(*part, "__b").orderBy(ts_col, id_col)
             .rowsBetween(Window.unboundedPreceding, -1))
