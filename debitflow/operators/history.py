@@ -40,7 +40,7 @@ NULL_KEY = " "
 ROLLING_WINDOW = 5
 NO_FAILURE_DAYS = 999
 # Characters of the payment id that split a key's day into ordered slots.
-SPLIT_CHARS = 2
+SPLIT_CHARS = 1
 
 
 def _last_n(arr: Column, n: int) -> Column:
