@@ -113,3 +113,19 @@ def test_idempotency_owner_equals_creator(spark, data_dir):
     owners = {r.idempotency_key: r.owner_action_id for r in K.idempotent_requests(spark, data_dir).collect()}
     for r in K.action_state(spark, data_dir).collect():
         assert owners[r.idempotency_key] == r.action_id
+
+
+def test_kpis_and_recent_lists_by_hand(spark, data_dir):
+    state = [r.asDict() for r in K.action_state(spark, data_dir).collect()]
+    k = K.governance_kpis(spark, data_dir).first()
+    by = {s: sum(1 for r in state if r["status"] == s) for s in ("pending", "approved", "rejected", "executed")}
+    assert (k.actions, k.pending, k.approved, k.rejected, k.executed) == (
+        len(state), by["pending"], by["approved"], by["rejected"], by["executed"])
+    decided = sum(1 for r in state if r["reviewer_decision"] is not None)
+    assert k.approval_rate == pytest.approx((by["approved"] + by["executed"]) / decided)
+    hours = [(r["reviewed_at"] - r["created_at"]).total_seconds() / 3600 for r in state if r["reviewed_at"]]
+    assert k.avg_decision_hours == pytest.approx(sum(hours) / len(hours))
+    recent = K.recent_actions(spark, data_dir).collect()
+    expected = sorted(state, key=lambda r: (r["created_at"], r["action_id"]), reverse=True)[:100]
+    assert [r.action_id for r in recent] == [r["action_id"] for r in expected]
+    assert [r.rank for r in recent] == list(range(1, len(expected) + 1))
