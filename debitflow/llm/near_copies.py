@@ -30,7 +30,10 @@ from debitflow.session import cut_lineage
 SHINGLE = 5
 #: Partitions per element of the largest set in a band; smaller bands give each element its own.
 PARTITIONS = 0.4
-SMALL_BAND = 7
+SMALL_BAND = 8
+#: Unconnected pairs that may be compared at once, and turns of single meetings before all are.
+MANY_PAIRS = 100_000
+MOST_TURNS = 4
 _HALF = np.uint64(32)
 _LOW = np.uint64(0xFFFFFFFF)
 
@@ -99,7 +102,7 @@ class Sets:
             of = self.of[chosen]
             keys.append(mix(mix(self.items[chosen] + seed[of]) + np.uint64(1)))
             lists.append(4 * of + 2 * level + 1)
-            needed[2 * level + 1::4] = differ + 1
+            needed[2 * level + 1::4] = n // 4 + 1
         return np.concatenate(keys), np.concatenate(lists), needed
 
 
@@ -115,43 +118,52 @@ def _count_signatures(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return keys, np.minimum(counts, 65535)
 
 
-def _rare_first(keys: np.ndarray, lists: np.ndarray, needed: np.ndarray, uses: np.ndarray) -> np.ndarray:
-    """Positions of the signatures to use: the rarest of each list, less those that no other set has."""
-    left = needed - np.bincount(lists[uses < 2], minlength=len(needed))
+def _rare_first(keys: np.ndarray, lists: np.ndarray, needed: np.ndarray,
+                uses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the signatures to use (the rarest of each list, less those of one set only) and their ranks."""
+    alone = np.bincount(lists[uses < 2], minlength=len(needed))
+    left = needed - alone
     at = np.flatnonzero((uses > 1) & (left[lists] > 0))
     at = at[np.lexsort((keys[at], uses[at], lists[at]))]
     ordered = lists[at]
     rank = np.arange(len(at)) - np.searchsorted(ordered, ordered)
-    return at[rank < left[ordered]]
+    chosen = rank < left[ordered]
+    return at[chosen], (alone[ordered] + rank)[chosen]
 
 
-PROFILE = "doc_id long, n_shingles long, set_1 long, set_2 long, signatures array<long>, items binary"
+PROFILE = ("doc_id long, n_shingles long, set_1 long, set_2 long, signatures array<long>, ranks array<int>, "
+           "items binary")
 
 
 def _profile(block: pa.Table, counts: pa.Table) -> pa.Table:
     if not block.num_rows:
         return pa.table({n: pa.array([], t) for n, t in (
             ("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_1", pa.int64()), ("set_2", pa.int64()),
-            ("signatures", pa.list_(pa.int64())), ("items", pa.binary()))})
+            ("signatures", pa.list_(pa.int64())), ("ranks", pa.list_(pa.int32())), ("items", pa.binary()))})
     work = [(ids, s, s.signatures()) for ids, s in _sets(block)]
     known = np.unique(np.concatenate([keys for _, _, (keys, _, _) in work]))
     uses = answers_of(counts, "i8")
     out = []
     for ids, s, (keys, lists, needed) in work:
         n = len(s.sizes)
-        chosen = _rare_first(keys, lists, needed, uses[np.searchsorted(known, keys)]) if len(keys) else lists
+        chosen, ranks = (_rare_first(keys, lists, needed, uses[np.searchsorted(known, keys)]) if len(keys)
+                         else (lists, lists))
+        reach = np.where(lists[chosen] // 2 % 2, 4 * s.sizes[lists[chosen] // 4] // 3, s.sizes[lists[chosen] // 4])
+        by_element = reach < 1 << SMALL_BAND
+        ranks = np.where(by_element, ranks, 0)
         of = lists[chosen] // 4
         order = np.argsort(of, kind="stable")
         per = np.bincount(of, minlength=n)
         kept = per > 0
         items = s.items[kept[s.of]]
         ends = np.append(0, np.cumsum(np.where(kept, s.sizes, 0) * 8)).astype(np.int32)
+        begins = np.append(0, np.cumsum(per)).astype(np.int32)
         out.append(pa.table({
             "doc_id": ids, "n_shingles": s.sizes.astype(np.int64),
             "set_1": _sums(mix(s.items + np.uint64(1)), s.of, n).view(np.int64),
             "set_2": _sums(mix(s.items ^ np.uint64(0x5DEECE66D)), s.of, n).view(np.int64),
-            "signatures": pa.ListArray.from_arrays(np.append(0, np.cumsum(per)).astype(np.int32),
-                                                   keys[chosen][order].view(np.int64)),
+            "signatures": pa.ListArray.from_arrays(begins, keys[chosen][order].view(np.int64)),
+            "ranks": pa.ListArray.from_arrays(begins, ranks[order].astype(np.int32)),
             "items": pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(ends), pa.py_buffer(items)])}))
     return pa.concat_tables(out)
 
@@ -173,6 +185,59 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return met.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
 
 
+def _link(shared: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Enough links between holders of a common signature to connect all that are similar, and their groups.
+
+    A set has no common element before the rarest common one, so what follows
+    that rank must hold the needed intersection.  For the smaller of two
+    similar sets the rank then is low, a seventh of its size at most, and
+    signatures without such a holder go.
+
+    Comparing all pairs of a large group would still take the square of its
+    size.  So as long as many unconnected pairs are left, each document meets
+    one holder of low rank per turn, drawn anew; then all remaining pairs that
+    can be similar and are still unconnected are compared.
+    """
+    shared = shared.withColumn("low", F.expr("7 * rank <= n").cast("int"))
+    turn, links, groups = 0, None, None
+    while True:
+        if links is None:
+            placed = shared.withColumn("component", F.col("doc_id"))
+        else:
+            placed = (shared.join(groups, F.col("doc_id") == F.col("node"), "left")
+                      .withColumn("component", F.coalesce("component", "doc_id")).drop("node"))
+        hub = F.struct((1 - F.col("low")).alias("high"), F.xxhash64("doc_id", F.lit(turn)).alias("drawn"),
+                       "doc_id", "n", "rank", "component")
+        open_ones = (placed.groupBy("signature", "component")
+                     .agg(F.count("*").alias("all"), F.sum("low").alias("few"), F.min(hub).alias("hub"))
+                     .groupBy("signature")
+                     .agg(F.min("hub").alias("hub"), F.expr("sum(few) * sum(all) - sum(few * all)").alias("pairs"))
+                     .where("pairs > 0"))
+        placed = cut_lineage(placed.join(open_ones, "signature"))
+        n_pairs = placed.dropDuplicates(["signature"]).agg(F.sum("pairs")).first()[0] or 0
+        last = n_pairs <= MANY_PAIRS or turn == MOST_TURNS
+        placed = placed.drop("pairs")
+        if last:
+            a, b = (placed.select("signature", *(F.col(c).alias(f"{c}_{x}") for c in ("doc_id", "component", "n", "rank")),
+                                  "low") for x in "ab")
+            pairs = (a.where("low = 1").drop("low").join(b.drop("low"), "signature")
+                     .where("component_a != component_b and "
+                            "7 * least(n_a - rank_a, n_b - rank_b) >= 3 * (n_a + n_b)")
+                     .select(F.greatest("doc_id_a", "doc_id_b").alias("a"), F.least("doc_id_a", "doc_id_b").alias("b"))
+                     .distinct())
+        else:
+            pairs = (placed.where("component != hub.component and "
+                                  "7 * least(n - rank, hub.n - hub.rank) >= 3 * (n + hub.n)")
+                     .groupBy(F.col("doc_id").alias("a")).agg(F.min("hub").alias("hub")).select("a", "hub.doc_id")
+                     .toDF("a", "b"))
+        found = cut_lineage(_similar(pairs, sets))
+        links = found if links is None else links.unionByName(found)
+        groups = components(links)
+        if last:
+            return links, groups
+        shared, turn = placed.drop("hub", "component"), turn + 1
+
+
 def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Columns doc_id, n_shingles and component_id, one row per row of ``docs``.
 
@@ -189,30 +254,17 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     counts = ask(blocks.rows, _count_signatures, total_of_key, blocks.n_bytes / 8, "u2")
     profile = cut_lineage(blocks.rows.groupBy("block").cogroup(counts.groupBy("block"))
                           .applyInArrow(lambda block, replies: _profile(block, replies), PROFILE))
-    leaders = (profile.where("n_shingles > 0 and doc_id is not null").groupBy("set_1", "set_2", "n_shingles")
+    of_set = ["set_1", "set_2", "n_shingles"]
+    leaders = (profile.where("n_shingles > 0 and doc_id is not null").groupBy(*of_set)
                .agg(F.min("doc_id").alias("leader")))
-    candidates = (profile.where(F.size("signatures") > 0)
-                  .join(leaders, ["set_1", "set_2", "n_shingles"]).where("doc_id = leader")
-                  .dropDuplicates(["doc_id"]))
-    sets = candidates.select("doc_id", "items")
-    holders = candidates.select("doc_id", F.explode("signatures").alias("signature"))
-    shared = cut_lineage(holders.groupBy("signature").agg(F.count("*").alias("n"), F.min("doc_id").alias("hub"))
-                         .where("n > 1").join(holders, "signature"))
-
-    # Most groups hang together by their smallest member, so each document first meets one such hub.
-    links = cut_lineage(_similar(shared.where("hub != doc_id").groupBy(F.col("doc_id").alias("a"))
-                                 .agg(F.min("hub").alias("b")), sets))
-    joined = components(links)
-    placed = (shared.join(joined, F.col("doc_id") == F.col("node"), "left")
-              .select("signature", "doc_id", F.coalesce("component", "doc_id").alias("component")))
-    open_ones = (placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                 .where("low != high").select("signature"))
-    placed = cut_lineage(placed.join(open_ones, "signature"))
-    # The rest: every pair that shares a signature and is not connected so far.
-    other = placed.select("signature", F.col("doc_id").alias("b"), F.col("component").alias("other"))
-    rest = (placed.withColumnRenamed("doc_id", "a").join(other, "signature")
-            .where("a < b and component != other").select("a", "b").distinct())
-    groups = components(links.unionByName(_similar(rest, sets)))
+    holders = (profile.where(F.size("signatures") > 0).select(*of_set, "doc_id", "signatures", "ranks")
+               .join(leaders, of_set).where("doc_id = leader")
+               .select("doc_id", F.col("n_shingles").alias("n"), F.explode(F.arrays_zip("signatures", "ranks")).alias("s"))
+               .groupBy("doc_id", "n", F.col("s.signatures").alias("signature"))
+               .agg(F.min("s.ranks").alias("rank")))
+    shared = cut_lineage(holders.join(
+        holders.groupBy("signature").agg(F.count("*").alias("uses")).where("uses > 1").select("signature"), "signature"))
+    _, groups = _link(shared, profile.where("doc_id is not null").select("doc_id", "items"))
 
     named = leaders.join(groups, F.col("leader") == F.col("node"), "left").select(
         "set_1", "set_2", "n_shingles", F.coalesce("component", "leader").alias("component_id"))
