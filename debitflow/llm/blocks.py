@@ -38,19 +38,22 @@ class Blocks:
 
 
 def in_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-              block_bytes: int = BLOCK_BYTES) -> Blocks:
+              block_bytes: int = BLOCK_BYTES, carry: list[str] | None = None) -> Blocks:
     """Deal documents into blocks so that ids never decrease from one block to the next.
 
     Rows with equal ids share a block.  A null id comes after all others.
+    Columns named in ``carry`` go along in a struct column row.
     """
-    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    extra = [F.struct(*(F.col(f"`{c}`") for c in carry)).alias("row")] if carry else []
+    docs = docs.select(*extra, F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = math.ceil((n_bytes + 1) / block_bytes)
     cuts = docs.approxQuantile("doc_id", [i / n for i in range(1, n)], 0.1 / n) if n > 1 else []
     splits = [-math.inf, *sorted({0.0, *map(float, cuts)}), math.inf]
     placed = Bucketizer(splits=splits, inputCol="at", outputCol="part", handleInvalid="keep").transform(
         docs.withColumn("at", F.col("doc_id").cast("double")))
-    rows = placed.select(F.coalesce(F.col("part").cast("int"), F.lit(len(splits))).alias("block"), "doc_id", "text")
+    rows = placed.select(F.coalesce(F.col("part").cast("int"), F.lit(len(splits))).alias("block"), "doc_id", "text",
+                         *(["row"] if carry else []))
     return Blocks(rows.repartition("block"), n_bytes)
 
 

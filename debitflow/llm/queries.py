@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from debitflow.llm import near_copies, repetition
+from debitflow.llm import backoff, mixing, near_copies, passages, repetition
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -20,3 +20,18 @@ def repetition_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_copy_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shingle-set size and group of near copies of every document."""
     return near_copies.near_copy_groups(table(spark, source_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of every document is a passage of an earlier one, and the digest of what remains."""
+    return passages.remove_repeated_passages(table(spark, source_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How well the rest of the corpus predicts every document."""
+    return backoff.backoff_scores(table(spark, source_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often every document enters a training mix with weighted sources."""
+    return mixing.mix_sources(table(spark, source_dir, "documents"))
