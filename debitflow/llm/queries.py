@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from debitflow.llm import backoff, mixing, near_copies, passages, repetition
+from debitflow.llm import backoff, licenses, mixing, near_copies, pages, passages, repetition, warc
+from debitflow.session import checkpoint_dir
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -35,3 +38,19 @@ def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """How often every document enters a training mix with weighted sources."""
     return mixing.mix_sources(table(spark, source_dir, "documents"))
+
+
+def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """License notices of every document."""
+    return licenses.find_licenses(table(spark, source_dir, "documents"))
+
+
+def archive_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write every page to web archives in the shared folder and read all records back."""
+    folder = f"{checkpoint_dir(spark)}/archives-{uuid.uuid4().hex}"
+    return warc.read_archives(warc.write_archives(table(spark, source_dir, "pages"), folder), folder)
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return pages.main_text(table(spark, source_dir, "pages"))
