@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from debitflow.llm import backoff, licenses, mixing, near_copies, pages, passages, repetition, warc
+from debitflow.llm import backoff, decontaminate, licenses, mixing, near_copies, pages, passages, repetition, warc
 from debitflow.session import checkpoint_dir
 
 
@@ -54,3 +54,8 @@ def archive_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Main text of every web page."""
     return pages.main_text(table(spark, source_dir, "pages"))
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, with the items."""
+    return decontaminate.find_leaks(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
