@@ -34,6 +34,8 @@ SMALL_BAND = 8
 #: Unconnected pairs that may be compared at once, and turns of single meetings before all are.
 MANY_PAIRS = 100_000
 MOST_TURNS = 4
+#: Document ids that may be sent to every task; beyond it they are joined.
+MOST_SENT = 1_000_000
 _HALF = np.uint64(32)
 _LOW = np.uint64(0xFFFFFFFF)
 
@@ -180,6 +182,11 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 linked[i] = 100 * both >= 75 * (len(x) + len(y) - both)
             yield batch.select(["a", "b"]).filter(pa.array(linked))
 
+    pairs = cut_lineage(pairs)
+    compared = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    if compared.count() <= MOST_SENT:
+        compared = F.broadcast(compared)
+    sets = sets.join(compared, "doc_id", "left_semi")
     met = (pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("items").alias("y")), "b")
            .join(sets.select(F.col("doc_id").alias("a"), F.col("items").alias("x")), "a"))
     return met.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
@@ -262,8 +269,15 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                .select("doc_id", F.col("n_shingles").alias("n"), F.explode(F.arrays_zip("signatures", "ranks")).alias("s"))
                .groupBy("doc_id", "n", F.col("s.signatures").alias("signature"))
                .agg(F.min("s.ranks").alias("rank")))
-    shared = cut_lineage(holders.join(
-        holders.groupBy("signature").agg(F.count("*").alias("uses")).where("uses > 1").select("signature"), "signature"))
+    holders = holders.repartition("signature")
+    # Signatures with the same holders stand for one; each holder keeps its best rank among them.
+    held_by = ["holders", "first", "mark"]
+    alike = holders.groupBy("signature").agg(
+        F.count("*").alias("holders"), F.min("doc_id").alias("first"),
+        F.sum(F.xxhash64("doc_id").bitwiseAND(F.lit((1 << 40) - 1))).alias("mark")).where("holders > 1")
+    shared = cut_lineage(holders.join(alike, "signature").groupBy(*held_by, "doc_id", "n")
+                         .agg(F.min("rank").alias("rank"))
+                         .select(F.xxhash64(*held_by).alias("signature"), "doc_id", "n", "rank"))
     _, groups = _link(shared, profile.where("doc_id is not null").select("doc_id", "items"))
 
     named = leaders.join(groups, F.col("leader") == F.col("node"), "left").select(
