@@ -33,9 +33,11 @@ PARTITIONS = 0.4
 SMALL_BAND = 8
 #: Unconnected pairs that may be compared at once, and turns of single meetings before all are.
 MANY_PAIRS = 100_000
-MOST_TURNS = 4
+MOST_TURNS = 8
 #: Document ids that may be sent to every task; beyond it they are joined.
 MOST_SENT = 1_000_000
+#: Total size up to which sets are sent to every task instead of being shuffled for each pair.
+MOST_SENT_BYTES = 32 << 20
 _HALF = np.uint64(32)
 _LOW = np.uint64(0xFFFFFFFF)
 
@@ -183,10 +185,13 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             yield batch.select(["a", "b"]).filter(pa.array(linked))
 
     pairs = cut_lineage(pairs)
-    compared = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    compared = pairs.select(F.col("a").alias("doc_id")).distinct().unionByName(
+        pairs.select(F.col("b").alias("doc_id")).distinct()).distinct()
     if compared.count() <= MOST_SENT:
         compared = F.broadcast(compared)
-    sets = sets.join(compared, "doc_id", "left_semi")
+    sets = cut_lineage(sets.join(compared, "doc_id", "left_semi"))
+    if (sets.agg(F.sum(F.octet_length("items"))).first()[0] or 0) <= MOST_SENT_BYTES:
+        sets = F.broadcast(sets)
     met = (pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("items").alias("y")), "b")
            .join(sets.select(F.col("doc_id").alias("a"), F.col("items").alias("x")), "a"))
     return met.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
