@@ -186,7 +186,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     as larger than all others; rows with equal ids take nothing from each other.
     """
     blocks = in_blocks(docs, id_col, text_col, BLOCK_BYTES, carry)
-    texts = blocks.rows.select("block", "doc_id", "text") if carry else blocks.rows
+    texts = blocks.rows  # the same columns in every step, so that Spark deals the texts out once
     digits = ask(texts, _first_digits, _settle, blocks.n_bytes / 17, "u4")
     windows = texts.groupBy("block").cogroup(digits.groupBy("block")).applyInArrow(
         lambda block, answers: _open_windows(block, answers), "block int, keys binary")
