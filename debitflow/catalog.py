@@ -531,17 +531,19 @@ def evaluation_rows(spark, source_dir, version=M.DEFAULT_VERSION):
 
 def roc_auc(spark, source_dir):
     """ROC-AUC of one model version's failure probabilities against actual outcomes."""
-    return M.roc_auc(evaluation_rows(spark, source_dir))
+    return M.of_version(M.roc_auc(evaluation_rows(spark, source_dir)), M.DEFAULT_VERSION,
+                        {"positives": 0, "negatives": 0})
 
 
 def average_precision(spark, source_dir):
     """Step-sum average precision of one model version."""
-    return M.average_precision(evaluation_rows(spark, source_dir))
+    return M.of_version(M.average_precision(evaluation_rows(spark, source_dir)), M.DEFAULT_VERSION, {})
 
 
 def threshold_metrics(spark, source_dir):
     """Confusion counts, precision, recall, F1 and accuracy at the decision threshold."""
-    return M.threshold_metrics(evaluation_rows(spark, source_dir))
+    return M.of_version(M.threshold_metrics(evaluation_rows(spark, source_dir)), M.DEFAULT_VERSION,
+                        M.NO_OUTCOMES | {"threshold": M.DECISION_THRESHOLD})
 
 
 def confusion_matrix(spark, source_dir):
@@ -551,7 +553,7 @@ def confusion_matrix(spark, source_dir):
 
 def classification_report(spark, source_dir):
     """Per-class precision, recall, F1 and support with macro/weighted averages and accuracy."""
-    return M.class_report(evaluation_rows(spark, source_dir))
+    return M.class_report(threshold_metrics(spark, source_dir))
 
 
 def roc_curve(spark, source_dir):
@@ -566,7 +568,8 @@ def pr_curve(spark, source_dir):
 
 def revenue_at_risk(spark, source_dir):
     """Failed value caught per thousand predictions, times the recovery multiplier."""
-    return M.revenue_at_risk(evaluation_rows(spark, source_dir))
+    return M.of_version(M.revenue_at_risk(evaluation_rows(spark, source_dir)), M.DEFAULT_VERSION,
+                        {"n": 0, "caught_value": 0.0, "revenue_at_risk_per_1000": 0.0})
 
 
 def financial_impact(spark, source_dir):

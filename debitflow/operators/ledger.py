@@ -56,14 +56,13 @@ def _pos(ts: str = "ts", eid: str = "event_id") -> Column:
     return F.struct(F.col(ts).alias("ts"), F.col(eid).alias("event_id"))
 
 
-def creations(checked: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def creations(checked: DataFrame) -> DataFrame:
     """The creating request of every created action: action_id, key, created_at, creator."""
     edges = (checked.where((F.col("event_type") == REQUEST) & F.col("allowed") & F.col("valid"))
              .select("action_id", "idempotency_key", "event_id", "ts", "actor",
                      _pos().alias("pos")))
     parts = []
     remaining = edges
-    rounds = 0
     while True:
         by_action = remaining.groupBy("action_id").agg(F.min("pos").alias("__amin"))
         by_key = remaining.groupBy("idempotency_key").agg(F.min("pos").alias("__kmin"))
@@ -77,8 +76,7 @@ def creations(checked: DataFrame, max_rounds: int | None = None) -> DataFrame:
         remaining = cut_lineage(
             remaining.join(winners.select("action_id"), "action_id", "left_anti")
             .join(winners.select("idempotency_key"), "idempotency_key", "left_anti"))
-        rounds += 1
-        if remaining.isEmpty() or (max_rounds is not None and rounds >= max_rounds):
+        if remaining.isEmpty():
             break
     created = edges.limit(0)
     for part in parts:
@@ -255,7 +253,9 @@ def traces(spans: DataFrame) -> DataFrame:
 def span_metadata(spans: DataFrame) -> DataFrame:
     """Typed fields of each span's JSON metadata; ``parse_ok`` only for complete objects."""
     s = distinct_spans(spans)
-    ok = F.json_object_keys("metadata_json").isNotNull()
+    # Key extraction stops at the closing brace and the full parser takes single quotes: ask both.
+    ok = (F.json_object_keys("metadata_json").isNotNull() & F.expr("try_parse_json(metadata_json)").isNotNull()
+          & F.rtrim("metadata_json").endswith("}"))
 
     def field(name):
         return F.when(ok, F.get_json_object("metadata_json", f"$.{name}"))

@@ -41,6 +41,13 @@ def score_table(rows: DataFrame) -> DataFrame:
                     F.col("cum_neg").alias("fp"), "n_pos", "n_neg"))
 
 
+def of_version(metrics: DataFrame, version: str, empty: dict) -> DataFrame:
+    """The one row of ``version``; ``empty`` fills it when the version has no scored payment."""
+    wanted = metrics.sparkSession.range(1).select(F.lit(version).alias("model_version"))
+    row = wanted.join(metrics, "model_version", "left")
+    return row.fillna(empty) if empty else row
+
+
 def roc_auc(rows: DataFrame) -> DataFrame:
     """P, N and the probability that a failed payment outranks a successful one (ties half)."""
     t = score_table(rows)
@@ -65,8 +72,8 @@ def roc_curve(rows: DataFrame) -> DataFrame:
     t = score_table(rows)
     pts = t.select(F.col("p").alias("threshold"), safe_div(F.col("fp"), F.col("n_neg")).alias("fpr"),
                    safe_div(F.col("tp"), F.col("n_pos")).alias("tpr"))
-    origin = t.groupBy("model_version").agg(F.first("n_pos").alias("n_pos"),
-                                            F.first("n_neg").alias("n_neg")).select(
+    totals = t.agg(F.max("n_pos").alias("n_pos"), F.max("n_neg").alias("n_neg"))
+    origin = totals.select(
         F.lit(None).cast("double").alias("threshold"),
         F.when(F.col("n_neg") > 0, F.lit(0.0)).alias("fpr"), F.when(F.col("n_pos") > 0, F.lit(0.0)).alias("tpr"))
     return origin.unionByName(pts)
@@ -104,8 +111,12 @@ def confusion(rows: DataFrame, threshold: float = DECISION_THRESHOLD) -> DataFra
             .select("actual", "predicted", F.coalesce("count", F.lit(0)).cast("long").alias("count")))
 
 
-def class_report(rows: DataFrame, threshold: float = DECISION_THRESHOLD) -> DataFrame:
-    m = threshold_metrics(rows, threshold)
+NO_OUTCOMES = dict.fromkeys(("tp", "fp", "fn", "tn", "precision", "recall", "f1", "accuracy"), 0)
+
+
+def class_report(metrics: DataFrame) -> DataFrame:
+    """Per-class rows from the row of ``threshold_metrics``."""
+    m = metrics
     n = F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn")
     s1, s0 = F.col("tp") + F.col("fn"), F.col("tn") + F.col("fp")
     p1, r1 = div_or_zero(F.col("tp"), F.col("tp") + F.col("fp")), div_or_zero(F.col("tp"), s1)

@@ -27,7 +27,8 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "positi
     partition, so broadcasting it is bounded by the partition count.
     """
     from debitflow.session import cut_lineage
-    n = partitions or max(df.sparkSession.sparkContext.defaultParallelism, 1)
+    n = partitions or max(df.sparkSession.sparkContext.defaultParallelism,
+                          int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     tagged = cut_lineage(df.repartitionByRange(n, *order)
                          .sortWithinPartitions(*order)
                          .withColumn("__mid", F.monotonically_increasing_id())
@@ -85,8 +86,10 @@ def bucketize(df: DataFrame, key: Column, buckets: int) -> DataFrame:
 
 
 def default_buckets(df: DataFrame) -> int:
-    """Key ranges for prefix computations: four per core, at least 256, at most 4096."""
-    return min(4096, max(256, 4 * df.sparkSession.sparkContext.defaultParallelism))
+    """Key ranges for prefix computations: four per core or shuffle partition, at least 256."""
+    session = df.sparkSession
+    return max(256, 4 * session.sparkContext.defaultParallelism,
+               4 * int(session.conf.get("spark.sql.shuffle.partitions")))
 
 
 def prefix_sums(df: DataFrame, group: list[str], key: str, values: list[str],

@@ -28,9 +28,8 @@ def prediction_records(predicted: DataFrame) -> DataFrame:
 
 
 def pending_actions(predicted: DataFrame) -> DataFrame:
-    retry = R.workflow_retry(predicted)
-    return (predicted.where(F.col("needs_approval"))
-            .join(retry, ["payment_id", "submitted_at"])
+    return (R.workflow_retry(predicted.where(F.col("needs_approval")),
+                             keep=("prediction_id", "payment_id", "submitted_at"))
             .select(F.sha2(F.concat(F.lit("action:"), F.col("prediction_id")), 256).substr(1, 32)
                     .alias("action_id"), "prediction_id", "payment_id", "submitted_at",
                     F.lit("pending").alias("status"),

@@ -185,8 +185,9 @@ def ledger_fold(spark: SparkSession, source_dir: str, output_dir: str) -> DataFr
     state = G.action_state(classified)
     table = os.path.join(output_dir, "actions")
     current = sinks.read_latest(spark, table)
-    merged = state if current is None else state.unionByName(
-        current.join(state.select("action_id"), "action_id", "left_anti"))
+    # Stored actions stay only if this log says nothing about them: a late request can undo a creation.
+    told = classified.select("action_id").distinct()
+    merged = state if current is None else state.unionByName(current.join(told, "action_id", "left_anti"))
     sinks.write_snapshot(merged.select(*G.STATE_COLUMNS), table)
     audit_dir = os.path.join(output_dir, "audit_events")
     audit = G.audit_trail(classified)

@@ -109,10 +109,12 @@ def actor_sessions(spark: SparkSession, input_dir: str, output_dir: str, gap_min
                       "events", F.size("__actions").cast("long").alias("actions"))
 
 
-def event_dedupe(spark: SparkSession, input_dir: str, output_dir: str, delay: str = "1 hour") -> DataFrame:
-    """First delivery of every ledger event, exactly once in the Parquet sink."""
-    ev = (_stream(spark, input_dir, ACTION_EVENTS).withWatermark("received_at", delay)
-          .dropDuplicatesWithinWatermark(["event_id"])
+def event_dedupe(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """First delivery of every ledger event, exactly once in the Parquet sink.
+
+    No watermark: files may land in any order, and an old event is still new.
+    """
+    ev = (_stream(spark, input_dir, ACTION_EVENTS).dropDuplicates(["event_id"])
           .select("event_id", "action_id", "event_type", "ts", "received_at"))
     table = os.path.join(output_dir, "events_deduplicated")
     _run(ev.writeStream.outputMode("append").format("parquet").option("path", table),
@@ -120,11 +122,9 @@ def event_dedupe(spark: SparkSession, input_dir: str, output_dir: str, delay: st
     return spark.read.schema(ev.schema).parquet(table)
 
 
-def prediction_ingest(spark: SparkSession, input_dir: str, output_dir: str,
-                      delay: str = "1 hour") -> DataFrame:
+def prediction_ingest(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Score arriving submissions; predictions and quarantine each land exactly once."""
-    subs = (_stream(spark, input_dir, SCHEDULED_PAYMENTS).withWatermark("submitted_at", delay)
-            .dropDuplicatesWithinWatermark())
+    subs = _stream(spark, input_dir, SCHEDULED_PAYMENTS).dropDuplicates()
     checked = C.with_quarantine_reason(subs)
     preds = S.predictions(C.valid_submissions(checked.where(F.col("reason").isNull()).drop("reason")))
     pred_dir = os.path.join(output_dir, "stream_predictions")
@@ -171,24 +171,25 @@ def action_ledger(spark: SparkSession, input_dir: str, grants: DataFrame, output
     batch rules (so late events land in their (ts, event_id) place), and only
     the state buckets holding those actions are rewritten.  Audit entries are
     appended once, keyed by event_id.  A replayed batch finds its events in
-    the log already and changes nothing.
+    the log already but folds their actions again, as the state may be older
+    than the log after a crash.
     """
     log_dir = os.path.join(output_dir, "ledger_event_log")
     state_dir = os.path.join(output_dir, "ledger_state")
     audit_dir = os.path.join(output_dir, "ledger_audit")
 
     def fold(batch: DataFrame, batch_id: int) -> None:
+        batch = cut_lineage(batch.select(*ACTION_EVENTS.fieldNames()))
+        if batch.isEmpty():
+            return
         new = batch.dropDuplicates(["event_id"])
         if sinks.exists(spark, log_dir):
             new = new.join(spark.read.schema(ACTION_EVENTS).parquet(log_dir).select("event_id"),
                            "event_id", "left_anti")
-        new = cut_lineage(new.select(*ACTION_EVENTS.fieldNames()))
-        if new.isEmpty():
-            return
-        sinks.append(new, log_dir)
+        sinks.append(cut_lineage(new.select(*ACTION_EVENTS.fieldNames())), log_dir)
         log = spark.read.schema(ACTION_EVENTS).parquet(log_dir)
         requests = log.where(F.col("event_type") == "request").select("action_id", "idempotency_key")
-        comp = key_component(requests, new)
+        comp = key_component(requests, batch)
         events = log.join(comp, "action_id", "left_semi")
         classified = cut_lineage(G.classify(events, grants))
         # Every re-folded action gets a row; one that is (no longer) created is kept as a
