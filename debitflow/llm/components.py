@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 from debitflow.session import cut_lineage
 
 
-def _contract(links: DataFrame, larger: bool) -> DataFrame:
+#: Links per task; every task of a small table would leave files of its own in each shuffle.
+TASK_LINKS = 200_000
+
+
+def tasks_for(n_rows: int) -> int:
+    """Number of tasks for rows of a few numbers each."""
+    return n_rows // TASK_LINKS + 1
+
+
+def _contract(links: DataFrame, larger: bool, tasks: int) -> DataFrame:
     """Link neighbours of each node to the smallest of them: the larger ones, or the smaller ones and the node."""
     if larger:
         ways = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -21,7 +30,7 @@ def _contract(links: DataFrame, larger: bool) -> DataFrame:
     else:
         out = met.select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(
             least.select("a", F.col("m").alias("b")))
-    return out.where("a != b").distinct()
+    return out.where("a != b").coalesce(tasks).distinct().coalesce(tasks)
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -32,9 +41,11 @@ def components(links: DataFrame) -> DataFrame:
     links to the checkpoint folder; paths halve at least every other pass.
     """
     links = cut_lineage(links.select("a", "b").where("a != b"))
+    tasks = tasks_for(links.count())
+    links = links.coalesce(tasks)
     state = None
     while True:
-        links = cut_lineage(_contract(_contract(links, True), False))
+        links = cut_lineage(_contract(_contract(links, True, tasks), False, tasks))
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state or not now[0]:
             break

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from debitflow.llm.blocks import answers_of, ask, in_blocks, total_of_key
 from debitflow.llm.bytegrid import LOWER, TextSlice, mix, ngram_hash, slices, span_hash
-from debitflow.llm.components import components
+from debitflow.llm.components import components, tasks_for
 from debitflow.session import cut_lineage
 
 SHINGLE = 5
@@ -211,6 +211,8 @@ def _link(shared: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     can be similar and are still unconnected are compared.
     """
     shared = shared.withColumn("low", F.expr("7 * rank <= n").cast("int"))
+    tasks = tasks_for(shared.count())
+    shared = shared.coalesce(tasks)
     turn, links, groups = 0, None, None
     while True:
         if links is None:
@@ -225,7 +227,7 @@ def _link(shared: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
                      .groupBy("signature")
                      .agg(F.min("hub").alias("hub"), F.expr("sum(few) * sum(all) - sum(few * all)").alias("pairs"))
                      .where("pairs > 0"))
-        placed = cut_lineage(placed.join(open_ones, "signature"))
+        placed = cut_lineage(placed.join(open_ones, "signature").coalesce(tasks))
         n_pairs = placed.dropDuplicates(["signature"]).agg(F.sum("pairs")).first()[0] or 0
         last = n_pairs <= MANY_PAIRS or turn == MOST_TURNS
         placed = placed.drop("pairs")
