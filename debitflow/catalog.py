@@ -241,40 +241,34 @@ def failure_signal_bands(spark, source_dir):
 # ------------------------------------------------------------ features
 
 def _customer_history(spark, source_dir):
-    """Cleaned payments and their customer history features."""
-    p = stored_cleaned_payments(spark, source_dir)
-    return p, H.with_ids(H.customer_history(p), p, "customer_id")
+    """Customer history features of the cleaned payments."""
+    return H.customer_history(stored_cleaned_payments(spark, source_dir), keep=("customer_id",))
 
 
 def rolling_failure_rate(spark, source_dir):
     """Share of failures among each customer's previous five payments."""
-    _, h = _customer_history(spark, source_dir)
-    return h.select("payment_id", "customer_id", "rolling_failure_rate")
+    return _customer_history(spark, source_dir).select("payment_id", "customer_id", "rolling_failure_rate")
 
 
 def customer_lifetime_value(spark, source_dir):
     """Number and value of each customer's earlier payments."""
-    _, h = _customer_history(spark, source_dir)
-    return h.select("payment_id", "customer_id", "customer_lifetime_payments",
-                    "customer_lifetime_value")
+    return _customer_history(spark, source_dir).select(
+        "payment_id", "customer_id", "customer_lifetime_payments", "customer_lifetime_value")
 
 
 def amount_zscore(spark, source_dir):
     """How unusual each amount is against the customer's earlier amounts."""
-    _, h = _customer_history(spark, source_dir)
-    return h.select("payment_id", "customer_id", "amount_zscore")
+    return _customer_history(spark, source_dir).select("payment_id", "customer_id", "amount_zscore")
 
 
 def days_since_failure(spark, source_dir):
     """Days since the customer's latest earlier failure (999 when none)."""
-    _, h = _customer_history(spark, source_dir)
-    return h.select("payment_id", "customer_id", "days_since_failure")
+    return _customer_history(spark, source_dir).select("payment_id", "customer_id", "days_since_failure")
 
 
 def merchant_failure_rate(spark, source_dir):
     """Merchant failure rate over earlier payments and the volume-weighted merchant score."""
-    p = stored_cleaned_payments(spark, source_dir)
-    return H.with_ids(H.merchant_history(p), p, "merchant_id").select(
+    return H.merchant_history(stored_cleaned_payments(spark, source_dir), keep=("merchant_id",)).select(
         "payment_id", "merchant_id", "merchant_failure_rate", "merchant_risk_score")
 
 
@@ -336,14 +330,13 @@ def prediction_records(spark, source_dir):
 def heuristic_scores(spark, source_dir):
     """Baseline dashboard probability blending rule terms with the merchant's history failure share."""
     return S.heuristic_scores(filled_submissions(spark, source_dir),
-                              stored_cleaned_payments(spark, source_dir)).select(
+                              cleaned_payments(spark, source_dir)).select(
         "payment_id", "submitted_at", "merchant_rate", "risk_probability")
 
 
 def dashboard_scored(spark, source_dir):
     """Dashboard-scored upcoming payments with all input fields kept."""
-    return S.dashboard_scores(filled_submissions(spark, source_dir),
-                              stored_cleaned_payments(spark, source_dir))
+    return S.dashboard_scores(filled_submissions(spark, source_dir), cleaned_payments(spark, source_dir))
 
 
 def dashboard_scoring(spark, source_dir):
@@ -685,6 +678,16 @@ def merchant_mart_build(spark, source_dir):
     return J.mart_build(spark, source_dir, _out(spark))
 
 
+def submissions_split(spark, source_dir):
+    """Store valid and quarantined submissions apart and return both with the first broken rule."""
+    return J.split_submissions(spark, source_dir, _out(spark))
+
+
+def governance_control_report(spark, source_dir):
+    """Evaluate the seven governance controls and store them with their pass count and score."""
+    return J.control_report(spark, governance_controls(spark, source_dir), _out(spark))
+
+
 def predict_and_audit(spark, source_dir):
     """Quarantine invalid submissions; store predictions, pending actions and audit events."""
     return J.predict_and_audit(spark, source_dir, _out(spark))

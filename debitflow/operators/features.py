@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from debitflow.functions.columns import flag, mandate_band_model
 from debitflow.operators import history as H
-from debitflow.schema import NUMERIC_FEATURES, ONE_HOT_COLUMNS, ONE_HOT_VOCABULARY
+from debitflow.schema import NUMERIC_FEATURES, ONE_HOT_COLUMNS, ONE_HOT_VOCABULARY, PAYMENT_COLUMNS
 
 
 def is_failed() -> Column:
@@ -59,18 +59,15 @@ def finite_or_zero(x: Column) -> Column:
 def feature_matrix(payments: DataFrame) -> DataFrame:
     """One row per payment: 16 numeric features (doubles), 28 indicators, target.
 
-    The business and one-hot columns are computed first and carried through
-    the customer pass and then the merchant pass, so the rows are shuffled
-    once per pass (by key and day) and never joined back together.
+    The payment's own attributes are carried through the customer pass and
+    then the merchant pass, so the rows are shuffled once per pass (by key and
+    day) and never joined back together.  Flags and indicators, far more
+    numerous than the attributes, are computed after the last shuffle.
     """
-    base = payments.select(
-        "payment_id", "customer_id", "merchant_id", "payment_date", "payment_status",
-        "payment_amount", "payment_day_of_month", "mandate_age_days", "previous_failure_count",
-        "days_since_last_success", *business_columns(), *one_hot_columns())
-    carried = tuple(c for c in base.columns if c not in ("payment_id",))
-    cust = H.customer_history(base, keep=carried)
-    keep2 = tuple(c for c in cust.columns if c != "payment_id")
-    both = H.merchant_history(cust, keep=keep2)
+    carried = tuple(c for c in PAYMENT_COLUMNS if c not in ("payment_id", "customer_id"))
+    cust = H.customer_history(payments, keep=carried)
+    both = H.merchant_history(cust, keep=tuple(c for c in cust.columns if c not in ("payment_id", "merchant_id")))
+    both = both.select("*", *business_columns(), *one_hot_columns())
     return both.select("payment_id",
                        *[finite_or_zero(F.col(c)).alias(c) for c in NUMERIC_FEATURES],
                        *ONE_HOT_COLUMNS, "is_failed")

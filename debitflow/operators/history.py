@@ -210,10 +210,6 @@ def merchant_history(payments: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
     )
 
 
-def with_ids(features: DataFrame, payments: DataFrame, key: str) -> DataFrame:
-    return payments.select("payment_id", key).join(features, "payment_id")
-
-
 def tag_rows(df: DataFrame) -> DataFrame:
     """Add ``__probe``, a row identity (submissions may repeat a key with other content)."""
     return df.withColumn("__probe", F.sha2(F.to_json(F.struct(*df.columns)), 256))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from debitflow.functions.columns import clip, flag, round_half_up, weekday_index
 from debitflow.schema import DECISION_THRESHOLD, RULE_MODEL_VERSION
+from debitflow.session import cut_lineage
 
 
 # ---------------------------------------------------------------- rule score
@@ -62,11 +63,15 @@ PREDICTION_COLUMNS = ["payment_id", "submitted_at", "risk_probability", "risk_le
 # ---------------------------------------------------------------- dashboard heuristic
 
 def merchant_rates(history: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Per-merchant history failure share, and the overall share as a one-row table."""
-    failed = F.when(F.col("payment_status") == "failed", 1.0).otherwise(0.0)
-    per_merchant = (history.where(F.col("merchant_id").isNotNull()).groupBy("merchant_id")
-                    .agg(F.avg(failed).alias("__merchant_rate")))
-    overall = history.agg(F.avg(failed).alias("__overall_rate"))
+    """Per-merchant history failure share, and the overall share as a one-row table.
+
+    Both come from one stored row per merchant, so the history is read once.
+    """
+    totals = cut_lineage(history.groupBy("merchant_id").agg(
+        F.count(F.when(F.col("payment_status") == "failed", 1)).alias("failed"), F.count("*").alias("all")))
+    per_merchant = totals.where("merchant_id is not null").select(
+        "merchant_id", (F.col("failed") / F.col("all")).alias("__merchant_rate"))
+    overall = totals.agg((F.sum("failed") / F.sum("all")).alias("__overall_rate"))
     return per_merchant, overall
 
 

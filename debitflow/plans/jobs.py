@@ -84,8 +84,7 @@ def analyses_export(spark: SparkSession, source_dir: str, output_dir: str) -> Da
     }
     counts = []
     for name in DEFAULT_ANALYSES:
-        path = sinks.write_snapshot(results[name].coalesce(1), os.path.join(output_dir, "exports", name),
-                                    fmt="csv", header="true")
+        path = sinks.write_snapshot(results[name], os.path.join(output_dir, "exports", name), fmt="csv", header="true")
         counts.append((name, spark.read.option("header", "true").csv(path).count()))
     p.unpersist()
     return spark.createDataFrame(counts, "analysis_name string, row_count bigint")
@@ -164,6 +163,27 @@ def batch_scoring(spark: SparkSession, source_dir: str, output_dir: str) -> Data
     return sinks.read_latest(spark, table)
 
 
+def split_submissions(spark: SparkSession, source_dir: str, output_dir: str) -> DataFrame:
+    """Store valid and quarantined submissions apart; returns both with the first broken rule (null: valid)."""
+    checked = C.with_quarantine_reason(C.distinct_submissions(T.read_scheduled(spark, source_dir)))
+    valid = sinks.write_snapshot(checked.where("reason is null"), os.path.join(output_dir, "submissions_valid"))
+    broken = sinks.write_snapshot(checked.where("reason is not null"),
+                                  os.path.join(output_dir, "submissions_quarantined"))
+    return spark.read.parquet(valid).unionByName(spark.read.parquet(broken)).select(
+        "payment_id", "submitted_at", "payment_amount", "reason")
+
+
+def control_report(spark: SparkSession, controls: DataFrame, output_dir: str) -> DataFrame:
+    """Store the governance controls, and how many passed with the score in percent; returns the controls."""
+    stored = spark.read.parquet(sinks.write_snapshot(controls, os.path.join(output_dir, "governance_controls")))
+    passed = F.count(F.when(F.col("passed"), 1))
+    sinks.write_snapshot(
+        stored.agg(passed.alias("passed"), F.count("*").alias("controls"),
+                   F.round(100.0 * passed / F.count("*"), 1).alias("score_percent")),
+        os.path.join(output_dir, "governance_score"))
+    return stored
+
+
 def predict_and_audit(spark: SparkSession, source_dir: str, output_dir: str) -> DataFrame:
     """Quarantine invalid submissions; store predictions, pending actions and audit events."""
     subs = C.distinct_submissions(T.read_scheduled(spark, source_dir))

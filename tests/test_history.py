@@ -6,8 +6,10 @@ import os
 import pytest
 
 from debitflow import catalog as K
+from debitflow.operators import features as FE
 from debitflow.operators import features_sql as Q
 from debitflow.operators import history as H
+from debitflow.schema import ONE_HOT_COLUMNS
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -83,3 +85,24 @@ def test_features_do_not_look_ahead_on_real_rows(spark, data_dir):
     mearly = {r.payment_id: tuple(r) for r in H.merchant_history(p.where(F.col("payment_date") <= cut)).collect()}
     assert all(mfull[k] == v for k, v in mearly.items())
     p.unpersist()
+
+
+def test_feature_matrix_by_hand(spark):
+    # Made-up payments of one customer and merchant, a failure first.
+    rows = [("P1", "M1", "C1", 600.0, "GBP", dt.date(2026, 1, 5), 5, "Monday", 10, 3, "GB", "challenger", "low", 5, "one_off", "failed"),
+            ("P2", "M1", "C1", 100.0, None, dt.date(2026, 1, 7), 7, "Wednesday", 400, 0, "FR", "x", "high", None, "recurring", "success")]
+    p = spark.createDataFrame(rows, "payment_id string, merchant_id string, customer_id string, payment_amount double, "
+                              "currency string, payment_date date, payment_day_of_month int, day_of_week string, "
+                              "mandate_age_days int, previous_failure_count int, bank_country string, bank_type string, "
+                              "estimated_balance_band string, days_since_last_success int, payment_type string, "
+                              "payment_status string")
+    got = {r.payment_id: r.asDict() for r in FE.feature_matrix(p).collect()}
+    ones = [{c for c in ONE_HOT_COLUMNS if got[i][c] == 1} for i in ("P1", "P2")]
+    assert ones[0] == {"currency_GBP", "day_of_week_Monday", "bank_country_GB", "bank_type_challenger",
+                       "estimated_balance_band_low", "payment_type_one_off", "mandate_age_band_new"}
+    assert ones[1] == {"day_of_week_Wednesday", "bank_country_FR", "estimated_balance_band_high",
+                       "payment_type_recurring", "mandate_age_band_established"}
+    first, second = got["P1"], got["P2"]
+    assert (first["is_failed"], first["is_monday"], first["is_new_mandate"], first["days_since_failure"]) == (1, 1, 1, 999)
+    assert (second["is_failed"], second["rolling_failure_rate"], second["merchant_failure_rate"]) == (0, 1, 1)
+    assert (second["customer_lifetime_value"], second["days_since_failure"], second["days_since_last_success"]) == (600, 2, 0)

@@ -57,6 +57,23 @@ def test_export_writes_four_csv_folders_and_fails_without_input(spark, data_dir,
     assert not os.path.exists(str(tmp_path / "o2"))
 
 
+def test_submissions_are_stored_apart(spark, data_dir, tmp_path):
+    out = str(tmp_path)
+    both = J.split_submissions(spark, data_dir, out)
+    valid, broken = (sinks.read_latest(spark, os.path.join(out, n)) for n in ("submissions_valid", "submissions_quarantined"))
+    assert valid.where("reason is not null or payment_amount <= 0").count() == 0
+    assert broken.where("reason is null").count() == 0 and broken.count() > 0
+    assert valid.count() + broken.count() == both.count() == K.submissions(spark, data_dir).count()
+
+
+def test_control_report_scores_passed_controls(spark, tmp_path):
+    out = str(tmp_path)
+    controls = [("a", 0, True), ("b", 2, False), ("c", 0, True)]
+    stored = J.control_report(spark, spark.createDataFrame(controls, "control string, violations long, passed boolean"), out)
+    assert sorted(tuple(r) for r in stored.collect()) == controls
+    assert tuple(sinks.read_latest(spark, os.path.join(out, "governance_score")).first()) == (2, 3, 66.7)
+
+
 def test_ledger_fold_converges_on_rerun(spark, data_dir, tmp_path):
     out = str(tmp_path)
     first = sorted(tuple(r) for r in J.ledger_fold(spark, data_dir, out).collect())
