@@ -31,9 +31,8 @@ SHINGLE = 5
 #: Partitions per element of the largest set in a band; smaller bands give each element its own.
 PARTITIONS = 0.4
 SMALL_BAND = 8
-#: Unconnected pairs that may be compared at once, and turns of single meetings before all are.
+#: Unconnected pairs that may be compared at once; more first meet in turns.
 MANY_PAIRS = 100_000
-MOST_TURNS = 8
 #: Document ids that may be sent to every task; beyond it they are joined.
 MOST_SENT = 1_000_000
 #: Total size up to which sets are sent to every task instead of being shuffled for each pair.
@@ -206,14 +205,14 @@ def _link(shared: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     signatures without such a holder go.
 
     Comparing all pairs of a large group would still take the square of its
-    size.  So as long as many unconnected pairs are left, each document meets
-    one holder of low rank per turn, drawn anew; then all remaining pairs that
-    can be similar and are still unconnected are compared.
+    size.  So while turns connect at least half of the pairs left, each document
+    meets one holder of low rank per turn, drawn anew; then all remaining pairs
+    that can be similar and are still unconnected are compared.
     """
     shared = shared.withColumn("low", F.expr("7 * rank <= n").cast("int"))
     tasks = tasks_for(shared.count())
     shared = shared.coalesce(tasks)
-    turn, links, groups = 0, None, None
+    turn, links, groups, before = 0, None, None, None
     while True:
         if links is None:
             placed = shared.withColumn("component", F.col("doc_id"))
@@ -229,7 +228,7 @@ def _link(shared: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
                      .where("pairs > 0"))
         placed = cut_lineage(placed.join(open_ones, "signature").coalesce(tasks))
         n_pairs = placed.dropDuplicates(["signature"]).agg(F.sum("pairs")).first()[0] or 0
-        last = n_pairs <= MANY_PAIRS or turn == MOST_TURNS
+        last = n_pairs <= MANY_PAIRS or (before is not None and 2 * n_pairs > before)
         placed = placed.drop("pairs")
         if last:
             a, b = (placed.select("signature", *(F.col(c).alias(f"{c}_{x}") for c in ("doc_id", "component", "n", "rank")),
@@ -249,7 +248,7 @@ def _link(shared: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
         groups = components(links)
         if last:
             return links, groups
-        shared, turn = placed.drop("hub", "component"), turn + 1
+        shared, turn, before = placed.drop("hub", "component"), turn + 1, n_pairs
 
 
 def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
