@@ -37,6 +37,8 @@ MANY_PAIRS = 100_000
 MOST_SENT = 1_000_000
 #: Total size up to which sets are sent to every task instead of being shuffled for each pair.
 MOST_SENT_BYTES = 32 << 20
+#: 64-bit words of a set's parity marks.
+MARKS = 8
 _HALF = np.uint64(32)
 _LOW = np.uint64(0xFFFFFFFF)
 
@@ -71,6 +73,16 @@ class Sets:
         self.items = both & np.uint64((1 << 52) - 1)
         self.sizes = np.bincount(self.of, minlength=len(texts))
 
+    def marks(self) -> np.ndarray:
+        """Per text, for each of some bits, whether an odd number of elements falls on it.
+
+        Two sets differ in at least as many elements as their marks in bits.
+        """
+        bits = 64 * MARKS
+        at = self.of * bits + (self.items % np.uint64(bits)).astype(np.int64)
+        odd = np.bincount(at, minlength=len(self.sizes) * bits) % 2
+        return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
     def signatures(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Signatures with the list each belongs to, and how many of each list a set needs.
 
@@ -135,14 +147,15 @@ def _rare_first(keys: np.ndarray, lists: np.ndarray, needed: np.ndarray,
 
 
 PROFILE = ("doc_id long, n_shingles long, set_1 long, set_2 long, signatures array<long>, ranks array<int>, "
-           "items binary")
+           "marks array<long>, items binary")
 
 
 def _profile(block: pa.Table, counts: pa.Table) -> pa.Table:
     if not block.num_rows:
         return pa.table({n: pa.array([], t) for n, t in (
             ("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_1", pa.int64()), ("set_2", pa.int64()),
-            ("signatures", pa.list_(pa.int64())), ("ranks", pa.list_(pa.int32())), ("items", pa.binary()))})
+            ("signatures", pa.list_(pa.int64())), ("ranks", pa.list_(pa.int32())),
+            ("marks", pa.list_(pa.int64())), ("items", pa.binary()))})
     work = [(ids, s, s.signatures()) for ids, s in _sets(block)]
     known = np.unique(np.concatenate([keys for _, _, (keys, _, _) in work]))
     uses = answers_of(counts, "i8")
@@ -167,6 +180,7 @@ def _profile(block: pa.Table, counts: pa.Table) -> pa.Table:
             "set_2": _sums(mix(s.items ^ np.uint64(0x5DEECE66D)), s.of, n).view(np.int64),
             "signatures": pa.ListArray.from_arrays(begins, keys[chosen][order].view(np.int64)),
             "ranks": pa.ListArray.from_arrays(begins, ranks[order].astype(np.int32)),
+            "marks": pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * MARKS, s.marks()),
             "items": pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(ends), pa.py_buffer(items)])}))
     return pa.concat_tables(out)
 
@@ -188,7 +202,7 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         pairs.select(F.col("b").alias("doc_id")).distinct()).distinct()
     if compared.count() <= MOST_SENT:
         compared = F.broadcast(compared)
-    sets = cut_lineage(sets.join(compared, "doc_id", "left_semi"))
+    sets = cut_lineage(sets.select("doc_id", "items").join(compared, "doc_id", "left_semi"))
     if (sets.agg(F.sum(F.octet_length("items"))).first()[0] or 0) <= MOST_SENT_BYTES:
         sets = F.broadcast(sets)
     met = (pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("items").alias("y")), "b")
@@ -207,7 +221,8 @@ def _link(shared: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     Comparing all pairs of a large group would still take the square of its
     size.  So while turns connect at least half of the pairs left, each document
     meets one holder of low rank per turn, drawn anew; then all remaining pairs
-    that can be similar and are still unconnected are compared.
+    that can be similar and are still unconnected are compared.  Their parity
+    marks tell most dissimilar ones apart within the join.
     """
     shared = shared.withColumn("low", F.expr("7 * rank <= n").cast("int"))
     tasks = tasks_for(shared.count())
@@ -231,11 +246,14 @@ def _link(shared: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
         last = n_pairs <= MANY_PAIRS or (before is not None and 2 * n_pairs > before)
         placed = placed.drop("pairs")
         if last:
-            a, b = (placed.select("signature", *(F.col(c).alias(f"{c}_{x}") for c in ("doc_id", "component", "n", "rank")),
-                                  "low") for x in "ab")
+            marked = placed.join(sets.select("doc_id", "marks"), "doc_id")
+            a, b = (marked.select("signature", "low", *(F.col(c).alias(f"{c}_{x}") for c in (
+                "doc_id", "component", "n", "rank", "marks"))) for x in "ab")
+            differ = " + ".join(f"bit_count(marks_a[{i}] ^ marks_b[{i}])" for i in range(MARKS))
             pairs = (a.where("low = 1").drop("low").join(b.drop("low"), "signature")
                      .where("component_a != component_b and "
-                            "7 * least(n_a - rank_a, n_b - rank_b) >= 3 * (n_a + n_b)")
+                            "7 * least(n_a - rank_a, n_b - rank_b) >= 3 * (n_a + n_b) and "
+                            f"7 * ({differ}) <= n_a + n_b")
                      .select(F.greatest("doc_id_a", "doc_id_b").alias("a"), F.least("doc_id_a", "doc_id_b").alias("b"))
                      .distinct())
         else:
@@ -284,7 +302,7 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     shared = cut_lineage(holders.join(alike, "signature").groupBy(*held_by, "doc_id", "n")
                          .agg(F.min("rank").alias("rank"))
                          .select(F.xxhash64(*held_by).alias("signature"), "doc_id", "n", "rank"))
-    _, groups = _link(shared, profile.where("doc_id is not null").select("doc_id", "items"))
+    _, groups = _link(shared, profile.where("doc_id is not null").select("doc_id", "marks", "items"))
 
     named = leaders.join(groups, F.col("leader") == F.col("node"), "left").select(
         "set_1", "set_2", "n_shingles", F.coalesce("component", "leader").alias("component_id"))
