@@ -5,7 +5,8 @@ frequency over all documents.  A randomised SVD of the passage matrix (its
 products are summed over all documents on the executors) gives a latent space;
 passages near an item there are compared with it word by word.  Only words of
 the benchmark can bring a passage near an item, so the matrix has one column
-for each of them.  Benchmarks are handled in blocks of items, which bounds what
+for each of them, and texts are read once: their words are stored as numbers of
+benchmark words, 0 for any other.  Benchmarks are handled in blocks of items, which bounds what
 tasks and the driver hold.
 """
 
@@ -20,16 +21,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from debitflow.llm.bytegrid import LOWER, slices, span_hash
+from debitflow.session import cut_lineage
 
 BLOCK_ITEMS = 256
 #: Words from one passage's start to the next; passages are three steps long.
 STEP = 32
-#: Words in more than this share of all passages don't help to find an item.
-COMMON = 0.02
+#: Words in more than this share of all steps don't help to find an item.
+COMMON = 0.01
 MIN_COSINE = 0.35
 MIN_LCS = 0.65
 MIN_TERMS = 2
 OVERSAMPLE = 16
+NUMBERED = "ids array<long>, sizes array<int>, terms binary"
 PAIRS = "doc_id long, item_id long, first_word long, cosine double, lcs_share double"
 
 
@@ -42,44 +45,70 @@ def _word_hashes(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
 
 
 class Passages:
-    """The passages of a slice that hold several benchmark words: entries (passage, term), sorted by passage."""
-
-    def __init__(self, words: np.ndarray, text: np.ndarray, rows: int, vocabulary: np.ndarray):
-        self.begin = np.searchsorted(text, np.arange(rows + 1))  # first word of each text
-        steps = -(-np.diff(self.begin) // STEP)
-        self.base = np.append(0, np.cumsum(steps))
-        self.n = int(self.base[-1])
-        at = np.minimum(np.searchsorted(vocabulary, words), len(vocabulary) - 1)
-        hit = np.flatnonzero(vocabulary[at] == words)
-        of, step = text[hit], (hit - self.begin[text[hit]]) // STEP
-        entries = [(self.base[of] + step - back)[step >= back] * len(vocabulary) + at[hit][step >= back]
-                   for back in range(3)]
-        self.passage, self.term = np.divmod(np.unique(np.concatenate(entries)), len(vocabulary))
-
-    def narrow(self, weights: np.ndarray) -> None:
-        """Keep weighted terms, and passages with at least ``MIN_TERMS`` of them."""
-        kept = weights[self.term] > 0
-        kept &= np.bincount(self.passage[kept], minlength=self.n)[self.passage] >= MIN_TERMS
-        self.passage, self.term = self.passage[kept], self.term[kept]
-
-    def groups(self, most: int = 1 << 15) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Passages in groups of about ``most`` entries: their numbers, where each starts, and the terms."""
-        starts = np.flatnonzero(np.append(True, self.passage[1:] != self.passage[:-1])) if len(self.passage) else []
-        ends = np.append(starts[1:], len(self.passage)) if len(starts) else []
-        i = 0
-        while i < len(starts):
-            j = max(i + 1, int(np.searchsorted(ends, starts[i] + most)))
-            yield self.passage[starts[i:j]], starts[i:j] - starts[i], self.term[starts[i]:ends[j - 1]]
-            i = j
-
-
-def _summed(docs: DataFrame, measure: Callable[[pa.Array, np.ndarray], None], shape: tuple[int, ...]) -> np.ndarray:
-    """Add up what ``measure`` adds to an array of zeros in every task."""
+    """The passages of some texts, one starting at each step; two empty steps follow each text.
+
+    ``step`` and ``term`` list the distinct terms of each step that have a weight, in order.
+    """
+
+    def __init__(self, terms: np.ndarray, sizes: np.ndarray, weights: np.ndarray):
+        self.begin = np.append(0, np.cumsum(sizes))  # first word of each text
+        self.base = np.append(0, np.cumsum(-(-sizes // STEP) + 2))
+        hit = np.flatnonzero(weights[terms] > 0)
+        of = np.searchsorted(self.begin, hit, "right") - 1
+        step = self.base[of] + (hit - self.begin[of]) // STEP
+        self.step, self.term = np.divmod(np.unique(step * len(weights) + terms[hit]), len(weights))
+        self.steps = int(self.base[-1])
+
+    def latent(self, basis: np.ndarray) -> np.ndarray:
+        """Sum of the terms' rows of ``basis`` in each passage."""
+        out = np.zeros((self.steps, basis.shape[1]), basis.dtype)
+        starts = np.flatnonzero(np.diff(self.step, prepend=-1))
+        if len(starts):
+            out[self.step[starts]] = np.add.reduceat(basis[self.term], starts)
+        out[:-2] += out[1:-1] + out[2:]
+        return out
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """Sum of the terms' ``values`` in each passage; 0 for passages of too few terms."""
+        count, total = (np.convolve(np.bincount(self.step, v, self.steps), np.ones(3))[2:]
+                        for v in (None, values[self.term]))
+        total[count < MIN_TERMS] = 0
+        total[self.base[1:] - 1] = total[self.base[1:] - 2] = 0  # these reach into the next text
+        return total
+
+
+def _texts(batch: pa.RecordBatch) -> Iterator[tuple[list[int | None], np.ndarray, np.ndarray]]:
+    """Ids, numbers of words and all terms of the texts in each row."""
+    for ids, sizes, terms in zip(*(batch.column(c) for c in ("ids", "sizes", "terms")), strict=True):
+        yield ids.values, sizes.values.to_numpy().astype(np.int64), np.frombuffer(terms.as_buffer(), np.uint32)
+
+
+def _numbered(docs: DataFrame, vocabulary: np.ndarray) -> DataFrame:
+    """The texts' words as numbers in ``vocabulary`` from 1, or 0; a row holds texts of about a megabyte."""
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, rows, words, text in _word_hashes(batch.column("text")):
+                at = np.minimum(np.searchsorted(vocabulary, words), len(vocabulary) - 1)
+                terms = np.where(vocabulary[at] == words, at + 1, 0).astype(np.uint32)
+                ends = np.array([0, rows], np.int32)
+                yield pa.RecordBatch.from_arrays([
+                    pa.ListArray.from_arrays(ends, batch.column("doc_id").slice(row, rows)),
+                    pa.ListArray.from_arrays(ends, np.bincount(text, minlength=rows).astype(np.int32)),
+                    pa.array([terms.tobytes()])], names=["ids", "sizes", "terms"])
+
+    return cut_lineage(docs.mapInArrow(number, NUMBERED))
+
+
+def _summed(docs: DataFrame, measure: Callable[[np.ndarray, np.ndarray, np.ndarray], None],
+            shape: tuple[int, ...]) -> np.ndarray:
+    """Add up what ``measure`` adds to an array of zeros in every task, given numbers of words and terms."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape, np.float32 if len(shape) > 1 else np.float64)
         for batch in batches:
-            measure(batch.column("text"), total)
+            for _, sizes, terms in _texts(batch):
+                measure(sizes, terms, total)
         for row in range(0, len(total), 1024):
             yield pa.RecordBatch.from_arrays([pa.array([row], pa.int64()), pa.array([total[row:row + 1024].tobytes()])],
                                              names=["row", "part"])
@@ -92,7 +121,7 @@ def _summed(docs: DataFrame, measure: Callable[[pa.Array, np.ndarray], None], sh
 
     # Two rounds of sums, so that no task adds up the parts of all others.
     schema = "row long, part binary"
-    parts = docs.select("text").mapInArrow(work, schema)
+    parts = docs.mapInArrow(work, schema)
     parts = parts.groupBy("row", F.pmod(F.spark_partition_id(), F.lit(64))).applyInArrow(add, schema)
     rows = parts.groupBy("row").applyInArrow(add, schema).orderBy("row").collect()
     return np.frombuffer(b"".join(bytes(r.part) for r in rows), kind).reshape(shape).astype(np.float64)
@@ -122,45 +151,44 @@ def _find(docs: DataFrame, items: list[tuple[int, str, str]]) -> DataFrame:
     empty = np.zeros(0, np.uint64)
     hashes = [next((w for *_, w, _ in _word_hashes(pa.array([t or ""]))), empty) for _, t, _ in items]
     answers = [next((w for *_, w, _ in _word_hashes(pa.array([a or ""]))), empty) for *_, a in items]
+    vocabulary = np.unique(np.concatenate([*hashes, *answers, np.zeros(1, np.uint64)]))
+    hashes, answers = ([np.searchsorted(vocabulary, w) + 1 for w in x] for x in (hashes, answers))
     # Long items go by pieces that fit into a passage together with a step.
     pieces = [(i, w[at:at + 2 * STEP]) for i, w in enumerate(hashes) for at in range(0, len(w), 2 * STEP)]
-    vocabulary = np.unique(np.concatenate([*hashes, np.zeros(1, np.uint64)]))
-    m = len(vocabulary)
+    m = len(vocabulary) + 1
+    own = np.zeros((len(pieces), m))
+    for row, (_, words) in zip(own, pieces, strict=True):
+        row[words] = 1
+    asked = own.any(0)
+    docs = _numbered(docs, vocabulary)
 
-    def count(texts: pa.Array, total: np.ndarray) -> None:
-        for _, rows, words, text in _word_hashes(texts):
-            found = Passages(words, text, rows, vocabulary)
-            total[:m] += np.bincount(found.term, minlength=m)
-            total[m] += found.n
+    def count(sizes: np.ndarray, terms: np.ndarray, total: np.ndarray) -> None:
+        total[:m] += np.bincount(Passages(terms, sizes, asked).term, minlength=m)
+        total[m] += np.sum(-(-sizes // STEP))
 
     frequency = _summed(docs, count, (m + 1,))
     n = max(frequency[m], 1.0)
-    weights = np.where(frequency[:m] <= np.maximum(COMMON * n, 2), np.log((n + 1) / (frequency[:m] + 1)), 0.0)
+    weights = np.where(asked & (frequency[:m] <= np.maximum(COMMON * n, 2)), np.log((n + 1) / (frequency[:m] + 1)), 0.0)
     weights = np.maximum(weights, 0.0)
-    own = np.zeros((len(pieces), m))
-    for row, (_, words) in zip(own, pieces, strict=True):
-        row[np.searchsorted(vocabulary, np.unique(words))] = 1
-    own *= weights
-    for row, (_, words) in zip(own, pieces, strict=True):
-        if not row.any():  # only common words: all count alike
-            row[np.searchsorted(vocabulary, np.unique(words))] = 1e-3
+    # Items of only common words: all count alike.
+    own = np.where((own @ weights > 0)[:, None], own * weights, own * 1e-3)
     own /= np.maximum(np.linalg.norm(own, axis=1, keepdims=True), 1e-12)
 
     def multiply(basis: np.ndarray) -> np.ndarray:
         """The passages' Gram matrix times ``basis``; benchmark passages weigh as much as all others."""
         basis32 = (basis * weights[:, None]).astype(np.float32)
 
-        def add(texts: pa.Array, total: np.ndarray) -> None:
-            for _, rows, words, text in _word_hashes(texts):
-                found = Passages(words, text, rows, vocabulary)
-                found.narrow(weights)
-                for _, starts, terms in found.groups():
-                    sizes = np.diff(np.append(starts, len(terms)))
-                    norm = np.add.reduceat(weights[terms] ** 2, starts)
-                    latent = np.add.reduceat(basis32[terms], starts) / norm[:, None].astype(np.float32)
-                    order = np.argsort(terms, kind="stable")
-                    distinct, at = np.unique(terms[order], return_index=True)
-                    total[distinct] += np.add.reduceat(np.repeat(latent, sizes, 0)[order], at)
+        def add(sizes: np.ndarray, terms: np.ndarray, total: np.ndarray) -> None:
+            found = Passages(terms, sizes, weights)
+            if not len(found.term):
+                return
+            norm = found.sums(weights ** 2)
+            latent = found.latent(basis32)
+            latent *= np.divide(1, norm, out=np.zeros(len(norm)), where=norm > 0)[:, None].astype(np.float32)
+            latent[2:] += latent[1:-1] + latent[:-2]  # all passages that hold a step
+            order = np.argsort(found.term, kind="stable")
+            distinct, at = np.unique(found.term[order], return_index=True)
+            total[distinct] += np.add.reduceat(latent[found.step[order]], at)
 
         out = _summed(docs, add, basis.shape) * weights[:, None]
         return out / max(np.linalg.norm(out), 1e-12) + own.T @ (own @ basis) / max(np.linalg.norm(own.T @ own), 1e-12)
@@ -179,29 +207,27 @@ def _find(docs: DataFrame, items: list[tuple[int, str, str]]) -> DataFrame:
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            doc_ids, best = batch.column("doc_id"), {}
-            for first_row, rows, words, text in _word_hashes(batch.column("text")):
-                found = Passages(words, text, rows, vocabulary)
-                found.narrow(weights)
-                for passages, starts, terms in found.groups():
-                    latent = np.add.reduceat(near[0][terms], starts)
-                    latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
-                    cosine = latent @ near[1].T
-                    for p, piece in zip(*np.nonzero(cosine >= MIN_COSINE), strict=True):
-                        row = int(np.searchsorted(found.base, passages[p], "right")) - 1
-                        start = int(found.begin[row] + (passages[p] - found.base[row]) * STEP)
-                        passage = words[start:min(start + 3 * STEP, found.begin[row + 1])]
-                        share = _lcs(words_of[piece], passage.tolist()) / len(words_of[piece])
-                        key = first_row + row, item_of[piece]
-                        if share >= MIN_LCS and share > best.get(key, (0,))[0] and _holds(
-                                words[found.begin[row]:found.begin[row + 1]], answers[key[1]]):
-                            best[key] = share, int(start - found.begin[row]), float(cosine[p, piece])
-            if best:
-                yield pa.RecordBatch.from_arrays([
-                    doc_ids.take(pa.array([r for r, _ in best])), pa.array([ids[i] for _, i in best], pa.int64()),
-                    pa.array([v[1] for v in best.values()], pa.int64()), pa.array([v[2] for v in best.values()]),
-                    pa.array([v[0] for v in best.values()])],
-                    names=["doc_id", "item_id", "first_word", "cosine", "lcs_share"])
+            for of_row, sizes, terms in _texts(batch):
+                best = {}
+                found = Passages(terms, sizes, weights)
+                passages = np.flatnonzero(found.sums(weights))
+                latent = found.latent(near[0])[passages]
+                latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
+                cosine = latent @ near[1].T
+                for p, piece in zip(*np.nonzero(cosine >= MIN_COSINE), strict=True):
+                    row = int(np.searchsorted(found.base, passages[p], "right")) - 1
+                    words = terms[found.begin[row]:found.begin[row + 1]]
+                    start = int(passages[p] - found.base[row]) * STEP
+                    share = _lcs(words_of[piece], words[start:start + 3 * STEP].tolist()) / len(words_of[piece])
+                    key = row, item_of[piece]
+                    if share >= MIN_LCS and share > best.get(key, (0,))[0] and _holds(words, answers[key[1]]):
+                        best[key] = share, start, float(cosine[p, piece])
+                if best:
+                    yield pa.RecordBatch.from_arrays([
+                        of_row.take(pa.array([r for r, _ in best])), pa.array([ids[i] for _, i in best], pa.int64()),
+                        pa.array([v[1] for v in best.values()], pa.int64()), pa.array([v[2] for v in best.values()]),
+                        pa.array([v[0] for v in best.values()])],
+                        names=["doc_id", "item_id", "first_word", "cosine", "lcs_share"])
 
     return docs.mapInArrow(match, PAIRS)
 
