@@ -154,7 +154,8 @@ def _find(docs: DataFrame, items: list[tuple[int, str, str]]) -> DataFrame:
     vocabulary = np.unique(np.concatenate([*hashes, *answers, np.zeros(1, np.uint64)]))
     hashes, answers = ([np.searchsorted(vocabulary, w) + 1 for w in x] for x in (hashes, answers))
     # Long items go by pieces that fit into a passage together with a step.
-    pieces = [(i, w[at:at + 2 * STEP]) for i, w in enumerate(hashes) for at in range(0, len(w), 2 * STEP)]
+    pieces = [(i, part) for i, w in enumerate(hashes) if len(w)
+              for part in np.array_split(w, -(-len(w) // (2 * STEP)))]
     m = len(vocabulary) + 1
     own = np.zeros((len(pieces), m))
     for row, (_, words) in zip(own, pieces, strict=True):
@@ -170,6 +171,9 @@ def _find(docs: DataFrame, items: list[tuple[int, str, str]]) -> DataFrame:
     n = max(frequency[m], 1.0)
     weights = np.where(asked & (frequency[:m] <= np.maximum(COMMON * n, 2)), np.log((n + 1) / (frequency[:m] + 1)), 0.0)
     weights = np.maximum(weights, 0.0)
+    # A passage that shares enough of a piece's words lacks few of its weighted terms.
+    marked = (own * weights > 0)
+    least = marked.sum(1) - np.array([int((1 - MIN_LCS) * len(w) + 1e-6) for _, w in pieces], np.int64)
     # Items of only common words: all count alike.
     own = np.where((own @ weights > 0)[:, None], own * weights, own * 1e-3)
     own /= np.maximum(np.linalg.norm(own, axis=1, keepdims=True), 1e-12)
@@ -214,10 +218,16 @@ def _find(docs: DataFrame, items: list[tuple[int, str, str]]) -> DataFrame:
                 latent = found.latent(near[0])[passages]
                 latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
                 cosine = latent @ near[1].T
-                for p, piece in zip(*np.nonzero(cosine >= MIN_COSINE), strict=True):
-                    row = int(np.searchsorted(found.base, passages[p], "right")) - 1
+                close, piece_of = np.nonzero(cosine >= MIN_COSINE)
+                row_of = np.searchsorted(found.base, passages[close], "right") - 1
+                start_of = (passages[close] - found.base[row_of]) * STEP
+                places = (found.begin[row_of] + start_of)[:, None] + np.arange(3 * STEP)
+                inside = places < found.begin[row_of + 1][:, None]
+                windows = np.where(inside, terms[np.where(inside, places, 0)], 0) if len(close) else places
+                shared = marked[piece_of[:, None], windows].sum(1)
+                for at in np.flatnonzero(shared >= least[piece_of]):
+                    p, piece, row, start = (int(x[at]) for x in (close, piece_of, row_of, start_of))
                     words = terms[found.begin[row]:found.begin[row + 1]]
-                    start = int(passages[p] - found.base[row]) * STEP
                     share = _lcs(words_of[piece], words[start:start + 3 * STEP].tolist()) / len(words_of[piece])
                     key = row, item_of[piece]
                     if share >= MIN_LCS and share > best.get(key, (0,))[0] and _holds(words, answers[key[1]]):
