@@ -1,9 +1,11 @@
 """Documents that hold benchmark items, also reworded: latent semantic retrieval, then word-sequence checks.
 
 Passages are overlapping windows of words, weighted by inverse passage
-frequency over all documents.  A randomised SVD of the passage matrix (its
+frequency over all documents, but never with nothing: an item that many
+documents hold makes its own words common.  A randomised SVD of the passage matrix (its
 products are summed over all documents on the executors) gives a latent space;
-passages near an item there are compared with it word by word.  Only words of
+passages near an item there are compared with it word by word.  Items that can
+be held with hardly a rare word are compared wherever enough of their words stand.  Only words of
 the benchmark can bring a passage near an item, so the matrix has one column
 for each of them, and texts are read once: their words are stored as numbers of
 benchmark words, 0 for any other.  Benchmarks are handled in blocks of items, which bounds what
@@ -26,11 +28,13 @@ from debitflow.session import cut_lineage
 BLOCK_ITEMS = 256
 #: Words from one passage's start to the next; passages are three steps long.
 STEP = 32
-#: Words in more than this share of all steps don't help to find an item.
+#: Words in more than this share of all steps tell little about where an item is.
 COMMON = 0.01
+MIN_WEIGHT = 0.1
 MIN_COSINE = 0.35
 MIN_LCS = 0.65
-MIN_TERMS = 2
+#: Copies of an item hold at least so many of its rare words, or its place in the latent space doesn't count.
+MIN_RARE = 2
 OVERSAMPLE = 16
 NUMBERED = "ids array<long>, sizes array<int>, terms binary"
 PAIRS = "doc_id long, item_id long, first_word long, cosine double, lcs_share double"
@@ -47,34 +51,32 @@ def _word_hashes(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
 class Passages:
     """The passages of some texts, one starting at each step; two empty steps follow each text.
 
-    ``step`` and ``term`` list the distinct terms of each step that have a weight, in order.
+    ``step`` and ``term`` list the distinct terms of each step that are ``asked`` for, in order.
     """
 
-    def __init__(self, terms: np.ndarray, sizes: np.ndarray, weights: np.ndarray):
+    def __init__(self, terms: np.ndarray, sizes: np.ndarray, asked: np.ndarray):
         self.begin = np.append(0, np.cumsum(sizes))  # first word of each text
         self.base = np.append(0, np.cumsum(-(-sizes // STEP) + 2))
-        hit = np.flatnonzero(weights[terms] > 0)
+        hit = np.flatnonzero(asked[terms])
         of = np.searchsorted(self.begin, hit, "right") - 1
         step = self.base[of] + (hit - self.begin[of]) // STEP
-        self.step, self.term = np.divmod(np.unique(step * len(weights) + terms[hit]), len(weights))
+        self.step, self.term = np.divmod(np.unique(step * len(asked) + terms[hit]), len(asked))
         self.steps = int(self.base[-1])
 
-    def latent(self, basis: np.ndarray) -> np.ndarray:
-        """Sum of the terms' rows of ``basis`` in each passage."""
-        out = np.zeros((self.steps, basis.shape[1]), basis.dtype)
-        starts = np.flatnonzero(np.diff(self.step, prepend=-1))
+    def sums(self, values: np.ndarray, only: np.ndarray | None = None) -> np.ndarray:
+        """Sum of the terms' rows of ``values`` in the steps of each passage, or of the passages ``only``."""
+        step, term = self.step, self.term
+        if only is not None:
+            wanted = np.zeros(self.steps + 2, bool)
+            wanted[only[:, None] + np.arange(3)] = True
+            step, term = step[wanted[step]], term[wanted[step]]
+        out = np.zeros((self.steps, *values.shape[1:]), values.dtype)
+        starts = np.flatnonzero(np.diff(step, prepend=-1))
         if len(starts):
-            out[self.step[starts]] = np.add.reduceat(basis[self.term], starts)
+            out[step[starts]] = np.add.reduceat(values[term], starts)
         out[:-2] += out[1:-1] + out[2:]
-        return out
-
-    def sums(self, values: np.ndarray) -> np.ndarray:
-        """Sum of the terms' ``values`` in each passage; 0 for passages of too few terms."""
-        count, total = (np.convolve(np.bincount(self.step, v, self.steps), np.ones(3))[2:]
-                        for v in (None, values[self.term]))
-        total[count < MIN_TERMS] = 0
-        total[self.base[1:] - 1] = total[self.base[1:] - 2] = 0  # these reach into the next text
-        return total
+        out[self.base[1:] - 1] = out[self.base[1:] - 2] = 0  # these reach into the next text
+        return out if only is None else out[only]
 
 
 def _texts(batch: pa.RecordBatch) -> Iterator[tuple[list[int | None], np.ndarray, np.ndarray]]:
@@ -169,25 +171,30 @@ def _find(docs: DataFrame, items: list[tuple[int, str, str]]) -> DataFrame:
 
     frequency = _summed(docs, count, (m + 1,))
     n = max(frequency[m], 1.0)
-    weights = np.where(asked & (frequency[:m] <= np.maximum(COMMON * n, 2)), np.log((n + 1) / (frequency[:m] + 1)), 0.0)
-    weights = np.maximum(weights, 0.0)
-    # A passage that shares enough of a piece's words lacks few of its weighted terms.
-    marked = (own * weights > 0)
-    least = marked.sum(1) - np.array([int((1 - MIN_LCS) * len(w) + 1e-6) for _, w in pieces], np.int64)
-    # Items of only common words: all count alike.
-    own = np.where((own @ weights > 0)[:, None], own * weights, own * 1e-3)
-    own /= np.maximum(np.linalg.norm(own, axis=1, keepdims=True), 1e-12)
+    weights = np.where(asked, np.maximum(np.log((n + 1) / (frequency[:m] + 1)), MIN_WEIGHT), 0.0)
+    # A passage that shares enough of a piece's words lacks few of its distinct ones.
+    marked = own > 0
+    lacking = np.array([int((1 - MIN_LCS) * len(w) + 1e-6) for _, w in pieces], np.int64)
+    least = np.maximum(marked.sum(1) - lacking, 1)
+    rare = frequency[:m] <= np.maximum(COMMON * n, 2)
+    anywhere = (marked & rare).sum(1) - lacking < MIN_RARE
+    # Eight pieces' counts add up in one number; none exceeds the words of a passage.
+    counters = np.zeros((m, -(-len(pieces) // 8) * 8), np.uint8)
+    counters[:, :len(pieces)] = marked.T
+    counters = counters.view(np.uint64)
+    own *= weights
+    own /= np.linalg.norm(own, axis=1, keepdims=True)
 
     def multiply(basis: np.ndarray) -> np.ndarray:
         """The passages' Gram matrix times ``basis``; benchmark passages weigh as much as all others."""
         basis32 = (basis * weights[:, None]).astype(np.float32)
 
         def add(sizes: np.ndarray, terms: np.ndarray, total: np.ndarray) -> None:
-            found = Passages(terms, sizes, weights)
+            found = Passages(terms, sizes, asked)
             if not len(found.term):
                 return
             norm = found.sums(weights ** 2)
-            latent = found.latent(basis32)
+            latent = found.sums(basis32)
             latent *= np.divide(1, norm, out=np.zeros(len(norm)), where=norm > 0)[:, None].astype(np.float32)
             latent[2:] += latent[1:-1] + latent[:-2]  # all passages that hold a step
             order = np.argsort(found.term, kind="stable")
@@ -213,18 +220,23 @@ def _find(docs: DataFrame, items: list[tuple[int, str, str]]) -> DataFrame:
         for batch in batches:
             for of_row, sizes, terms in _texts(batch):
                 best = {}
-                found = Passages(terms, sizes, weights)
-                passages = np.flatnonzero(found.sums(weights))
-                latent = found.latent(near[0])[passages]
+                found = Passages(terms, sizes, asked)
+                # Words that stand in several steps count for each, so this only rules out.
+                alike = found.sums(counters).view(np.uint8)[:, :len(pieces)] >= least
+                passages = np.flatnonzero(alike.any(1))
+                if not len(passages):
+                    continue
+                latent = found.sums(near[0], passages)
                 latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
                 cosine = latent @ near[1].T
-                close, piece_of = np.nonzero(cosine >= MIN_COSINE)
+                close, piece_of = np.nonzero(alike[passages] & ((cosine >= MIN_COSINE) | anywhere))
                 row_of = np.searchsorted(found.base, passages[close], "right") - 1
                 start_of = (passages[close] - found.base[row_of]) * STEP
                 places = (found.begin[row_of] + start_of)[:, None] + np.arange(3 * STEP)
                 inside = places < found.begin[row_of + 1][:, None]
-                windows = np.where(inside, terms[np.where(inside, places, 0)], 0) if len(close) else places
-                shared = marked[piece_of[:, None], windows].sum(1)
+                windows = np.sort(np.where(inside, terms[np.where(inside, places, 0)], 0) if len(close) else places)
+                distinct = np.diff(windows, axis=1, prepend=0) != 0
+                shared = (marked[piece_of[:, None], windows] & distinct).sum(1)
                 for at in np.flatnonzero(shared >= least[piece_of]):
                     p, piece, row, start = (int(x[at]) for x in (close, piece_of, row_of, start_of))
                     words = terms[found.begin[row]:found.begin[row + 1]]
@@ -247,7 +259,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     """Pairs (doc_id, item_id) where a document holds a benchmark item, with place, cosine and shared words.
 
     A pair needs a passage near the item in the latent space whose words share
-    a subsequence of 65 % of the item's; with ``answer_col`` the document must
+    a subsequence of 65 % of the item's; an item that can be so shared with fewer
+    than two rare words needs only the subsequence.  With ``answer_col`` the document must
     hold the item's answer too.  Items of null, empty or blank text match
     nothing, nor do such documents.  Repeated rows give repeated pairs.
     """

@@ -162,6 +162,17 @@ def test_leaks(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(100, 0), (101, 1)}
 
 
+@pytest.mark.parametrize("size", [9, 300])
+def test_leaks_in_a_third_of_all_documents(spark, size):
+    rng = random.Random(4)
+    items = [(i, " ".join(words(rng, 55))) for i in range(4)]
+    docs = [(i, " ".join(words(rng, 40) + [items[0][1]] * (i % 3 == 0) + words(rng, 40))) for i in range(size)]
+    docs.append((size, " ".join(items[0][1].split()[:45] + items[1][1].split())))
+    found = decontaminate.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                     spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {*((i, 0) for i in range(0, size, 3)), (size, 0), (size, 1)}
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     for result in (near_copies.near_copy_groups(empty), passages.remove_repeated_passages(empty),
