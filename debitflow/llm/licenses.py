@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 #: Characters that separate words; A-Z are lower-cased before.
 BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: A text without any of these words has no notice.
-GATE = ("license", "licensed", "licence", "licenced", "spdx", "cc", "copyright", "permission", "unlicense", "domain")
 
 #: Phrases that always count, with their label.
 BASE = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
@@ -89,13 +87,13 @@ LICENSES = [
     ("cc-by-nc", "cc", r"cc by nc(?! nd| sa)"),
     ("cc-by", "cc", r"cc by(?! nc| nd| sa)"),
 ]
-#: Ways to refer to a license, surest first, with the confidence of each.
+#: Ways to refer to a license, surest first, with the confidence of each and words of which every match has one.
 FORMS = [
-    (r"spdx license identifier {}(?: or later| only)?", 1.0),
+    (r"spdx license identifier {}(?: or later| only)?", 1.0, ("spdx",)),
     (r"(?:licen[cs]ed|released|distributed|published|available|provided|covered|reused?)(?: \S+)? under"
-     r"(?: the)?(?: terms (?:and conditions )?of)?(?: the)? {}(?: licen[cs]e)?", 0.95),
-    (r"(?:under|see|read)(?: the)? {}(?: licen[cs]e)?", 0.8),
-    (r"{} licen[cs]e", 0.7),
+     r"(?: the)?(?: terms (?:and conditions )?of)?(?: the)? {}(?: licen[cs]e)?", 0.95, ("under",)),
+    (r"(?:under|see|read)(?: the)? {}(?: licen[cs]e)?", 0.8, ("under", "see", "read")),
+    (r"{} licen[cs]e", 0.7, ("license", "licence")),
 ]
 #: Notices that don't name their license: label, keyword, pattern, confidence.
 TEXTS = [
@@ -106,6 +104,9 @@ TEXTS = [
     ("unlicense", "domain", r"free and unencumbered software released into the public domain", 0.9),
     ("proprietary", "rights", r"copyright(?: \S+){0,8} all rights reserved", 0.6),
 ]
+#: A text without any of these words matches no rule.
+GATE = sorted({word for *_, words in FORMS for word in words} | {key for _, key, *_ in TEXTS}
+              | {phrase.split()[0] for phrase in BASE})
 
 
 def rules() -> list[tuple[int, str, str, str, float, bool]]:
@@ -113,7 +114,7 @@ def rules() -> list[tuple[int, str, str, str, float, bool]]:
     found = [(phrase.split()[2 if "mit" in phrase else 0], phrase, label, 0.9, True) for phrase, label in BASE.items()]
     found += [(key, pattern, label, sure, False) for label, key, pattern, sure in TEXTS]
     found += [(key, form.format(f"(?:{name})"), label, sure, False)
-              for form, sure in FORMS for label, key, name in LICENSES]
+              for form, sure, _ in FORMS for label, key, name in LICENSES]
     return [(i, key, f"(?<= ){pattern}(?= )", label, sure, base)
             for i, (key, pattern, label, sure, base) in enumerate(found)]
 

@@ -120,6 +120,15 @@ def test_licenses(spark):
     assert got[4].n_base == 0 and got[4].labels == "mit" and got[5].base_labels == "apache-2"
 
 
+def test_licenses_without_the_word_license(spark):
+    # Made-up notices.
+    texts = {"Released under GPL v3": "gpl-3", "released under the Apache 2.0": "apache-2", "see MIT": "mit",
+             "Redistribution and use in source and binary forms, with or without modification": "bsd",
+             "Published by us. All rights reserved": "", "Copyright 2020 A. All rights reserved.": "proprietary"}
+    found = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r.labels for r in found.orderBy("doc_id").collect()] == list(texts.values())
+
+
 @pytest.mark.parametrize("budget", [8, 512])
 def test_chat_round_trip(spark, budget):
     # Made-up turns; some imitate the format's markers.
