@@ -12,7 +12,7 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Phrases that always count, with their label.
 BASE = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
-#: Licenses: label, a word that every notice of it has, and its name as a pattern over lower-case words.
+#: Licenses: label, the beginning of a word that every notice of it has, and its name as a pattern over lower-case words.
 LICENSES = [
     ("apache-2", "apache", r"apache(?: software)?(?: license)?(?: version)?(?: v)? ?2(?: 0)?"),
     ("apache-1.1", "apache", r"apache(?: software)?(?: license)?(?: version)? 1 1"),
@@ -30,7 +30,8 @@ LICENSES = [
     ("mit", "expat", r"expat"),
     ("x11", "x11", r"x11"),
     ("isc", "isc", r"isc"),
-    ("bsd-2", "bsd", r"(?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)"),
+    ("bsd-2", "bsd", r"(?:bsd 2 clause|2 clause bsd|simplified bsd)"),
+    ("bsd-2", "freebsd", r"freebsd"),
     ("bsd-3", "bsd", r"(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd)"),
     ("bsd-4", "bsd", r"(?:bsd 4 clause|4 clause bsd|original bsd)"),
     ("0bsd", "0bsd", r"0bsd"),
@@ -53,7 +54,8 @@ LICENSES = [
     ("artistic-1", "artistic", r"artistic license(?: version)? 1(?: 0)?"),
     ("artistic-2", "artistic", r"artistic license(?: version)? 2(?: 0)?"),
     ("perl", "perl", r"same terms as perl(?: itself)?"),
-    ("python-2", "python", r"(?:python software foundation|psf) license(?: version)?(?: 2)?"),
+    ("python-2", "python", r"python software foundation license(?: version)?(?: 2)?"),
+    ("python-2", "psf", r"psf license(?: version)?(?: 2)?"),
     ("php-3", "php", r"php license(?: version)?(?: 3 01?)?"),
     ("ruby", "ruby", r"ruby"),
     ("postgresql", "postgresql", r"postgresql"),
@@ -144,14 +146,14 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Columns: doc_id, n_words, n_base, first_word, last_word (places of the base
     phrases, counted in words from 0), base_labels, labels (distinct, sorted,
     comma-joined), score (confidence of the surest notice, else 0) and notices
-    (first word, end, label, rule).  A rule runs only where its keyword occurs.
+    (first word, end, label, rule).  A rule runs only where a word begins with its keyword.
     A notice inside another of higher priority, or inside a longer one of the
     same rule, is dropped; base phrases always count.  Null and empty texts
     have no words and no notices.
     """
     words = F.regexp_replace(F.translate(F.coalesce(F.col(text_col), F.lit("")), UPPER, LOWER), BREAKS, " ")
     words = F.concat(F.lit(" "), F.trim(words), F.lit(" "))
-    table = F.array(*(F.struct(F.lit(rank).alias("rank"), F.lit(f" {key} ").alias("key"), F.lit(pattern).alias("pattern"),
+    table = F.array(*(F.struct(F.lit(rank).alias("rank"), F.lit(f" {key}").alias("key"), F.lit(pattern).alias("pattern"),
                                F.lit(label).alias("label"), F.lit(sure).alias("sure"), F.lit(base).alias("base"))
                       for rank, key, pattern, label, sure, base in rules()))
     gate = F.lit(False)

@@ -129,6 +129,15 @@ def test_licenses_without_the_word_license(spark):
     assert [r.labels for r in found.orderBy("doc_id").collect()] == list(texts.values())
 
 
+def test_licenses_in_joined_spelling(spark):
+    # Made-up notices.
+    texts = {"Licensed under the GPLv3": "gpl-3", "Licensed under the LGPLv3": "lgpl", "under AGPLv3": "agpl-3",
+             "MPLv2 license": "mpl-2", "Licensed under Apache2": "apache-2", "FreeBSD license": "bsd-2",
+             "under the PSF license": "python-2"}
+    found = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r.labels for r in found.orderBy("doc_id").collect()] == list(texts.values())
+
+
 @pytest.mark.parametrize("budget", [8, 512])
 def test_chat_round_trip(spark, budget):
     # Made-up turns; some imitate the format's markers.
