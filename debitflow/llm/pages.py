@@ -1,15 +1,16 @@
 """Main text of web pages, by the template that pages of one host share.
 
-Elements of a page (tag and class) are its tokens.  Tokens with the same
-occurrence vector over the pages of a host form an equivalence class.  A class
-whose tokens stand once on a page each is valid and part of the host's
-template; nested in page order, its elements enclose the slots that hold each
-page's own content.  The main slot is the innermost container of a valid class
-that holds most of the text left after menus, adverts and other furniture.
+Elements (tag and class) and text blocks (with the containers around them) are
+the tokens of a page.  Tokens that occur equally often on the same pages of a
+host form an equivalence class.  Text in a class with an element, or on most
+pages of the host, belongs to the template and is removed, as are menus, adverts
+and other furniture known by name.  The main slot is the innermost container
+that stands once on a page and holds most of the text.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections import Counter
@@ -37,9 +38,11 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
 CONTAINERS = {"body", "main", "article", "section", "div", "td", "table"}
 #: What an open element of the key implies the end of, when its own kind starts again.
 CLOSED_BY = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
-#: Hosts whose main slots may be sent to every task; beyond it they are joined.
+#: Hosts and template texts that may be sent to every task; beyond it they are joined.
 MOST_HOSTS = 100_000
 MOST_OF_TEXT = 0.5
+#: Fewer different pages don't tell a template from chance.
+LEAST_PAGES = 5
 
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*(?:>|\Z)"
                      r"|<[a-zA-Z][^>]*\Z", re.S)
@@ -47,8 +50,16 @@ _NAMES = re.compile(r"(?:\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s
 _SPACE = re.compile(r"\s+")
 
 
-def _blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
-    """The text blocks of a page outside furniture, with the containers around each (outermost first)."""
+def _classes(attributes: str) -> str:
+    return " ".join(sorted(" ".join(a or b or c for k, a, b, c in _NAMES.findall(attributes) if k.lower() == "class")
+                           .lower().split())) if attributes else ""
+
+
+def _blocks(page: str, elements: Counter | None = None) -> Iterator[tuple[tuple[str, ...], str]]:
+    """The text blocks of a page outside furniture, with the containers around each (outermost first).
+
+    Counts all elements of the page in ``elements``.
+    """
     open_tags: list[tuple[str, str, bool]] = []  # tag, container name or "", furniture
     hidden, at, text = 0, 0, []
 
@@ -66,6 +77,8 @@ def _blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
         at, tag = mark.end(), (mark[2] or "").lower()
         if not tag:
             continue
+        if elements is not None and not mark[1]:
+            elements[f"{tag}.{_classes(mark[3])}"] += 1
         if tag in INLINE:
             if tag == "br" and not hidden:
                 text.append(" ")
@@ -95,9 +108,7 @@ def _blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
             continue
         furniture = _furniture(tag, mark[3])
         hidden += furniture
-        names = " ".join(sorted(" ".join(a or b or c for k, a, b, c in _NAMES.findall(mark[3]) if k.lower() == "class")
-                                .lower().split()))
-        open_tags.append((tag, f"{tag}.{names}" if tag in CONTAINERS else "", furniture))
+        open_tags.append((tag, f"{tag}.{_classes(mark[3])}" if tag in CONTAINERS else "", furniture))
     if done := block():
         yield done
 
@@ -128,6 +139,49 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["host", "page", "token", "times", "depth", "chars", "total"])
 
 
+def _number(path: tuple[str, ...], text: str) -> int:
+    """A number for a text block, by its text and the kinds of containers around it."""
+    key = "/".join([*(name.partition(".")[0] for name in path), text])
+    return int.from_bytes(hashlib.blake2b(key.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
+def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each element and each text block occurs on each page; the page itself counts as an element."""
+    for batch in batches:
+        out = []
+        for page, host, source in zip(*(batch.column(c).to_pylist() for c in ("page", "host", "html")), strict=True):
+            elements = Counter([""])
+            texts = Counter(_number(path, text) for path, text in _blocks(source, elements))
+            out += [(host, page, True, _number((), name), n) for name, n in elements.items()]
+            out += [(host, page, False, token, n) for token, n in texts.items()]
+        if out:
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), (
+                pa.string(), pa.int64(), pa.bool_(), pa.int64(), pa.int64()), strict=True)],
+                names=["host", "page", "element", "token", "times"])
+
+
+def template_texts(pages: DataFrame) -> DataFrame:
+    """Columns host and template: numbers of the text blocks that belong to the template of a host's pages.
+
+    ``pages`` has host and html.  Equal pages of a host count once.  The
+    occurrence vector of a token is kept as one hash of its pages and
+    occurrences, so a host with any number of pages is aggregated in parts.
+    """
+    tokens = pages.select(F.xxhash64("html").alias("page"), "host", "html").mapInArrow(
+        _occurrences, "host string, page long, element boolean, token long, times long").distinct()
+    vectors = tokens.groupBy("host", "element", "token").agg(
+        F.bit_xor(F.xxhash64("page", "times")).alias("vector"), F.count("*").alias("pages")).where(
+            F.col("pages") >= LEAST_PAGES)
+    classes = vectors.groupBy("host", "vector").agg(
+        F.max("element").alias("element"), F.max("pages").alias("pages"),
+        F.collect_list(F.when(~F.col("element"), F.col("token"))).alias("texts"))
+    hosts = classes.groupBy("host").agg(F.max("pages").alias("all"), F.collect_list(F.when(
+        F.size("texts") > 0, F.struct("element", "pages", "texts"))).alias("classes"))
+    return hosts.select("host", F.flatten(F.transform(
+        F.filter("classes", lambda c: c["element"] | (2 * c["pages"] > F.col("all"))), lambda c: c["texts"]))
+        .alias("template")).where(F.size("template") > 0)
+
+
 def main_slots(pages: DataFrame) -> DataFrame:
     """Columns host and slot: the container that holds the main text on most of a host's pages.
 
@@ -153,7 +207,7 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
 
     Text blocks are decoded, their white space runs become one space, and they
     are joined by line feeds in page order.  A page that lacks its host's main
-    slot gives all its text outside furniture; null, empty and blank pages give
+    slot gives all its text outside furniture and template; null, empty and blank pages give
     an empty text.  A null or odd url counts as a host of its own kind.
     """
     pages = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"),
@@ -161,22 +215,24 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
                          F.coalesce(F.lower(F.regexp_extract(F.col(url_col), r"^[A-Za-z][\w+.-]*://([^/?#]*)", 1)),
                                     F.lit("")).alias("host"))
     slots = main_slots(pages.withColumn("page", F.xxhash64("page_id", "url")))
-    slots = cut_lineage(slots)
-    if slots.count() <= MOST_HOSTS:
+    slots = cut_lineage(slots.join(template_texts(pages), "host", "full"))
+    if (slots.agg(F.sum(1 + F.size(F.coalesce("template", F.array().cast("array<long>"))))).first()[0] or 0) <= MOST_HOSTS:
         slots = F.broadcast(slots)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for source, slot in zip(batch.column("html").to_pylist(), batch.column("slot").to_pylist(), strict=True):
-                blocks = list(_blocks(source))
+            for source, slot, template in zip(*(batch.column(c).to_pylist() for c in ("html", "slot", "template")),
+                                              strict=True):
+                template = set(template or ())
+                blocks = [b for b in _blocks(source) if not template or _number(*b) not in template]
                 inside = [text for path, text in blocks if slot in path]
                 texts.append("\n".join(inside or [text for _, text in blocks]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()),
                  pa.array([len(t) for t in texts], pa.int64())], names=["page_id", "url", "text", "n_chars"])
 
-    joined = pages.join(slots, "host", "left").select("page_id", "url", "html", "slot")
+    joined = pages.join(slots, "host", "left").select("page_id", "url", "html", "slot", "template")
     return joined.mapInArrow(extract, T.StructType([
         joined.schema["page_id"], joined.schema["url"], T.StructField("text", T.StringType()),
         T.StructField("n_chars", T.LongType())]))

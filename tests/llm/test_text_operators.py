@@ -168,6 +168,15 @@ def test_archives_and_page_text(spark, tmp_path):
     assert text[0] == "T & 0\na b0\nc" and text[9] == "" and text[10].startswith("T & 7")
 
 
+def test_page_text_without_repeated_notices(spark):
+    # Made-up pages: a notice of no telling name in the article, and a line that two pages share.
+    body = "<body class='id-{0}'><article><h1>Title {0}</h1><div class='q7'>Call us today</div><p>text {0}</p><p>{1}</p></article>"
+    table = [(i, f"http://h.example/{i}", body.format(i, "shared" if i < 2 else f"own {i}")) for i in range(8)]
+    text = {r.page_id: r.text for r in pages.main_text(
+        spark.createDataFrame(table, "page_id long, url string, html string")).collect()}
+    assert text == {i: f"Title {i}\ntext {i}\n" + ("shared" if i < 2 else f"own {i}") for i in range(8)}
+
+
 def test_leaks(spark):
     rng = random.Random(3)
     items = [(i, " ".join(words(rng, 25))) for i in range(5)] + [(9, None), (10, "")]
