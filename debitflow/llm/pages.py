@@ -4,8 +4,8 @@ Elements (tag and class) and text blocks (with the containers around them) are
 the tokens of a page.  Tokens that occur equally often on the same pages of a
 host form an equivalence class.  Text in a class with an element, or on most
 pages of the host, belongs to the template and is removed, as are menus, adverts
-and other furniture known by name.  The main slot is the innermost container
-that stands once on a page and holds most of the text.
+and other furniture known by name.  All slots that remain are the page's own
+text, whichever container they stand in.
 """
 
 from __future__ import annotations
@@ -38,9 +38,8 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
 CONTAINERS = {"body", "main", "article", "section", "div", "td", "table"}
 #: What an open element of the key implies the end of, when its own kind starts again.
 CLOSED_BY = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
-#: Hosts and template texts that may be sent to every task; beyond it they are joined.
-MOST_HOSTS = 100_000
-MOST_OF_TEXT = 0.5
+#: Template texts that may be sent to every task; beyond it they are joined.
+MOST_TEXTS = 100_000
 #: Fewer different pages don't tell a template from chance.
 LEAST_PAGES = 5
 
@@ -120,25 +119,6 @@ def _furniture(tag: str, attributes: str) -> bool:
     return tag not in ("body", "html", "article", "main") and not FURNITURE_NAMES.isdisjoint(re.split(r"[\s_-]+", names))
 
 
-def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Containers of each page with their depth, occurrences and characters of text."""
-    for batch in batches:
-        out = []
-        for page, host, source in zip(*(batch.column(c).to_pylist() for c in ("page", "host", "html")), strict=True):
-            chars, depth, total, seen = Counter(), {}, 0, Counter()
-            for path, text in _blocks(source):
-                total += len(text)
-                for level, name in enumerate(dict.fromkeys(path)):
-                    chars[name] += len(text)
-                    depth[name] = level
-                    seen[name] = max(seen[name], path.count(name))
-            out += [(host, page, name, seen[name], depth[name], n, total) for name, n in chars.items()]
-        if out:
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), (
-                pa.string(), pa.int64(), pa.string(), *[pa.int64()] * 4), strict=True)],
-                names=["host", "page", "token", "times", "depth", "chars", "total"])
-
-
 def _number(path: tuple[str, ...], text: str) -> int:
     """A number for a text block, by its text and the kinds of containers around it."""
     key = "/".join([*(name.partition(".")[0] for name in path), text])
@@ -182,57 +162,33 @@ def template_texts(pages: DataFrame) -> DataFrame:
         .alias("template")).where(F.size("template") > 0)
 
 
-def main_slots(pages: DataFrame) -> DataFrame:
-    """Columns host and slot: the container that holds the main text on most of a host's pages.
-
-    ``pages`` has page (any number that tells pages apart), host and html.  The
-    occurrence vector of a token is kept as a sum of page hashes, so a host
-    with any number of pages is aggregated in parts.
-    """
-    tokens = pages.select("page", "host", "html").mapInArrow(
-        _tokens, "host string, page long, token string, times long, depth long, chars long, total long")
-    vectors = tokens.groupBy("host", "token").agg(
-        F.sum((F.xxhash64("page").bitwiseAND(F.lit((1 << 40) - 1)) * F.col("times"))).alias("vector"),
-        F.max("times").alias("times"), F.count("*").alias("pages"), F.max("depth").alias("depth"),
-        F.sum("chars").alias("chars"), F.sum("total").alias("total"))
-    classes = vectors.where(F.col("times") == 1).groupBy("host", "vector").agg(
-        F.max("pages").alias("pages"), F.max(F.when(F.col("chars") >= MOST_OF_TEXT * F.col("total"),
-                                                    F.struct("depth", "token"))).alias("inner"))
-    return classes.where("inner is not null").groupBy("host").agg(
-        F.max(F.struct("pages", "inner")).getField("inner").getField("token").alias("slot"))
-
-
 def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Columns page_id, url, text and n_chars, one row per row of ``pages``.
 
     Text blocks are decoded, their white space runs become one space, and they
-    are joined by line feeds in page order.  A page that lacks its host's main
-    slot gives all its text outside furniture and template; null, empty and blank pages give
-    an empty text.  A null or odd url counts as a host of its own kind.
+    are joined by line feeds in page order.  Null, empty and blank pages give an
+    empty text, and so do pages of nothing but furniture and template.  A null or odd url counts as a host of its own kind.
     """
     pages = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"),
                          F.coalesce(F.col(html_col), F.lit("")).alias("html"),
                          F.coalesce(F.lower(F.regexp_extract(F.col(url_col), r"^[A-Za-z][\w+.-]*://([^/?#]*)", 1)),
                                     F.lit("")).alias("host"))
-    slots = main_slots(pages.withColumn("page", F.xxhash64("page_id", "url")))
-    slots = cut_lineage(slots.join(template_texts(pages), "host", "full"))
-    if (slots.agg(F.sum(1 + F.size(F.coalesce("template", F.array().cast("array<long>"))))).first()[0] or 0) <= MOST_HOSTS:
-        slots = F.broadcast(slots)
+    templates = cut_lineage(template_texts(pages))
+    if (templates.agg(F.sum(1 + F.size("template"))).first()[0] or 0) <= MOST_TEXTS:
+        templates = F.broadcast(templates)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for source, slot, template in zip(*(batch.column(c).to_pylist() for c in ("html", "slot", "template")),
-                                              strict=True):
+            for source, template in zip(*(batch.column(c).to_pylist() for c in ("html", "template")), strict=True):
                 template = set(template or ())
-                blocks = [b for b in _blocks(source) if not template or _number(*b) not in template]
-                inside = [text for path, text in blocks if slot in path]
-                texts.append("\n".join(inside or [text for _, text in blocks]))
+                texts.append("\n".join(block[1] for block in _blocks(source)
+                                       if not template or _number(*block) not in template))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()),
                  pa.array([len(t) for t in texts], pa.int64())], names=["page_id", "url", "text", "n_chars"])
 
-    joined = pages.join(slots, "host", "left").select("page_id", "url", "html", "slot", "template")
+    joined = pages.join(templates, "host", "left").select("page_id", "url", "html", "template")
     return joined.mapInArrow(extract, T.StructType([
         joined.schema["page_id"], joined.schema["url"], T.StructField("text", T.StringType()),
         T.StructField("n_chars", T.LongType())]))

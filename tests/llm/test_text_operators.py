@@ -177,6 +177,15 @@ def test_page_text_without_repeated_notices(spark):
     assert text == {i: f"Title {i}\ntext {i}\n" + ("shared" if i < 2 else f"own {i}") for i in range(8)}
 
 
+def test_page_text_keeps_headline_outside_inner_container(spark):
+    # Made-up pages.
+    body = "<body><article><h1>Title {0}</h1><section>intro {0}</section><div class='entry'><p>long text of page {0}</div></article>"
+    table = [(i, f"http://h.example/{i}", body.format(i)) for i in range(8)]
+    text = {r.page_id: r.text for r in pages.main_text(
+        spark.createDataFrame(table, "page_id long, url string, html string")).collect()}
+    assert text == {i: f"Title {i}\nintro {i}\nlong text of page {i}" for i in range(8)}
+
+
 def test_leaks(spark):
     rng = random.Random(3)
     items = [(i, " ".join(words(rng, 25))) for i in range(5)] + [(9, None), (10, "")]
