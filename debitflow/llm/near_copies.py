@@ -312,7 +312,13 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents of ``docs`` that lead their group of near copies, with their own columns."""
-    firsts = (near_copy_groups(docs, id_col, text_col).where("doc_id = component_id")
-              .select(F.col("doc_id").alias(id_col)).distinct())
-    return docs.join(firsts, id_col, "left_semi")
+    """The documents of ``docs`` that lead their group of near copies, with their own columns.
+
+    Rows with a null id have no group and all stay.  Of rows that repeat a
+    leading document's id and text, one stays; other texts of its id stay too.
+    """
+    firsts = cut_lineage(near_copy_groups(docs, id_col, text_col).where("doc_id = component_id")
+                         .groupBy(F.col("doc_id").alias(id_col)).agg(F.count("*").alias("times")))
+    once = docs.join(firsts.where("times = 1"), id_col, "left_semi")
+    repeated = docs.join(firsts.where("times > 1"), id_col, "left_semi").dropDuplicates([id_col, text_col])
+    return once.unionByName(repeated).unionByName(docs.where(F.col(id_col).isNull()))

@@ -64,6 +64,13 @@ def test_near_copies_match_all_pairs(docs, rows):
     assert counted(near_copies.near_copy_groups(docs), "doc_id", "n_shingles", "component_id") == expected
 
 
+def test_one_of_each_group_with_null_and_repeated_ids(spark):
+    a, b, c = (" ".join(words(random.Random(i), 30)) for i in range(3))
+    docs = spark.createDataFrame([(1, a), (1, a), (1, b), (2, a), (3, c), (None, a), (None, c)], "doc_id long, text string")
+    kept = near_copies.keep_one_of_each_group(docs)
+    assert counted(kept, "*") == collections.Counter([(1, a), (1, b), (3, c), (None, a), (None, c)])
+
+
 def test_passages_match_all_windows(docs, rows, monkeypatch):
     monkeypatch.setattr(passages, "BLOCK_BYTES", 4000)
     first = {}
