@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import hashlib
 import itertools
+import math
 import os
 import random
 import re
@@ -106,6 +107,28 @@ def test_backoff_prefers_known_text(docs):
     assert got[50].n_pairs_seen == 119
 
 
+def test_backoff_matches_counts_by_hand(spark):
+    texts = ["a b c d", "a b c e", "x b d", "b c d a b", "d", "a b d", "", "q a"]
+    grams = [collections.Counter(tuple(t.split()[i:i + n]) for n in (1, 2, 3) for i in range(len(t.split()) - n + 1))
+             for t in texts]
+    expected = {}
+    for own, text in enumerate(texts):
+        w, rest = text.split(), sum((g for i, g in enumerate(grams) if i != own), collections.Counter())
+        total, score = sum(n for g, n in rest.items() if len(g) == 1), 0.0
+        for i in range(len(w)):
+            factor = 1.0
+            for n in (3, 2):
+                if i >= n - 1 and rest[tuple(w[i - n + 1:i + 1])]:
+                    score += math.log(factor * rest[tuple(w[i - n + 1:i + 1])] / rest[tuple(w[i - n + 1:i])])
+                    break
+                factor *= 0.4 if i >= n - 1 or n == 2 else 1
+            else:
+                score += math.log(factor * max(rest[w[i],], 0.5) / total)
+        expected[own] = pytest.approx(score)
+    found = backoff.backoff_scores(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.log_score for r in found.collect()} == expected
+
+
 def test_mix_meets_targets(docs, rows):
     mixed = mixing.mix_sources(docs)
     got = mixed.collect()
