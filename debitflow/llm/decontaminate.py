@@ -48,6 +48,19 @@ def _word_hashes(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
         yield part.first, len(part), span_hash(part.prefix_hash(), first, end), text
 
 
+def _row_sums(values: np.ndarray, rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Sums of ``values[rows]`` from each start to the next, whole rows at a time (``reduceat`` goes by column)."""
+    sizes = np.diff(np.append(starts, len(rows)))
+    order = np.argsort(-sizes, kind="stable")
+    first = starts[order]
+    total = np.zeros((len(starts), *values.shape[1:]), values.dtype)
+    for k, n in enumerate(np.searchsorted(-sizes[order], -np.arange(sizes.max(initial=0)))):
+        total[:n] += values[rows[first[:n] + k]]
+    out = np.empty_like(total)
+    out[order] = total
+    return out
+
+
 class Passages:
     """The passages of some texts, one starting at each step; two empty steps follow each text.
 
@@ -72,8 +85,7 @@ class Passages:
             step, term = step[wanted[step]], term[wanted[step]]
         out = np.zeros((self.steps, *values.shape[1:]), values.dtype)
         starts = np.flatnonzero(np.diff(step, prepend=-1))
-        if len(starts):
-            out[step[starts]] = np.add.reduceat(values[term], starts)
+        out[step[starts]] = _row_sums(values, term, starts)
         out[:-2] += out[1:-1] + out[2:]
         out[self.base[1:] - 1] = out[self.base[1:] - 2] = 0  # these reach into the next text
         return out if only is None else out[only]
@@ -199,7 +211,7 @@ def _find(docs: DataFrame, items: list[tuple[int, str, str]]) -> DataFrame:
             latent[2:] += latent[1:-1] + latent[:-2]  # all passages that hold a step
             order = np.argsort(found.term, kind="stable")
             distinct, at = np.unique(found.term[order], return_index=True)
-            total[distinct] += np.add.reduceat(latent[found.step[order]], at)
+            total[distinct] += _row_sums(latent, found.step[order], at)
 
         out = _summed(docs, add, basis.shape) * weights[:, None]
         return out / max(np.linalg.norm(out), 1e-12) + own.T @ (own @ basis) / max(np.linalg.norm(own.T @ own), 1e-12)
