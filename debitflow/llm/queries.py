@@ -5,10 +5,15 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from debitflow.llm import backoff, decontaminate, licenses, mixing, near_copies, pages, passages, repetition, warc
+from debitflow.llm import (
+    backoff, decontaminate, licenses, manifest, mixing, near_copies, neighbours, pages, passages, repetition, warc, whitening)
 from debitflow.session import checkpoint_dir
 
+#: Documents with at least this score count as good.
+GOOD = 0.7
+
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
@@ -59,3 +64,43 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents that hold benchmark items, with the items."""
     return decontaminate.find_leaks(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
+
+
+def dataset_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merkle proof of every document, checked again after a pretended change to some of them.
+
+    Where 7 divides the CRC-32 of the id, the check pretends that n_chars has
+    grown by one; those documents no longer lead to the root.
+    """
+    def leaf(n_chars):
+        return manifest.leaf_digest("doc_id", "source", "lang", n_chars, "text")
+
+    changed = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    leaves = table(spark, source_dir, "documents").select(
+        "doc_id", "lang", leaf(F.col("n_chars")).alias("leaf"),
+        F.when(changed & F.col("n_chars").isNotNull(), leaf(F.col("n_chars") + 1)).alias("changed"))
+    proved = manifest.add_proofs(leaves, "lang", "doc_id", "leaf").withColumn(
+        "folded", manifest.fold(F.coalesce("changed", "leaf"), F.col("path")))
+    siblings = F.array_join(F.transform("path", lambda x: F.concat(x["before"], x["after"])), "")
+    return proved.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+                         F.col("folded").alias("folded_root"), (F.col("folded") == F.col("root")).alias("verified"))
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every usable embedding on its leading principal components, each of unit variance."""
+    vectors = table(spark, source_dir, "embeddings").select("vec_id", "embedding")
+    rows, found = whitening.whiten(vectors)
+    shares = F.array(*[F.lit(float(v / found.total)) for v in found.values]).cast("array<double>")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("i", "whitened")).select(
+        "vec_id", (F.col("i") + 1).alias("component"), F.lit(found.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(shares, "i").alias("explained"), F.lit(found.identity_error).alias("identity_error"))
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality of every document by vote of labelled ones; a quarter of all ids is held out from learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = table(spark, source_dir, "documents").select("doc_id", "text")
+    labels = table(spark, source_dir, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    scored = neighbours.score_texts(docs, neighbours.fit_voters(docs, labels))
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= GOOD).cast("int").alias("predicted"))
