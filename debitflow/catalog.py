@@ -26,6 +26,8 @@ from debitflow.operators import quality as QA
 from debitflow.operators import splits as SP
 from debitflow.operators import retry as R
 from debitflow.operators import scoring as S
+from debitflow.operators import snapshot as SN
+from debitflow.plans import history as JH
 from debitflow.plans import jobs as J
 from debitflow.schema import RAW_PAYMENTS
 from debitflow.session import cut_lineage, output_root, run_folder
@@ -48,6 +50,11 @@ def stored_cleaned_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     return cut_lineage(cleaned_payments(spark, source_dir))
 
 
+def stored_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The columns of cleaned payments that history features need, written once."""
+    return cut_lineage(cleaned_payments(spark, source_dir).select(*SN.HISTORY_COLUMNS))
+
+
 # ------------------------------------------------------------ cleaning views
 
 def payments_coerced(spark, source_dir):
@@ -346,7 +353,7 @@ def dashboard_scoring(spark, source_dir):
 
 def history_for_upcoming(spark, source_dir):
     """History features of upcoming payments placed after their customer's and merchant's history."""
-    return H.probe_history(stored_cleaned_payments(spark, source_dir), filled_submissions(spark, source_dir))
+    return SN.upcoming_history(stored_history(spark, source_dir), filled_submissions(spark, source_dir))
 
 
 def risk_labels(spark, source_dir):
@@ -718,6 +725,11 @@ def failure_model_batch_scoring(spark, source_dir):
     return J.batch_scoring(spark, source_dir, _out(spark))
 
 
+def history_snapshot_build(spark, source_dir):
+    """One row of payment history per customer and merchant: store it, or add the payments it lacks."""
+    return SN.report(JH.follow_source(spark, source_dir, _out(spark)))
+
+
 # ------------------------------------------------------------ models
 
 def _training_frame(spark, source_dir):
@@ -741,13 +753,23 @@ def random_forest_model(spark, source_dir):
     return report
 
 
-def feature_importance(spark, source_dir):
-    """Importances of the stored boosted-tree model, training one first when none is stored."""
-    model = J.latest_model(spark, _out(spark))
-    if model is None:
+def stored_model(spark, source_dir):
+    """The stored boosted-tree model of these payments, which is trained first if there is none."""
+    payments = stored_cleaned_payments(spark, source_dir)
+    if J.latest_model(spark, payments, _out(spark)) is None:
         J.model_training(spark, source_dir, _out(spark))
-        model = J.latest_model(spark, _out(spark))
-    return MD.feature_importances(model)
+    return J.latest_model(spark, payments, _out(spark))
+
+
+def feature_importance(spark, source_dir):
+    """Importances of the boosted-tree model of these payments."""
+    return MD.feature_importances(stored_model(spark, source_dir))
+
+
+def dashboard_model_scoring(spark, source_dir):
+    """Upcoming payments scored by the boosted-tree model of these payments, with reasons and retries stored."""
+    stored_model(spark, source_dir)
+    return J.model_scoring(spark, source_dir, _out(spark))
 
 
 def hyperparameter_search(spark, source_dir):
@@ -814,21 +836,21 @@ def business_flags(spark, source_dir):
 
 def upcoming_feature_matrix(spark, source_dir):
     """Model inputs for upcoming payments aligned to the trained feature columns."""
-    return FE.upcoming_feature_matrix(stored_cleaned_payments(spark, source_dir),
+    return FE.upcoming_feature_matrix(stored_history(spark, source_dir),
                                       filled_submissions(spark, source_dir))
 
 
 def upcoming_model_scores(spark, source_dir):
     """Upcoming payments scored by the stored model (matched by payment_id), else by the heuristic."""
-    model = J.latest_model(spark, _out(spark))
+    model = J.latest_model(spark, cleaned_payments(spark, source_dir), _out(spark))
     if model is None:
         h = heuristic_scores(spark, source_dir)
         return h.select("payment_id", "submitted_at", F.col("risk_probability").alias("failure_probability"),
-                        F.lit("baseline risk scorer").alias("model_source"))
+                        F.lit(S.HEURISTIC_NAME).alias("model_source"))
     matrix = upcoming_feature_matrix(spark, source_dir)
     scored = model.transform(matrix).select(
         "payment_id", "submitted_at", vector_to_array("probability")[1].alias("failure_probability"),
-        F.lit("stored model").alias("model_source"))
+        F.lit(MD.GBT_NAME).alias("model_source"))
     return scored
 
 

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from debitflow.functions.columns import flag, mandate_band_model
 from debitflow.operators import history as H
+from debitflow.operators.snapshot import upcoming_features
 from debitflow.schema import NUMERIC_FEATURES, ONE_HOT_COLUMNS, ONE_HOT_VOCABULARY, PAYMENT_COLUMNS
+from debitflow.session import cut_lineage
 
 
 def is_failed() -> Column:
@@ -73,21 +75,24 @@ def feature_matrix(payments: DataFrame) -> DataFrame:
                        *ONE_HOT_COLUMNS, "is_failed")
 
 
-def upcoming_feature_matrix(history: DataFrame, filled: DataFrame) -> DataFrame:
+def upcoming_feature_matrix(history: DataFrame, filled: DataFrame, keep: tuple[str, ...] = (),
+                            summary: DataFrame | None = None) -> DataFrame:
     """Model inputs for upcoming payments, aligned to the model's feature columns.
 
     History features place each upcoming payment after its customer's and
     merchant's history; numerics become doubles with null or infinite values
     as 0, and indicators use the fixed vocabulary (unknown values give zeros).
-    One row per upcoming row.
+    One row per upcoming row.  Columns named in ``keep`` go along as a struct
+    ``own``; ``summary`` is the stored history summary, if there is one.
     """
-    tagged = H.tag_rows(filled)
-    feats = H.probe_features(history, tagged)
+    tagged = cut_lineage(H.tag_rows(filled))
+    feats = upcoming_features(history, tagged, summary)
     base = tagged.select("__probe", "payment_id", "submitted_at", "payment_amount", "payment_day_of_month",
                          "mandate_age_days", "previous_failure_count", "days_since_last_success",
+                         *([F.struct(*keep).alias("own")] if keep else []),
                          *business_columns(with_target=False), *one_hot_columns())
     joined = base.join(feats, "__probe")
     present = set(joined.columns)
     numerics = [finite_or_zero(F.col(c)).alias(c) if c in present else F.lit(0.0).alias(c)
                 for c in NUMERIC_FEATURES]
-    return joined.select("payment_id", "submitted_at", *numerics, *ONE_HOT_COLUMNS)
+    return joined.select("payment_id", "submitted_at", *numerics, *ONE_HOT_COLUMNS, *(["own"] if keep else []))

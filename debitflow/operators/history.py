@@ -257,11 +257,3 @@ def probe_features(history: DataFrame, tagged: DataFrame, window: int = ROLLING_
 
 PROBE_FEATURES = ["rolling_failure_rate", "merchant_failure_rate", "customer_lifetime_payments",
                   "customer_lifetime_value", "amount_zscore", "days_since_failure"]
-
-
-def probe_history(history: DataFrame, probes: DataFrame, window: int = ROLLING_WINDOW) -> DataFrame:
-    """History features of upcoming payments placed after the history of their keys, one row per probe."""
-    tagged = tag_rows(probes)
-    feats = probe_features(history, tagged, window)
-    return (tagged.select("payment_id", "submitted_at", "__probe").join(feats, "__probe")
-            .select("payment_id", "submitted_at", *PROBE_FEATURES))

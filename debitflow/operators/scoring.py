@@ -92,25 +92,30 @@ def heuristic_scores(filled: DataFrame, history: DataFrame) -> DataFrame:
                     clip(risk, 0.02, 0.92).alias("risk_probability")).drop("__merchant_rate")
 
 
+HEURISTIC_NAME = "baseline risk scorer"
+
+
 def dashboard_level(score: Column) -> Column:
     return (F.when(score >= 70, "CRITICAL").when(score >= 50, "HIGH")
             .when(score >= 30, "MEDIUM").otherwise("LOW"))
 
 
+def risk_columns() -> list[Column]:
+    """0-100 score, level, expected failure and revenue at risk that follow from ``risk_probability``."""
+    p = F.col("risk_probability")
+    score, yes = round_half_up(p * 100.0, 1), p >= DECISION_THRESHOLD
+    return [score.alias("risk_score"), dashboard_level(score).alias("risk_level"),
+            F.when(yes, "Yes").otherwise("No").alias("expected_to_fail"),
+            F.when(yes, F.round("payment_amount", 2)).otherwise(F.lit(0.0)).alias("potential_revenue_at_risk")]
+
+
 def dashboard_scores(filled: DataFrame, history: DataFrame) -> DataFrame:
     """Scored upcoming payments with 0-100 score, level and revenue at risk."""
-    h = heuristic_scores(filled, history)
-    p = F.col("risk_probability")
-    yes = p >= DECISION_THRESHOLD
-    return h.select(
-        *filled.columns, "risk_probability",
-        round_half_up(p * 100.0, 1).alias("risk_score"),
-        dashboard_level(round_half_up(p * 100.0, 1)).alias("risk_level"),
-        F.when(yes, "Yes").otherwise("No").alias("expected_to_fail"),
-        F.when(yes, F.round("payment_amount", 2)).otherwise(F.lit(0.0)).alias("potential_revenue_at_risk"),
+    return heuristic_scores(filled, history).select(
+        *filled.columns, "risk_probability", *risk_columns(),
         F.col("merchant_rate").alias("merchant_failure_rate"),
         F.lit(0.0).alias("amount_zscore"),
-        F.lit("baseline risk scorer").alias("model_source"),
+        F.lit(HEURISTIC_NAME).alias("model_source"),
     )
 
 
@@ -171,8 +176,8 @@ def action_tier(score: Column) -> Column:
             .when(score >= 30, "watchlist").otherwise("proceed_normally"))
 
 
-def failure_reasons(scored: DataFrame, keep: int = 3) -> DataFrame:
-    """Up to ``keep`` plain-language reasons per payment, in fixed priority order."""
+def reason_codes(keep: int = 3) -> Column:
+    """Up to ``keep`` plain-language reasons of a scored payment, in fixed priority order."""
     pfc, age = F.col("previous_failure_count"), F.col("mandate_age_days")
     z = F.abs(F.col("amount_zscore"))
     candidates = F.array(
@@ -183,8 +188,12 @@ def failure_reasons(scored: DataFrame, keep: int = 3) -> DataFrame:
         F.when(F.col("day_of_week") == "Monday", "monday_collection"),
         F.when(F.col("merchant_failure_rate") >= 0.18, "merchant_risk"),
     )
-    kept = F.slice(F.filter(candidates, lambda x: x.isNotNull()), 1, keep)
-    return scored.select("payment_id", "submitted_at", F.posexplode(kept).alias("pos", "reason")).select(
+    return F.slice(F.filter(candidates, lambda x: x.isNotNull()), 1, keep)
+
+
+def failure_reasons(scored: DataFrame, keep: int = 3) -> DataFrame:
+    """A row for each reason of each payment."""
+    return scored.select("payment_id", "submitted_at", F.posexplode(reason_codes(keep)).alias("pos", "reason")).select(
         "payment_id", "submitted_at", (F.col("pos") + 1).cast("int").alias("position"), "reason")
 
 

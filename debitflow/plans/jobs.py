@@ -11,6 +11,8 @@ import datetime as _dt
 import json
 import os
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ from debitflow.operators import retry as R
 from debitflow.operators import scoring as S
 from debitflow.operators import splits as SP
 from debitflow.schema import DECISION_THRESHOLD, MODEL_FEATURES, PAYMENT_COLUMNS
+from debitflow.session import cut_lineage
 from debitflow.sources import sinks
 from debitflow.sources import tables as T
 
@@ -101,54 +104,45 @@ def mart_build(spark: SparkSession, source_dir: str, output_dir: str) -> DataFra
     return sinks.read_latest(spark, table)
 
 
-def _model_dir(output_dir: str) -> str:
-    return os.path.join(output_dir, "models", "failure_model")
+def _model_dir(payments: DataFrame, output_dir: str) -> str:
+    """Folder for models of exactly these payments, whatever their order."""
+    n, content = payments.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*sorted(payments.columns)))).head()
+    return os.path.join(output_dir, "models", "failure_model", f"data-{n}-{(content or 0) % 2 ** 64:016x}")
 
 
 def model_training(spark: SparkSession, source_dir: str, output_dir: str) -> DataFrame:
     """Train the boosted-tree failure model with an out-of-time holdout and store it."""
-    p = C.clean_payments(T.read_payments(spark, source_dir))
+    p = cut_lineage(C.clean_payments(T.read_payments(spark, source_dir)))
     frame = MD.training_frame(FE.feature_matrix(p), SP.out_of_time_split(p)).cache()
     model = MD.gbt_pipeline().fit(MD.with_scale_pos_weight(frame.where(F.col("split") == "train")))
-    _save_model(spark, model, _model_dir(output_dir))
+    _save_model(spark, model, _model_dir(p, output_dir))
     report = MD.training_report(frame, model)
-    sinks.write_snapshot(report, os.path.join(output_dir, "model_metrics"))
+    path = sinks.write_snapshot(report, os.path.join(output_dir, "model_metrics"))
     sinks.write_snapshot(MD.feature_importances(model), os.path.join(output_dir, "model_importances"))
-    out = sinks.read_latest(spark, os.path.join(output_dir, "model_metrics"))
     frame.unpersist()
-    return out
+    return spark.read.parquet(path)
 
 
 def _save_model(spark: SparkSession, model, model_root: str) -> str:
-    import time
-    import uuid
-    path = os.path.join(model_root, f"{sinks.VERSION_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}")
+    path = os.path.join(model_root, sinks.new_version())
     model.save(os.path.join(path, "pipeline"))
     meta = json.dumps({"features": MODEL_FEATURES, "threshold": DECISION_THRESHOLD})
     spark.createDataFrame([(meta,)], "metadata string").coalesce(1).write.json(os.path.join(path, "metadata"))
     # A completion marker: readers only load versions whose marker exists.
-    spark.createDataFrame([(1,)], "x int").coalesce(1).write.parquet(os.path.join(path, "_done"))
+    spark.createDataFrame([(1,)], "x int").coalesce(1).write.parquet(path, mode="append")
     return path
 
 
-def latest_model(spark: SparkSession, output_dir: str):
-    from pyspark.ml import PipelineModel
-    root = _model_dir(output_dir)
-    fs, p = sinks._fs(spark, root)
-    if not fs.exists(p):
-        return None
-    names = sorted(s.getPath().getName() for s in fs.listStatus(p)
-                   if s.getPath().getName().startswith(sinks.VERSION_PREFIX))
-    for name in reversed(names):
-        if sinks.exists(spark, os.path.join(root, name, "_done", "_SUCCESS")):
-            return PipelineModel.load(os.path.join(root, name, "pipeline"))
-    return None
+def latest_model(spark: SparkSession, payments: DataFrame, output_dir: str) -> PipelineModel | None:
+    """The newest stored model that was trained on these cleaned payments; None without one."""
+    path = sinks.latest_snapshot(spark, _model_dir(payments, output_dir))
+    return PipelineModel.load(os.path.join(path, "pipeline")) if path else None
 
 
 def batch_scoring(spark: SparkSession, source_dir: str, output_dir: str) -> DataFrame:
     """Score cleaned payments with the stored model (heuristic when none) and store the scores."""
-    p = C.clean_payments(T.read_payments(spark, source_dir))
-    model = latest_model(spark, output_dir)
+    p = cut_lineage(C.clean_payments(T.read_payments(spark, source_dir)))
+    model = latest_model(spark, p, output_dir)
     if model is not None:
         probs = MD.failure_probability(model, FE.feature_matrix(p))
     else:
@@ -158,9 +152,32 @@ def batch_scoring(spark: SparkSession, source_dir: str, output_dir: str) -> Data
             "payment_id", F.col("risk_probability").alias("failure_probability"))
     scored = probs.select("payment_id", "failure_probability",
                           (F.col("failure_probability") >= DECISION_THRESHOLD).alias("high_risk"))
-    table = os.path.join(output_dir, "payment_scores")
-    sinks.write_snapshot(scored, table)
-    return sinks.read_latest(spark, table)
+    return spark.read.parquet(sinks.write_snapshot(scored, os.path.join(output_dir, "payment_scores")))
+
+
+def model_scoring(spark: SparkSession, source_dir: str, output_dir: str) -> DataFrame:
+    """Score upcoming payments with the stored model and their payment history; store what follows.
+
+    Stores the scored payments, their retry schedule and their driver
+    contributions.  Without a model of these payments, the dashboard heuristic
+    scores them instead, and ``model_source`` says so.
+    """
+    p = cut_lineage(C.clean_payments(T.read_payments(spark, source_dir)))
+    filled = cut_lineage(C.fill_upload_defaults(C.distinct_submissions(T.read_scheduled(spark, source_dir))))
+    model = latest_model(spark, p, output_dir)
+    if model is None:
+        scored = S.dashboard_scores(filled, p).withColumn("days_since_failure", F.lit(None).cast("int"))
+    else:
+        matrix = FE.upcoming_feature_matrix(p, filled, keep=tuple(filled.columns))
+        scored = model.transform(matrix).select(
+            "own.*", vector_to_array("probability")[1].alias("risk_probability"), "merchant_failure_rate",
+            "amount_zscore", F.col("days_since_failure").cast("int").alias("days_since_failure"),
+            F.lit(MD.GBT_NAME).alias("model_source")).select("*", *S.risk_columns())
+    scored = spark.read.parquet(sinks.write_snapshot(
+        scored.withColumn("reasons", S.reason_codes()), os.path.join(output_dir, "model_scored_upcoming")))
+    sinks.write_snapshot(R.dashboard_retry_schedule(scored), os.path.join(output_dir, "model_retry_schedule"))
+    sinks.write_snapshot(S.contributions(scored), os.path.join(output_dir, "model_contributions"))
+    return scored.select(*S.DASHBOARD_COLUMNS[:-1], "amount_zscore", "days_since_failure", "reasons", "model_source")
 
 
 def split_submissions(spark: SparkSession, source_dir: str, output_dir: str) -> DataFrame:

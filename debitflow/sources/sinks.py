@@ -30,7 +30,8 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def _versions(spark: SparkSession, table_dir: str) -> list[str]:
+def versions(spark: SparkSession, table_dir: str) -> list[str]:
+    """Names of the finished versions, oldest first."""
     fs, p = _fs(spark, table_dir)
     if not fs.exists(p):
         return []
@@ -44,14 +45,18 @@ def _versions(spark: SparkSession, table_dir: str) -> list[str]:
 
 
 def latest_snapshot(spark: SparkSession, table_dir: str) -> str | None:
-    versions = _versions(spark, table_dir)
-    return os.path.join(table_dir, versions[-1]) if versions else None
+    done = versions(spark, table_dir)
+    return os.path.join(table_dir, done[-1]) if done else None
 
 
-def write_snapshot(df: DataFrame, table_dir: str, fmt: str = "parquet", **options) -> str:
+def new_version(line: str | None = None) -> str:
+    """Name of a version that follows all earlier ones; ``line`` marks versions that build on each other."""
+    return f"{VERSION_PREFIX}{int(time.time() * 1000):015d}-{line or uuid.uuid4().hex[:8]}"
+
+
+def write_snapshot(df: DataFrame, table_dir: str, fmt: str = "parquet", version: str | None = None, **options) -> str:
     """Write ``df`` as a new version of the table and return its folder."""
-    stamp = f"{VERSION_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    path = os.path.join(table_dir, stamp)
+    path = os.path.join(table_dir, version or new_version())
     writer = df.write.mode("errorifexists").format(fmt)
     for k, v in options.items():
         writer = writer.option(k, v)
