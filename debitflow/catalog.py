@@ -702,7 +702,13 @@ def predict_and_audit(spark, source_dir):
 
 def action_ledger_fold(spark, source_dir):
     """Upsert folded action state, append new audit entries, store refusals."""
-    return J.ledger_fold(spark, source_dir, _out(spark))
+    return J.ledger_fold(spark, source_dir, _out(spark)).select(*G.STATE_COLUMNS)
+
+
+def action_outcomes(spark, source_dir):
+    """Fold the ledger, store actions and audit entries with their outcomes, and return the executed ones."""
+    return J.ledger_fold(spark, source_dir, _out(spark)).where("status = 'executed'").select(
+        "action_id", "payment_id", "executed_at", "recommended_retry_date", "action_outcome")
 
 
 def retry_plan_job(spark, source_dir):

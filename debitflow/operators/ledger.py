@@ -23,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from debitflow.functions.columns import skip_to_tuesday
+from debitflow.operators.cleaning import quarantine_reason
 from debitflow.operators.ordering import last_before
 from debitflow.session import cut_lineage
 
@@ -149,6 +151,31 @@ def action_state(classified: DataFrame) -> DataFrame:
         F.col("rev.ts").alias("reviewed_at"), "executed_at")
 
 
+def with_outcomes(state: DataFrame, submissions: DataFrame) -> DataFrame:
+    """``state`` with the date of every executed action's retry, and the outcome text that names it.
+
+    The retry follows two days after the due date of the payment's latest valid
+    submission, never on a Saturday, Sunday or Monday.  Both are null for other
+    actions, and for payments without a valid submission.
+    """
+    due = submissions.where(quarantine_reason().isNull()).groupBy("payment_id").agg(
+        F.max(F.struct("submitted_at", "payment_date")).alias("__latest"))
+    retry = F.when(F.col("status") == "executed", skip_to_tuesday(F.date_add("__latest.payment_date", 2)))
+    return state.join(due, "payment_id", "left").select(
+        *state.columns, retry.alias("recommended_retry_date"),
+        F.concat(F.lit("retry_scheduled:"), F.date_format(retry, "yyyy-MM-dd")).alias("action_outcome"))
+
+
+def audit_with_outcomes(audit: DataFrame, state: DataFrame) -> DataFrame:
+    """``audit`` with the outcome of each execution, from a ``state`` that has outcomes."""
+    outcomes = state.where(F.col("action_outcome").isNotNull()).select(
+        "action_id", F.lit("retry.executed").alias("audit_type"), "action_outcome")
+    return audit.join(outcomes, ["action_id", "audit_type"], "left").select(*audit.columns, "action_outcome")
+
+
+AUDIT_COLUMNS = ["event_id", "action_id", "actor", "audit_type", "decision", "created_at"]
+
+
 def audit_trail(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("audit_type").isNotNull()).select(
         "event_id", "action_id", "actor", "audit_type",

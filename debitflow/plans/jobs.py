@@ -42,12 +42,21 @@ def clean_load(spark: SparkSession, source_dir: str, output_dir: str) -> DataFra
 
 def dated_landing(spark: SparkSession, source_dir: str, output_dir: str,
                   days: list[_dt.date] | None = None) -> DataFrame:
-    """Land cleaned payments under day partitions; reload only ``days`` when given."""
+    """Land cleaned payments under day partitions; reload only ``days`` when given.
+
+    A reloaded day that no longer has payments becomes empty.
+    """
     cleaned = C.clean_payments(T.read_payments(spark, source_dir))
     if days is not None:
         cleaned = cleaned.where(F.col("payment_date").isin(*days))
+    cleaned = cut_lineage(cleaned.withColumn("dt", F.col("payment_date")))
     table = os.path.join(output_dir, "payments_by_day")
-    sinks.write_day_partitions(cleaned.withColumn("dt", F.col("payment_date")), table)
+    reloaded = sinks.partition_values(spark, table, "dt")
+    if days is not None:
+        reloaded &= {str(d) for d in days}
+    present = {str(r.dt) for r in cleaned.select("dt").distinct().collect()}  # bounded by the calendar
+    sinks.write_day_partitions(cleaned, table)
+    sinks.empty_partitions(cleaned, table, "dt", sorted(reloaded - present))
     landed = spark.read.parquet(table)
     return (landed.groupBy(F.col("dt").cast("date").alias("dt"))
             .agg(F.count(F.lit(1)).alias("payments"),
@@ -217,24 +226,26 @@ def predict_and_audit(spark: SparkSession, source_dir: str, output_dir: str) ->
 
 
 def ledger_fold(spark: SparkSession, source_dir: str, output_dir: str) -> DataFrame:
-    """Upsert folded action state by action_id; append new audit entries; store refusals."""
-    classified = G.classify(T.read_action_events(spark, source_dir), T.read_role_grants(spark, source_dir))
-    state = G.action_state(classified)
-    table = os.path.join(output_dir, "actions")
-    current = sinks.read_latest(spark, table)
-    # Stored actions stay only if this log says nothing about them: a late request can undo a creation.
+    """Bring the stored actions and their audit entries up to date; store refusals.
+
+    What this log says about an action replaces what is stored of it, as a late
+    event can undo an entry or a whole action.  Outcomes of executed actions
+    follow the latest submissions, also for actions of earlier logs.
+    """
+    classified = cut_lineage(G.classify(T.read_action_events(spark, source_dir), T.read_role_grants(spark, source_dir)))
     told = classified.select("action_id").distinct()
-    merged = state if current is None else state.unionByName(current.join(told, "action_id", "left_anti"))
-    sinks.write_snapshot(merged.select(*G.STATE_COLUMNS), table)
-    audit_dir = os.path.join(output_dir, "audit_events")
-    audit = G.audit_trail(classified)
-    if sinks.exists(spark, audit_dir):
-        # Entries appended by earlier runs are not appended again.
-        seen = spark.read.schema("event_id string").parquet(audit_dir)
-        audit = audit.join(seen, "event_id", "left_anti")
-    sinks.append(audit, audit_dir)
+
+    def merged(fresh: DataFrame, table: str) -> DataFrame:
+        stored = sinks.read_latest(spark, os.path.join(output_dir, table))
+        return fresh if stored is None else fresh.unionByName(
+            stored.join(told, "action_id", "left_anti").select(fresh.columns))
+
+    state = G.with_outcomes(merged(G.action_state(classified), "actions"), T.read_scheduled(spark, source_dir))
+    state = spark.read.parquet(sinks.write_snapshot(state, os.path.join(output_dir, "actions")))
+    audit = G.audit_with_outcomes(merged(G.audit_trail(classified), "audit_events"), state)
+    sinks.write_snapshot(audit, os.path.join(output_dir, "audit_events"))
     sinks.write_snapshot(G.rejected_transitions(classified), os.path.join(output_dir, "rejected_transitions"))
-    return sinks.read_latest(spark, table)
+    return state
 
 
 def retry_plan(spark: SparkSession, source_dir: str, output_dir: str) -> DataFrame:

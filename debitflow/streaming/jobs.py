@@ -169,8 +169,7 @@ def action_ledger(spark: SparkSession, input_dir: str, grants: DataFrame, output
     event log; the actions the batch touches, widened to every action that
     shares an idempotency key with them, are re-folded from the log with the
     batch rules (so late events land in their (ts, event_id) place), and only
-    the state buckets holding those actions are rewritten.  Audit entries are
-    appended once, keyed by event_id.  A replayed batch finds its events in
+    the state and audit buckets holding those actions are rewritten.  A replayed batch finds its events in
     the log already but folds their actions again, as the state may be older
     than the log after a crash.
     """
@@ -206,10 +205,15 @@ def action_ledger(spark: SparkSession, input_dir: str, grants: DataFrame, output
             merged = fresh
         # Rewrite exactly the buckets that hold re-folded actions.
         sinks.write_day_partitions(merged.select(*G.STATE_COLUMNS, "created", "bucket"), state_dir, "bucket")
-        audit = G.audit_trail(classified)
+        # A late event can undo entries, so those of re-folded actions are replaced as well.
+        audit = G.audit_trail(classified).withColumn("bucket", _bucket())
         if sinks.exists(spark, audit_dir):
-            audit = audit.join(spark.read.schema("event_id string").parquet(audit_dir), "event_id", "left_anti")
-        sinks.append(audit, audit_dir)
+            audit = audit.unionByName(spark.read.parquet(audit_dir).join(F.broadcast(buckets), "bucket", "left_semi")
+                                      .join(comp, "action_id", "left_anti"))
+        audit = cut_lineage(audit)
+        held = {str(r.bucket) for r in audit.select("bucket").distinct().collect()}
+        sinks.write_day_partitions(audit, audit_dir, "bucket")
+        sinks.empty_partitions(audit, audit_dir, "bucket", sorted({str(r.bucket) for r in buckets.collect()} - held))
 
     _run(_stream(spark, input_dir, ACTION_EVENTS).writeStream.foreachBatch(fold), output_dir, "ledger")
     return spark.read.parquet(state_dir).where(F.col("created")).select(*G.STATE_COLUMNS)

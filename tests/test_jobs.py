@@ -1,11 +1,13 @@
 """Storing jobs: reruns, partition reloads, pruning, exports, upserts and model fallback."""
 
+import datetime as dt
 import os
 
 import pytest
 
 from debitflow import catalog as K
 from debitflow.plans import jobs as J
+from debitflow.schema import ACTION_EVENTS, SCHEDULED_PAYMENTS
 from debitflow.sources import sinks
 from debitflow.sources.tables import MissingColumnsError
 
@@ -79,11 +81,80 @@ def test_ledger_fold_converges_on_rerun(spark, data_dir, tmp_path):
     first = sorted(tuple(r) for r in J.ledger_fold(spark, data_dir, out).collect())
     second = sorted(tuple(r) for r in J.ledger_fold(spark, data_dir, out).collect())
     assert first == second
-    audit = spark.read.parquet(os.path.join(out, "audit_events"))
+    audit = sinks.read_latest(spark, os.path.join(out, "audit_events"))
     assert audit.count() == audit.select("event_id").distinct().count()
     assert audit.count() == K.audit_trail(spark, data_dir).count()
 
 
+def test_late_events_and_submissions_correct_stored_actions(spark, tmp_path):
+    # Made-up events: a late request takes the key of a1, whose execution then never happened.
+    t0 = dt.datetime(2026, 1, 1)
+
+    def event(name, action, minute, kind, role, decision=None, reason=None, key="shared-key"):
+        at = t0 + dt.timedelta(minutes=minute)
+        return (name, action, "p", f"UP-{action}", at, kind, "user", role, decision, reason, key, "t", at)
+
+    def submission(action, due, minute, amount=5.0):
+        return (f"UP-{action}", "M1", "C1", amount, "GBP", due, 1, 0, "GB", "x", "low", 1, "recurring", "api",
+                t0 + dt.timedelta(minutes=minute))
+
+    def fold(events, submissions):
+        source = str(tmp_path / f"source{len(events)}-{len(submissions)}")
+        for name, rows, schema in (
+                ("action_events", events, ACTION_EVENTS), ("scheduled_payments", submissions, SCHEDULED_PAYMENTS),
+                ("role_grants", [("reviewer", "decide"), ("operator", "request"), ("operator", "execute")],
+                 "role string, operation string")):
+            spark.createDataFrame(rows, schema).write.parquet(os.path.join(source, f"{name}.parquet"))
+        state = {r.action_id: r.action_outcome for r in J.ledger_fold(spark, source, str(tmp_path / "out")).collect()}
+        audit = sinks.read_latest(spark, str(tmp_path / "out" / "audit_events"))
+        return state, {(r.event_id, r.action_outcome) for r in audit.collect()}
+
+    def run(action, key):
+        return [event(f"{action}-1", action, 10, "request", "operator", key=key),
+                event(f"{action}-2", action, 20, "decide", "reviewer", "approved", "fine by me"),
+                event(f"{action}-3", action, 30, "execute", "operator", key=key)]
+
+    other, subs = run("a9", "other-key"), [submission("a1", dt.date(2026, 1, 8), 1), submission("a9", dt.date(2026, 1, 1), 1)]
+    state, audit = fold(run("a1", "shared-key") + other, subs)  # Thursday + 2 is a Saturday, moved to Tuesday
+    assert state == {"a1": "retry_scheduled:2026-01-13", "a9": "retry_scheduled:2026-01-06"}
+    assert len(audit) == 6 and ("a1-3", state["a1"]) in audit and ("a1-2", None) in audit
+    late = [event("a2-1", "a2", 5, "request", "operator")]
+    state, audit = fold(run("a1", "shared-key") + late, [*subs, submission("a9", dt.date(2026, 1, 4), 9),
+                                                         submission("a9", dt.date(2026, 1, 20), 99, amount=-1.0)])
+    assert state == {"a2": None, "a9": "retry_scheduled:2026-01-06"}
+    assert audit == {("a2-1", None), ("a9-1", None), ("a9-2", None), ("a9-3", "retry_scheduled:2026-01-06")}
+    state, audit = fold(late, [submission("a9", dt.date(2026, 1, 5), 9)])
+    assert state["a9"] == "retry_scheduled:2026-01-07" and ("a9-3", state["a9"]) in audit
+
+
+def test_catalog_names_point_to_the_newest_version(spark, data_dir, tmp_path):
+    spark.conf.set("spark.debitflow.output.dir", str(tmp_path))
+    try:
+        for _ in range(2):
+            stored = K.payments_clean_load(spark, data_dir)
+            exported = {r.analysis_name: r.row_count for r in K.sql_analyses_export(spark, data_dir).collect()}
+        assert spark.table("debitflow.payments_clean").count() == stored.count()
+        for name, n in exported.items():
+            assert spark.table(f"debitflow.exports_{name}").count() == n
+        first = spark.range(3)
+        sinks.write_snapshot(first, str(tmp_path / "tables" / "payments_clean"))
+        assert spark.table("debitflow.payments_clean").columns == ["id"]
+    finally:
+        spark.conf.unset("spark.debitflow.output.dir")
+
+
+def test_reloaded_day_without_payments_becomes_empty(spark, small_dir, tmp_path):
+    raw = spark.read.parquet(os.path.join(small_dir, "payments.parquet"))
+    days = {r.dt: r.payments for r in J.dated_landing(spark, small_dir, str(tmp_path / "out")).collect()}
+    gone, other = sorted(days)[2:4]
+    source = str(tmp_path / "source")
+    raw.where(~raw.payment_date.isin(str(gone), str(other))).write.parquet(os.path.join(source, "payments.parquet"))
+    again = {r.dt: r.payments for r in J.dated_landing(spark, source, str(tmp_path / "out"), days=[gone]).collect()}
+    assert again == {d: n for d, n in days.items() if d != gone}
+    again = {r.dt: r.payments for r in J.dated_landing(spark, source, str(tmp_path / "out")).collect()}
+    assert again == {d: n for d, n in days.items() if d not in (gone, other)}
+
+
 def test_batch_scoring_falls_back_without_model(spark, small_dir, tmp_path):
     scored = J.batch_scoring(spark, small_dir, str(tmp_path))
     rows = scored.collect()
