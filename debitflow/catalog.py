@@ -20,6 +20,7 @@ from debitflow.operators import history as H
 from debitflow.operators import ledger as G
 from debitflow.operators import metrics as M
 from debitflow.operators import modeling as MD
+from debitflow.operators import monitoring as MO
 from debitflow.operators import plans as PL
 from debitflow.operators import predictions as P
 from debitflow.operators import quality as QA
@@ -144,6 +145,11 @@ def merchant_summary(spark, source_dir):
     return A.merchant_summary(cleaned_payments(spark, source_dir))
 
 
+def merchant_performance(spark, source_dir):
+    """Volume, failures, amounts and low balances of each merchant over cleaned payments."""
+    return A.merchant_performance(cleaned_payments(spark, source_dir))
+
+
 def merchant_outliers(spark, source_dir):
     """Merchants whose failure rate and volume both reach the 85th percentile of merchants."""
     # The merchant table feeds the rows and both thresholds: store it once (one row per merchant).
@@ -341,6 +347,11 @@ def heuristic_scores(spark, source_dir):
         "payment_id", "submitted_at", "merchant_rate", "risk_probability")
 
 
+def calibrated_scores(spark, source_dir):
+    """Heuristic scores of upcoming payments rescaled to the failure rate of payment history."""
+    return S.calibrated_scores(filled_submissions(spark, source_dir), stored_history(spark, source_dir))
+
+
 def dashboard_scored(spark, source_dir):
     """Dashboard-scored upcoming payments with all input fields kept."""
     return S.dashboard_scores(filled_submissions(spark, source_dir), cleaned_payments(spark, source_dir))
@@ -511,6 +522,11 @@ def prediction_view(spark, source_dir):
     return PL.prediction_view(action_state(spark, source_dir), rule_predictions(spark, source_dir))
 
 
+def shadow_agreement(spark, source_dir):
+    """How often reviewers' decisions agree with the scoring rule, per risk level."""
+    return PL.shadow_agreement(action_state(spark, source_dir), rule_predictions(spark, source_dir))
+
+
 def governance_controls(spark, source_dir):
     """The seven governance controls with violation counts and pass/fail."""
     predicted = rule_predictions(spark, source_dir)
@@ -598,6 +614,28 @@ def score_deciles(spark, source_dir):
 
 
 
+def scored_payments(spark, source_dir):
+    """Scored payments of every model version with their payment's attributes, stored once."""
+    return cut_lineage(MO.scored_payments(C.normalise_scored_uploads(T.read_scored_uploads(spark, source_dir)),
+                                          cleaned_payments(spark, source_dir)))
+
+
+def champion_challenger(spark, source_dir):
+    """What every model and the scoring rule catch with the same reviews a month."""
+    return MO.champion_challenger(scored_payments(spark, source_dir))
+
+
+def model_monitoring(spark, source_dir):
+    """Store and return calibration, ranking quality and score shift of every model and month."""
+    return J.store(MO.model_monitoring(scored_payments(spark, source_dir)), _out(spark), "model_monitoring")
+
+
+def feature_drift(spark, source_dir):
+    """How far payment attributes moved between the training period and the latest payments."""
+    payments = stored_cleaned_payments(spark, source_dir)
+    return MO.feature_drift(SP.out_of_time_split(payments, keep=(*MO.NUMBERS, *MO.WORDS)))
+
+
 # ------------------------------------------------------------ data quality and statistics
 
 def data_tests(spark, source_dir):
@@ -645,10 +683,8 @@ def stratified_split(spark, source_dir):
 def class_weight(spark, source_dir):
     """Negatives per positive in the training part."""
     p = stored_cleaned_payments(spark, source_dir)
-    split = SP.out_of_time_split(p)
-    train = (p.join(split.where(F.col("split") == "train"), "payment_id")
-             .select(F.when(F.col("payment_status") == "failed", 1).otherwise(0).alias("is_failed")))
-    return SP.class_weight(train)
+    train = SP.out_of_time_split(p, keep=("payment_status",)).where(F.col("split") == "train")
+    return SP.class_weight(train.select(FE.is_failed().alias("is_failed")))
 
 
 
@@ -744,18 +780,38 @@ def _training_frame(spark, source_dir):
     return MD.training_frame(FE.feature_matrix(p), SP.out_of_time_split(p))
 
 
-def logistic_regression_model(spark, source_dir):
-    """Standardised, class-balanced logistic regression and its holdout metrics."""
+def _holdout_report(spark, source_dir, name):
+    """Holdout metrics of one candidate model, fitted afresh."""
     frame = _training_frame(spark, source_dir).cache()
-    _, report = MD.fit_and_evaluate(frame, MD.logistic_pipeline(), MD.with_balanced_weight,
-                                    "logistic_regression")
+    report = cut_lineage(MD.fit_and_evaluate(frame, *MD.candidates()[name], name)[1])
+    frame.unpersist()
     return report
 
 
+def logistic_regression_model(spark, source_dir):
+    """Standardised, class-balanced logistic regression and its holdout metrics."""
+    return _holdout_report(spark, source_dir, "logistic_regression")
+
+
 def random_forest_model(spark, source_dir):
     """Class-balanced random forest and its holdout metrics."""
+    return _holdout_report(spark, source_dir, "random_forest")
+
+
+def failure_model_comparison(spark, source_dir):
+    """Fit the three candidate models, compare them on one holdout, and store the table."""
     frame = _training_frame(spark, source_dir).cache()
-    _, report = MD.fit_and_evaluate(frame, MD.forest_pipeline(), MD.with_balanced_weight, "random_forest")
+    report = J.store(MD.compare_models(frame), _out(spark), "model_comparison")
+    frame.unpersist()
+    return report
+
+
+def failure_model_backtest(spark, source_dir):
+    """Test the boosted-tree model on four successive periods, and store the report."""
+    p = stored_cleaned_payments(spark, source_dir)
+    frame = FE.feature_matrix(p).join(SP.time_order(p), "payment_id").withColumn("label", F.col("is_failed").cast("double")).cache()
+    report = J.store(MD.backtest(frame), _out(spark), "model_backtest")
+    frame.unpersist()
     return report
 
 
@@ -780,7 +836,10 @@ def dashboard_model_scoring(spark, source_dir):
 
 def hyperparameter_search(spark, source_dir):
     """Randomized boosted-tree search scored by cross-validated average precision."""
-    return MD.hyperparameter_search(_training_frame(spark, source_dir).cache())
+    frame = _training_frame(spark, source_dir).cache()
+    report = MD.hyperparameter_search(frame)
+    frame.unpersist()
+    return report
 
 
 

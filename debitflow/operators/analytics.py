@@ -140,6 +140,17 @@ def exact_quantile(df: DataFrame, column: str, quantile: float, name: str) -> Da
         (F.col("__lo") + (F.col("__h") - F.floor("__h")) * (F.col("__hi") - F.col("__lo"))).alias(name))
 
 
+def merchant_performance(p: DataFrame) -> DataFrame:
+    """Volume, failures, amounts, earlier failures and low balances of each merchant, unrounded."""
+    failed, low = F.col("payment_status") == "failed", F.col("estimated_balance_band") == "low"
+    return p.where(F.col("merchant_id").isNotNull()).groupBy("merchant_id").agg(
+        F.count(F.lit(1)).alias("total_payments"), F.count(F.when(failed, 1)).alias("failed_payments"),
+        (money_sum("payment_amount") / F.count(F.lit(1))).alias("avg_payment_amount"),
+        F.avg("previous_failure_count").alias("avg_previous_failures"),
+        (F.count(F.when(low, 1)) / F.count(F.lit(1))).alias("low_balance_share"),
+        (F.count(F.when(failed, 1)) / F.count(F.lit(1))).alias("failure_rate"))
+
+
 def merchant_outliers(summary: DataFrame, quantile: float = 0.85) -> DataFrame:
     """Flag merchants at or above the exact percentile of both failure rate and volume.
 

@@ -19,13 +19,13 @@ DEFAULT_VERSION = "gbt-2025.11"
 
 
 def evaluation_rows(scored: DataFrame, payments: DataFrame,
-                    version: str | None = DEFAULT_VERSION) -> DataFrame:
-    """Scored rows of one version (or all when None) joined to their cleaned payment."""
+                    version: str | None = DEFAULT_VERSION, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Scored rows of one version (or all when None) joined to their cleaned payment, with its columns ``keep``."""
     s = scored if version is None else scored.where(F.col("model_version") == version)
     s = s.where(F.col("risk_probability").isNotNull()).select("payment_id", "model_version",
                                                                F.col("risk_probability").alias("p"))
     pay = payments.select("payment_id", F.when(F.col("payment_status") == "failed", 1).otherwise(0).alias("y"),
-                          F.col("payment_amount").alias("amount"), "bank_country", "mandate_age_days")
+                          F.col("payment_amount").alias("amount"), "bank_country", "mandate_age_days", *keep)
     return s.join(pay, "payment_id")
 
 
@@ -64,7 +64,7 @@ def average_precision(rows: DataFrame) -> DataFrame:
     t = score_table(rows)
     g = t.groupBy("model_version").agg(
         F.first("n_pos").alias("__npos"),
-        F.sum(F.col("pos") / F.col("n_pos") * (F.col("tp") / (F.col("tp") + F.col("fp")))).alias("__ap"))
+        F.sum(F.col("pos") / F.nullif(F.col("n_pos"), F.lit(0)) * (F.col("tp") / (F.col("tp") + F.col("fp")))).alias("__ap"))
     return g.select("model_version", F.when(F.col("__npos") > 0, F.col("__ap")).alias("average_precision"))
 
 

@@ -61,6 +61,23 @@ def prediction_view(state: DataFrame, predicted: DataFrame) -> DataFrame:
                     F.col("__p.risk_level").alias("risk_level")))
 
 
+def shadow_agreement(state: DataFrame, predicted: DataFrame) -> DataFrame:
+    """How often reviewers decide as the scoring rule would, for each risk level.
+
+    The rule recommends a retry from the decision threshold on.  Actions without
+    a decision, or whose payment has no valid submission, are left out.
+    """
+    latest = predicted.groupBy("payment_id").agg(
+        F.max(F.struct("submitted_at", "risk_probability", "risk_level")).alias("__p"))
+    approved = F.col("reviewer_decision") == "approved"
+    agreed = approved == (F.col("__p.risk_probability") >= DECISION_THRESHOLD)
+    return state.where(F.col("reviewer_decision").isNotNull()).join(latest, "payment_id").groupBy(
+        F.col("__p.risk_level").alias("risk_level")).agg(
+        F.count(F.lit(1)).alias("decided"), F.count(F.when(approved, 1)).alias("approved"),
+        F.count(F.when(~approved, 1)).alias("rejected"), F.count(F.when(agreed, 1)).alias("agreed"),
+        (F.count(F.when(agreed, 1)) / F.count(F.lit(1))).alias("agreement_rate"))
+
+
 CONTROLS = ("high_risk_routes_to_approval", "low_risk_does_not_create_action", "rbac_enforced",
             "approval_gate_enforced", "execution_is_idempotent", "audit_and_trace_complete",
             "agent_plan_is_approval_safe")

@@ -92,6 +92,18 @@ def heuristic_scores(filled: DataFrame, history: DataFrame) -> DataFrame:
                     clip(risk, 0.02, 0.92).alias("risk_probability")).drop("__merchant_rate")
 
 
+def calibrated_scores(filled: DataFrame, history: DataFrame) -> DataFrame:
+    """Heuristic scores rescaled so that their mean meets the failure rate of the history."""
+    scored = cut_lineage(heuristic_scores(filled, history).select("payment_id", "submitted_at", "risk_probability"))
+    base = history.agg(F.avg(flag(F.col("payment_status") == "failed")).alias("base_rate"))
+    mean = scored.agg(F.avg("risk_probability").alias("__mean"))
+    return scored.crossJoin(F.broadcast(base.crossJoin(mean))).select(
+        *scored.columns, "base_rate",
+        clip(F.col("risk_probability") * F.col("base_rate") / F.col("__mean"), *CALIBRATED_RANGE).alias("calibrated_probability"))
+
+
+#: Calibrated probabilities stay within these bounds.
+CALIBRATED_RANGE = (0.015, 0.70)
 HEURISTIC_NAME = "baseline risk scorer"
 
 

@@ -199,6 +199,11 @@ def split_submissions(spark: SparkSession, source_dir: str, output_dir: str) ->
         "payment_id", "submitted_at", "payment_amount", "reason")
 
 
+def store(df: DataFrame, output_dir: str, name: str) -> DataFrame:
+    """Write ``df`` as the newest version of a table and read it back."""
+    return df.sparkSession.read.parquet(sinks.write_snapshot(df, os.path.join(output_dir, name)))
+
+
 def control_report(spark: SparkSession, controls: DataFrame, output_dir: str) -> DataFrame:
     """Store the governance controls, and how many passed with the score in percent; returns the controls."""
     stored = spark.read.parquet(sinks.write_snapshot(controls, os.path.join(output_dir, "governance_controls")))
