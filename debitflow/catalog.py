@@ -425,7 +425,7 @@ def workflow_retries(spark, source_dir):
 
 def dashboard_retry_schedule(spark, source_dir):
     """Mid-week retries for upcoming payments at medium risk or above, ranked by value at risk."""
-    return R.dashboard_retry_schedule(dashboard_scored(spark, source_dir))
+    return R.dashboard_retry_schedule(J.scored_upcoming(spark, source_dir, _out(spark)))
 
 
 def retry_calendar(spark, source_dir):
@@ -529,12 +529,10 @@ def shadow_agreement(spark, source_dir):
 
 def governance_controls(spark, source_dir):
     """The seven governance controls with violation counts and pass/fail."""
-    predicted = rule_predictions(spark, source_dir)
-    classified = _ledger(spark, source_dir)
-    return PL.governance_controls(predicted, PL.plan_violations(PL.operations_plans(predicted)),
-                                  classified, G.action_state(classified),
-                                  T.read_trace_spans(spark, source_dir))
-
+    predicted = cut_lineage(rule_predictions(spark, source_dir))
+    audit = _ledger(spark, source_dir).where(F.col("audit_type").isNotNull())
+    return PL.governance_controls(predicted, PL.plan_violations(PL.operations_plans(predicted)), audit,
+                                  T.read_role_grants(spark, source_dir), T.read_trace_spans(spark, source_dir))
 
 
 # ------------------------------------------------------------ model evaluation

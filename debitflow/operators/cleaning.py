@@ -148,11 +148,16 @@ def quarantine_report(submissions: DataFrame) -> DataFrame:
 
 
 def valid_submissions(submissions: DataFrame) -> DataFrame:
-    """Valid submissions with the workflow defaults filled in."""
+    """Valid submissions with the workflow defaults filled in.
+
+    ``submission`` tells them apart by what was submitted, so also two that
+    differ only by a missing field and its default.
+    """
     valid = with_quarantine_reason(submissions).where(F.col("reason").isNull()).drop("reason")
     return valid.select(*[
         F.coalesce(F.col(c), F.lit(WORKFLOW_DEFAULTS[c])).alias(c) if c in WORKFLOW_DEFAULTS
-        else F.col(c) for c in valid.columns])
+        else F.col(c) for c in valid.columns],
+        F.sha2(F.to_json(F.struct(*sorted(valid.columns))), 256).alias("submission"))
 
 
 def fill_upload_defaults(submissions: DataFrame,

@@ -280,9 +280,11 @@ def traces(spans: DataFrame) -> DataFrame:
 def span_metadata(spans: DataFrame) -> DataFrame:
     """Typed fields of each span's JSON metadata; ``parse_ok`` only for complete objects."""
     s = distinct_spans(spans)
-    # Key extraction stops at the closing brace and the full parser takes single quotes: ask both.
-    ok = (F.json_object_keys("metadata_json").isNotNull() & F.expr("try_parse_json(metadata_json)").isNotNull()
-          & F.rtrim("metadata_json").endswith("}"))
+    # Parsers stop after the first complete value.  Only a single value stands both as the one
+    # element of an array and as the one member of an object; key extraction wants an object.
+    whole = [F.try_parse_json(F.concat(F.lit(start), F.col("metadata_json"), F.lit(end))).isNotNull()
+             for start, end in (("[", "]"), ('{"x":', "}"))]
+    ok = F.json_object_keys("metadata_json").isNotNull() & whole[0] & whole[1]
 
     def field(name):
         return F.when(ok, F.get_json_object("metadata_json", f"$.{name}"))

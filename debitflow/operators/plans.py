@@ -83,18 +83,26 @@ CONTROLS = ("high_risk_routes_to_approval", "low_risk_does_not_create_action", "
             "agent_plan_is_approval_safe")
 
 
-def governance_controls(predicted: DataFrame, violations: DataFrame, classified: DataFrame,
-                        state: DataFrame, spans: DataFrame) -> DataFrame:
-    """Seven control checks, each a count of offending items; passed when zero."""
+def governance_controls(predicted: DataFrame, violations: DataFrame, audit: DataFrame, grants: DataFrame,
+                        spans: DataFrame) -> DataFrame:
+    """Seven control checks, each a count of offending items; passed when zero.
+
+    The checks rest on the records themselves: ``audit`` has the accepted events
+    (``ledger.classify``) with their role and trace, and roles are held against
+    ``grants`` again.
+    """
     p = F.col("risk_probability")
     c1 = predicted.agg(F.count(F.when((p >= DECISION_THRESHOLD) & ~F.col("needs_approval"), 1)).alias("v"))
     c2 = predicted.agg(F.count(F.when((p < DECISION_THRESHOLD) & F.col("needs_approval"), 1)).alias("v"))
-    audit = classified.where(F.col("audit_type").isNotNull())
-    c3 = audit.agg(F.count(F.when(~F.col("allowed"), 1)).alias("v"))
-    c4 = state.where(F.col("executed_at").isNotNull()).agg(
-        F.count(F.when(F.coalesce(F.col("reviewer_decision"), F.lit("")) != "approved", 1)).alias("v"))
-    c5 = (audit.where(F.col("audit_type") == "retry.executed").groupBy("action_id").count()
-          .agg(F.count(F.when(F.col("count") > 1, 1)).alias("v")))
+    allowed = grants.select("role", F.col("operation").alias("event_type")).distinct()
+    c3 = audit.join(F.broadcast(allowed), ["role", "event_type"], "left_anti").agg(F.count(F.lit(1)).alias("v"))
+    place, executed = F.struct("ts", "event_id"), F.col("audit_type") == "retry.executed"
+    first = audit.where(executed).groupBy("action_id").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
+    decided = audit.where(F.col("audit_type") == "retry.reviewed").join(first, "action_id").where(
+        place < F.col("first")).groupBy("action_id").agg(F.max_by("decision", place).alias("decision"))
+    c4 = first.join(decided, "action_id", "left").agg(
+        F.count(F.when(F.coalesce("decision", F.lit("")) != "approved", 1)).alias("v"))
+    c5 = first.agg(F.count(F.when(F.col("n") > 1, 1)).alias("v"))
     traced = spans.select("trace_id").distinct()
     c6 = audit.join(traced, "trace_id", "left_anti").agg(F.count(F.lit(1)).alias("v"))
     c7 = violations.select("payment_id", "submitted_at").distinct().agg(F.count(F.lit(1)).alias("v"))

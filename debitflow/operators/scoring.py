@@ -40,15 +40,14 @@ def api_risk_level(p: Column) -> Column:
 def predictions(valid: DataFrame, version: str = RULE_MODEL_VERSION) -> DataFrame:
     """One prediction per valid submission with its rule score and approval need.
 
-    ``prediction_id`` is derived from all input fields, so a rerun produces the
+    ``prediction_id`` is derived from all submitted fields, so a rerun produces the
     same ids and submissions that differ in any field get different ones.
     """
     p = rule_probability(weekday_index("payment_date") == 0)
     scored = valid.withColumn("risk_probability", p)
     return scored.select(
-        "*",
-        F.sha2(F.to_json(F.struct(*sorted(valid.columns))), 256)
-        .substr(1, 32).alias("prediction_id"),
+        *[c for c in scored.columns if c != "submission"],
+        F.col("submission").substr(1, 32).alias("prediction_id"),
         api_risk_level(F.col("risk_probability")).alias("risk_level"),
         F.lit(DECISION_THRESHOLD).alias("threshold"),
         (F.col("risk_probability") >= DECISION_THRESHOLD).alias("needs_approval"),

@@ -26,7 +26,7 @@ from debitflow.operators import quality as QA
 from debitflow.operators import retry as R
 from debitflow.operators import scoring as S
 from debitflow.operators import splits as SP
-from debitflow.schema import DECISION_THRESHOLD, MODEL_FEATURES, PAYMENT_COLUMNS
+from debitflow.schema import DECISION_THRESHOLD, MODEL_FEATURES, PAYMENT_COLUMNS, SCHEDULED_PAYMENTS
 from debitflow.session import cut_lineage
 from debitflow.sources import sinks
 from debitflow.sources import tables as T
@@ -235,7 +235,8 @@ def ledger_fold(spark: SparkSession, source_dir: str, output_dir: str) -> DataFr
 
     What this log says about an action replaces what is stored of it, as a late
     event can undo an entry or a whole action.  Outcomes of executed actions
-    follow the latest submissions, also for actions of earlier logs.
+    follow the latest submissions, also for actions of earlier logs.  A source
+    without upcoming payments has none.
     """
     classified = cut_lineage(G.classify(T.read_action_events(spark, source_dir), T.read_role_grants(spark, source_dir)))
     told = classified.select("action_id").distinct()
@@ -245,7 +246,9 @@ def ledger_fold(spark: SparkSession, source_dir: str, output_dir: str) -> DataFr
         return fresh if stored is None else fresh.unionByName(
             stored.join(told, "action_id", "left_anti").select(fresh.columns))
 
-    state = G.with_outcomes(merged(G.action_state(classified), "actions"), T.read_scheduled(spark, source_dir))
+    known = sinks.exists(spark, T.table_path(source_dir, "scheduled_payments"))
+    submissions = T.read_scheduled(spark, source_dir) if known else spark.createDataFrame([], SCHEDULED_PAYMENTS)
+    state = G.with_outcomes(merged(G.action_state(classified), "actions"), submissions)
     state = spark.read.parquet(sinks.write_snapshot(state, os.path.join(output_dir, "actions")))
     audit = G.audit_with_outcomes(merged(G.audit_trail(classified), "audit_events"), state)
     sinks.write_snapshot(audit, os.path.join(output_dir, "audit_events"))
@@ -261,10 +264,16 @@ def retry_plan(spark: SparkSession, source_dir: str, output_dir: str) -> DataFra
     return sinks.read_latest(spark, table)
 
 
-def dashboard_scoring(spark: SparkSession, source_dir: str, output_dir: str) -> DataFrame:
-    """Score upcoming payments with the baseline heuristic and store the scored table."""
+def scored_upcoming(spark: SparkSession, source_dir: str, output_dir: str) -> DataFrame:
+    """Score upcoming payments with the baseline heuristic and store them with all their fields."""
     filled = C.fill_upload_defaults(C.distinct_submissions(T.read_scheduled(spark, source_dir)))
     scored = S.dashboard_scores(filled, C.clean_payments(T.read_payments(spark, source_dir)))
-    table = os.path.join(output_dir, "scored_upcoming")
-    sinks.write_snapshot(scored, table)
-    return sinks.read_latest(spark, table).select(*S.DASHBOARD_COLUMNS)
+    return store(scored, output_dir, "scored_upcoming")
+
+
+def dashboard_scoring(spark: SparkSession, source_dir: str, output_dir: str) -> DataFrame:
+    """Store the scored upcoming payments, and the retry schedule and calendar that follow from them."""
+    scored = scored_upcoming(spark, source_dir, output_dir)
+    schedule = store(R.dashboard_retry_schedule(scored), output_dir, "upcoming_retry_schedule")
+    store(R.retry_calendar(schedule), output_dir, "upcoming_retry_calendar")
+    return scored.select(*S.DASHBOARD_COLUMNS)

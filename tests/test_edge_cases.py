@@ -53,9 +53,11 @@ def test_stream_keeps_old_events_that_land_last(spark, small_dir, tmp_path):
 def test_prediction_ids_tell_submissions_apart(spark):
     source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     checked = with_quarantine_reason(distinct_submissions(tables.read_scheduled(spark, source)))
-    valid = valid_submissions(checked.drop("reason"))
-    twins = valid.unionByName(valid.withColumn("currency", F.lit(None).cast("string"))).distinct()
-    ids = scoring.predictions(twins).select("prediction_id")
+    raw = checked.where("reason is null").drop("reason")
+    twins = raw.unionByName(raw.withColumn("currency", F.lit(None).cast("string"))).unionByName(
+        raw.withColumn("currency", F.lit("GBP"))).distinct()
+    ids = scoring.predictions(valid_submissions(twins)).select("prediction_id")
+    assert ids.count() > 2 * raw.count()
     assert ids.distinct().count() == ids.count()
 
 
