@@ -367,6 +367,15 @@ def history_for_upcoming(spark, source_dir):
     return SN.upcoming_history(stored_history(spark, source_dir), filled_submissions(spark, source_dir))
 
 
+def merchant_cash_forecast(spark, source_dir):
+    """Store and return the cash that each merchant can expect per week, retries included."""
+    valid = C.with_quarantine_reason(submissions(spark, source_dir)).where("reason is null").drop("reason")
+    scored = S.dashboard_scores(C.fill_upload_defaults(valid, number=False), cleaned_payments(spark, source_dir))
+    newest = F.struct("submitted_at", "payment_amount", "payment_date", "merchant_id", "risk_probability", "risk_score")
+    latest = scored.groupBy("payment_id").agg(F.max(newest).alias("latest")).select("payment_id", "latest.*")
+    return J.store(R.cash_forecast(latest), _out(spark), "merchant_cash_forecast")
+
+
 def risk_labels(spark, source_dir):
     """Business risk label of every externally scored payment."""
     su = C.normalise_scored_uploads(T.read_scored_uploads(spark, source_dir))
@@ -527,6 +536,11 @@ def shadow_agreement(spark, source_dir):
     return PL.shadow_agreement(action_state(spark, source_dir), rule_predictions(spark, source_dir))
 
 
+def retry_evidence(spark, source_dir):
+    """Who requested, approved and executed every executed retry, and whether its traces exist."""
+    return G.retry_evidence(_ledger(spark, source_dir), T.read_trace_spans(spark, source_dir))
+
+
 def governance_controls(spark, source_dir):
     """The seven governance controls with violation counts and pass/fail."""
     predicted = cut_lineage(rule_predictions(spark, source_dir))
@@ -628,6 +642,11 @@ def model_monitoring(spark, source_dir):
     return J.store(MO.model_monitoring(scored_payments(spark, source_dir)), _out(spark), "model_monitoring")
 
 
+def merchant_failure_alerts(spark, source_dir):
+    """Months in which merchants fail far more often than before."""
+    return MO.failure_alerts(cleaned_payments(spark, source_dir))
+
+
 def feature_drift(spark, source_dir):
     """How far payment attributes moved between the training period and the latest payments."""
     payments = stored_cleaned_payments(spark, source_dir)

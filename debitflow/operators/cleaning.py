@@ -160,24 +160,25 @@ def valid_submissions(submissions: DataFrame) -> DataFrame:
         F.sha2(F.to_json(F.struct(*sorted(valid.columns))), 256).alias("submission"))
 
 
+def _numbered(submissions: DataFrame) -> DataFrame:
+    """``submissions`` with ids by arrival for those that have none."""
+    first = ["submitted_at", "merchant_id", "customer_id", "payment_amount"]
+    order = [F.col(c).asc_nulls_last() for c in (*first, *[c for c in submissions.columns if c not in ("payment_id", *first)])]
+    numbered = with_global_position(submissions.where(F.col("payment_id").isNull()), order, "__n").withColumn(
+        "payment_id", F.format_string("UPCOMING-%05d", F.col("__n"))).drop("__n")
+    return submissions.where(F.col("payment_id").isNotNull()).unionByName(numbered)
+
+
 def fill_upload_defaults(submissions: DataFrame,
-                         run_date: _dt.date = _dt.date(2026, 1, 1)) -> DataFrame:
+                         run_date: _dt.date = _dt.date(2026, 1, 1), number: bool = True) -> DataFrame:
     """Complete upcoming payments so every row can be scored.
 
     Rows without ``payment_id`` are numbered ``UPCOMING-00001``.. by arrival
     (submitted_at, merchant, customer, amount) with a distributed global
-    position, then defaults, clipping and day fields are applied.
+    position, then defaults, clipping and day fields are applied.  They stay
+    without an id when ``number`` is false.
     """
-    missing = submissions.where(F.col("payment_id").isNull())
-    order = [F.col("submitted_at").asc(), F.col("merchant_id").asc_nulls_last(),
-             F.col("customer_id").asc_nulls_last(), F.col("payment_amount").asc_nulls_last()]
-    order += [F.col(c).asc_nulls_last() for c in submissions.columns
-              if c not in ("payment_id", "submitted_at", "merchant_id", "customer_id",
-                           "payment_amount")]
-    numbered = (with_global_position(missing, order, "__n")
-                .withColumn("payment_id", F.format_string("UPCOMING-%05d", F.col("__n")))
-                .drop("__n"))
-    ids = submissions.where(F.col("payment_id").isNotNull()).unionByName(numbered)
+    ids = _numbered(submissions) if number else submissions
     d = F.coalesce(F.col("payment_date"), F.lit(run_date))
     out = ids.select(
         "payment_id", "submitted_at", "merchant_id", "customer_id",

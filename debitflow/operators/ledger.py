@@ -183,6 +183,27 @@ def audit_trail(classified: DataFrame) -> DataFrame:
         F.col("ts").alias("created_at"))
 
 
+def retry_evidence(classified: DataFrame, spans: DataFrame) -> DataFrame:
+    """Who requested, approved and executed every executed retry, and whether its traces exist.
+
+    ``error_spans`` counts each failed span once for an action, even if several
+    of its audit entries share the trace.
+    """
+    entries = classified.where(F.col("audit_type").isNotNull()).select("action_id", "trace_id", "actor", "audit_type")
+    traces_ = distinct_spans(spans).groupBy("trace_id").agg(F.count(F.when(F.col("status") == "error", 1)).alias("errors"))
+    per_trace = entries.groupBy("action_id", "trace_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.max(F.when(F.col("audit_type") == "retry.executed", F.col("actor"))).alias("executed_by"))
+    per_action = per_trace.join(traces_, "trace_id", "left").groupBy("action_id").agg(
+        F.max("executed_by").alias("executed_by"), F.sum("n").alias("audit_entries"),
+        F.coalesce(F.sum(F.when(F.col("errors").isNull(), F.col("n"))), F.lit(0)).alias("untraced_entries"),
+        F.coalesce(F.sum("errors"), F.lit(0)).alias("error_spans"))
+    own = (F.col("reviewer") == F.col("requested_by")) | (F.col("reviewer") == F.col("executed_by"))
+    return action_state(classified).where("status = 'executed'").join(per_action, "action_id").select(
+        "action_id", "payment_id", "requested_by", "reviewer", "executed_by", "executed_at",
+        own.alias("self_approved"), "audit_entries", "untraced_entries", "error_spans")
+
+
 def rejected_transitions(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("refusal").isNotNull()).select(
         "event_id", "action_id", "event_type", "ts", F.col("refusal").alias("reason"))

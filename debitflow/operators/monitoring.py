@@ -68,6 +68,24 @@ def feature_drift(payments: DataFrame) -> DataFrame:
         (1 - _share("n_b", "all_b")).alias("missing_recent"), "drift")
 
 
+def failure_alerts(payments: DataFrame, least: float = 3.0) -> DataFrame:
+    """Months in which a merchant's payments fail far more often than in its earlier months.
+
+    ``z_score`` is how many standard deviations the failures lie above what the
+    merchant's earlier share would give.
+    """
+    months = payments.where(F.col("merchant_id").isNotNull()).groupBy(
+        "merchant_id", year_month("payment_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("payments"), F.count(F.when(F.col("payment_status") == "failed", 1)).alias("failed"))
+    # One row per merchant and month: the window of a merchant is bounded by the calendar.
+    before = Window.partitionBy("merchant_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    rated = months.withColumn("expected_rate", F.sum("failed").over(before) / F.sum("payments").over(before))
+    expected = F.col("payments") * F.col("expected_rate")
+    spread = F.sqrt(expected * (1 - F.col("expected_rate")))
+    z = F.when(spread > 0, F.round((F.col("failed") - expected) / F.nullif(spread, F.lit(0.0)), 6))
+    return rated.withColumn("z_score", z).withColumn("alert", F.coalesce(F.col("z_score") >= least, F.lit(False)))
+
+
 def _first(group: list[str], order: list[Column], most: int) -> Column:
     return F.row_number().over(Window.partitionBy(*group).orderBy(*order)) <= most
 

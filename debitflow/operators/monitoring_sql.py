@@ -76,6 +76,20 @@ SELECT model_version, month, count(*) AS n, avg(y) AS failure_rate, avg(p) AS me
        sum(y) FILTER (WHERE place <= 50) / nullif(sum(y), 0) AS recall_at_capacity, any_value(score_shift) AS score_shift
 FROM top JOIN ap USING (model_version, month) JOIN shift USING (model_version, month) GROUP BY 1, 2"""
 
+FAILURE_ALERTS = with_cleaned(""", m AS (
+  SELECT merchant_id, strftime(payment_date, '%Y-%m') AS month, count(*) AS payments,
+         count(*) FILTER (WHERE payment_status = 'failed') AS failed
+  FROM p WHERE merchant_id IS NOT NULL GROUP BY 1, 2
+), e AS (
+  SELECT a.merchant_id, a.month, any_value(a.payments) AS payments, any_value(a.failed) AS failed,
+         sum(b.failed) / sum(b.payments) AS expected_rate
+  FROM m a LEFT JOIN m b ON a.merchant_id = b.merchant_id AND b.month < a.month GROUP BY 1, 2
+), z AS (
+  SELECT *, CASE WHEN expected_rate > 0 AND expected_rate < 1 THEN round((failed - payments * expected_rate)
+              / sqrt(payments * expected_rate * (1 - expected_rate)), 6) END AS z_score FROM e
+)
+SELECT *, coalesce(z_score >= 3, false) AS alert FROM z""")
+
 MERCHANT_PERFORMANCE = with_cleaned("""
 SELECT merchant_id, count(*) AS total_payments, count(*) FILTER (WHERE payment_status = 'failed') AS failed_payments,
        avg(payment_amount) AS avg_payment_amount, avg(previous_failure_count) AS avg_previous_failures,

@@ -61,22 +61,26 @@ PREDICTION_COLUMNS = ["payment_id", "submitted_at", "risk_probability", "risk_le
 
 # ---------------------------------------------------------------- dashboard heuristic
 
-def merchant_rates(history: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Per-merchant history failure share, and the overall share as a one-row table.
+def merchant_totals(history: DataFrame) -> DataFrame:
+    """Failed and all payments of each merchant; those without a merchant share the row of null."""
+    return history.groupBy("merchant_id").agg(
+        F.count(F.when(F.col("payment_status") == "failed", 1)).alias("failed"), F.count("*").alias("all"))
 
-    Both come from one stored row per merchant, so the history is read once.
-    """
-    totals = cut_lineage(history.groupBy("merchant_id").agg(
-        F.count(F.when(F.col("payment_status") == "failed", 1)).alias("failed"), F.count("*").alias("all")))
+
+def merchant_rates(totals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per-merchant failure share, and the overall share as a one-row table."""
     per_merchant = totals.where("merchant_id is not null").select(
         "merchant_id", (F.col("failed") / F.col("all")).alias("__merchant_rate"))
     overall = totals.agg((F.sum("failed") / F.sum("all")).alias("__overall_rate"))
     return per_merchant, overall
 
 
-def heuristic_scores(filled: DataFrame, history: DataFrame) -> DataFrame:
-    """Baseline probability: rule terms plus 0.45 x the merchant's history failure share."""
-    per_merchant, overall = merchant_rates(history)
+def heuristic_scores(filled: DataFrame, history: DataFrame | None = None, totals: DataFrame | None = None) -> DataFrame:
+    """Baseline probability: rule terms plus 0.45 x the merchant's history failure share.
+
+    The shares come from stored ``totals`` (see ``merchant_totals``), or from ``history``.
+    """
+    per_merchant, overall = merchant_rates(cut_lineage(merchant_totals(history)) if totals is None else totals)
     j = (filled.join(per_merchant, "merchant_id", "left")
          .crossJoin(F.broadcast(overall)))
     rate = F.coalesce(F.col("__merchant_rate"), F.col("__overall_rate"))

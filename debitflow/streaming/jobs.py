@@ -30,9 +30,12 @@ from debitflow.session import cut_lineage
 from debitflow.sources import sinks
 
 
-def _stream(spark: SparkSession, input_dir: str, schema, files_per_batch: int = 1) -> DataFrame:
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(input_dir))
+#: Most input that a batch reads; smaller files arrive together in one.
+BATCH_BYTES = 16 << 30
+
+
+def _stream(spark: SparkSession, input_dir: str, schema) -> DataFrame:
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES).parquet(input_dir)
 
 
 def _checkpoint(output_dir: str, name: str) -> str:
@@ -136,6 +139,35 @@ def prediction_ingest(spark: SparkSession, input_dir: str, output_dir: str) -> D
     return spark.read.parquet(pred_dir).select(*S.PREDICTION_COLUMNS)
 
 
+def store_merchant_rates(payments: DataFrame, output_dir: str) -> None:
+    """Store the failures of every merchant in cleaned ``payments``; running streams use them from their next batch on."""
+    sinks.write_snapshot(S.merchant_totals(payments), os.path.join(output_dir, "merchant_totals"))
+
+
+def merchant_scoring(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Score arriving upcoming payments with the merchants' stored failure rates, each row once.
+
+    Every batch joins the rates that are stored when it runs, and has a folder of
+    its own in the result table.  If a batch runs again after a stop, it keeps the
+    scores that it had finished, and otherwise writes the folder anew.
+    """
+    table = os.path.join(output_dir, "merchant_scores")
+
+    def score(batch: DataFrame, batch_id: int) -> None:
+        folder = os.path.join(table, f"batch={batch_id}")
+        if sinks.exists(spark, os.path.join(folder, "_SUCCESS")):
+            return
+        totals = sinks.read_latest(spark, os.path.join(output_dir, "merchant_totals"))
+        if totals is None:
+            raise FileNotFoundError(f"no merchant rates are stored under {output_dir}")
+        S.heuristic_scores(C.fill_upload_defaults(batch, number=False), totals=totals).select(
+            "payment_id", "submitted_at", "merchant_rate", "risk_probability").write.mode("overwrite").parquet(folder)
+
+    distinct = _stream(spark, input_dir, SCHEDULED_PAYMENTS).dropDuplicates()
+    _run(distinct.writeStream.foreachBatch(score), output_dir, "merchant_scores")
+    return spark.read.parquet(table).drop("batch")
+
+
 STATE_BUCKETS = 64
 
 

@@ -9,6 +9,7 @@ from debitflow import catalog as K
 from debitflow.operators import ledger as G
 from debitflow.operators import metrics as M
 from debitflow.operators import plans as PL
+from debitflow.operators import retry as R
 
 T0 = dt.datetime(2026, 1, 1)
 
@@ -108,3 +109,31 @@ def test_long_metrics_repeat_the_wide_ones(spark, small_dir):
     long = K.metrics_long(spark, small_dir).collect()
     assert len(long) == 6 * len(wide) and all(r.value == pytest.approx(wide[r.model_version][r.metric]) for r in long)
     assert K.metrics_long(spark, small_dir).where(F.col("metric") == "n").count() == len(wide)
+
+
+def test_evidence_of_executed_retries(spark, small_dir):
+    state = {r.action_id: r for r in K.action_state(spark, small_dir).collect() if r.status == "executed"}
+    events = {r.event_id: r for r in spark.read.parquet(f"{small_dir}/action_events.parquet").collect()}
+    spans = {r.span_id: r for r in spark.read.parquet(f"{small_dir}/trace_spans.parquet").collect()}.values()
+    audit = [r for r in K.audit_trail(spark, small_dir).collect() if r.action_id in state]
+    got = K.retry_evidence(spark, small_dir).collect()
+    assert {r.action_id for r in got} == set(state) and len(got) == len(state) > 0
+    for r in got:
+        own = [a for a in audit if a.action_id == r.action_id]
+        by = next(a.actor for a in own if a.audit_type == "retry.executed")
+        traces = {events[a.event_id].trace_id for a in own}
+        lost = sum(events[a.event_id].trace_id not in {s.trace_id for s in spans} for a in own)
+        errors = sum(s.trace_id in traces and s.status == "error" for s in spans)
+        assert tuple(r)[4:] == (by, state[r.action_id].executed_at, r.reviewer in (r.requested_by, by), len(own), lost, errors)
+
+
+def test_cash_forecast_by_hand(spark):
+    # Made-up payments: a risky one due on Monday, retried on Thursday of its week, a safe one, and one without merchant.
+    rows = [("a", "M", dt.date(2026, 1, 5), 100.0, 0.5), ("b", "M", dt.date(2026, 1, 11), 10.0, 0.1),
+            ("c", "M", dt.date(2026, 1, 16), 1.0, 0.4), ("d", None, dt.date(2026, 1, 5), 5.0, 0.9)]
+    scored = spark.createDataFrame([(*r, T0, 100 * r[4]) for r in rows],
+                                   "payment_id string, merchant_id string, payment_date date, payment_amount double, "
+                                   "risk_probability double, submitted_at timestamp, risk_score double")
+    got = {r.week_start.day: tuple(r)[2:] for r in R.cash_forecast(scored).collect()}
+    assert got == {5: pytest.approx((2, 110, 59, 100 * 0.5 * 0.685, 59 + 34.25)), 12: pytest.approx((1, 1, 0.6, 0, 0.6)),
+                   19: pytest.approx((0, 0, 0, 0.4 * 0.74, 0.4 * 0.74))}

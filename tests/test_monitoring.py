@@ -14,7 +14,7 @@ from debitflow.operators import scoring as S
 from tests.compare import assert_same, duck
 
 CASES = [(K.feature_drift, Q.FEATURE_DRIFT), (K.champion_challenger, Q.CHAMPION_CHALLENGER),
-         (K.model_monitoring, Q.MODEL_MONITORING), (K.merchant_performance, Q.MERCHANT_PERFORMANCE)]
+         (K.merchant_failure_alerts, Q.FAILURE_ALERTS), (K.model_monitoring, Q.MODEL_MONITORING), (K.merchant_performance, Q.MERCHANT_PERFORMANCE)]
 
 
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])

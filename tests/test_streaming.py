@@ -1,8 +1,12 @@
 """Stream jobs on small hand-built inputs: late rows, restarts, sessions, de-duplication."""
 
 import datetime as dt
+import os
 
-from debitflow.schema import ACTION_EVENTS, RAW_PAYMENTS
+from pyspark.sql import functions as F
+
+from debitflow import catalog as K
+from debitflow.schema import ACTION_EVENTS, RAW_PAYMENTS, SCHEDULED_PAYMENTS
 from debitflow.streaming import jobs as SJ
 
 T0 = dt.datetime(2026, 1, 1, 9, 0, 0)
@@ -93,3 +97,38 @@ def test_ledger_stream_late_request_moves_key_and_matches_batch(spark, tmp_path)
         spark.createDataFrame(first + late, ACTION_EVENTS), grants)).collect()}
     assert set(got) == set(batch) == {"a2", "a3"}
     assert all(tuple(got[a]) == tuple(batch[a]) for a in got)
+
+
+def test_merchant_scores_use_the_rates_stored_at_the_time(spark, tmp_path):
+    landing, out = str(tmp_path / "in"), str(tmp_path / "out")
+
+    def upcoming(name, merchant, amount=10.0):
+        return (name, merchant, "C1", amount, "GBP", dt.date(2026, 1, 6), 100, 0, "GB", "x", "high", 1, "recurring", "api", T0)
+
+    def rates(*failed):
+        SJ.store_merchant_rates(spark.createDataFrame([("M1", "failed" if f else "success") for f in failed],
+                                                      "merchant_id string, payment_status string"), out)
+
+    def scored():
+        return sorted(((r.payment_id, r.merchant_rate) for r in SJ.merchant_scoring(spark, landing, out).collect()), key=str)
+
+    _land(spark, landing, [upcoming("a", "M1"), upcoming("a", "M1"), upcoming("a", "M1", 20.0), upcoming(None, "M9")],
+          SCHEDULED_PAYMENTS)
+    rates(True, False)
+    first = [("a", 0.5), ("a", 0.5), (None, 0.5)]
+    assert scored() == sorted(first, key=str) == scored()
+    rates(True, True)
+    _land(spark, landing, [upcoming("a", "M1"), upcoming("b", "M1")], SCHEDULED_PAYMENTS)
+    assert scored() == sorted([*first, ("b", 1.0)], key=str)
+
+
+def test_merchant_scores_equal_those_of_the_batch_job(spark, small_dir, tmp_path):
+    landing, out = str(tmp_path / "in"), str(tmp_path / "out")
+    table = spark.read.parquet(os.path.join(small_dir, "scheduled_payments.parquet"))
+    for part in table.randomSplit([1.0, 1.0, 1.0], 7):
+        part.coalesce(1).write.mode("append").parquet(landing)
+    SJ.store_merchant_rates(K.cleaned_payments(spark, small_dir), out)
+    streamed = SJ.merchant_scoring(spark, landing, out)
+    batch = K.heuristic_scores(spark, small_dir)
+    named = batch.withColumn("payment_id", F.expr("if(payment_id like 'UPCOMING-%', null, payment_id)"))
+    assert streamed.count() == batch.count() and streamed.exceptAll(named).count() == 0
