@@ -37,6 +37,8 @@ MANY_PAIRS = 100_000
 MOST_SENT = 1_000_000
 #: Total size up to which sets are sent to every task instead of being shuffled for each pair.
 MOST_SENT_BYTES = 32 << 20
+#: First signatures of a set that tell whether a pair has met before.
+FIRST_SIGNATURES = 24
 #: 64-bit words of a set's parity marks.
 MARKS = 8
 _HALF = np.uint64(32)
@@ -147,14 +149,14 @@ def _rare_first(keys: np.ndarray, lists: np.ndarray, needed: np.ndarray,
 
 
 PROFILE = ("doc_id long, n_shingles long, set_1 long, set_2 long, signatures array<long>, ranks array<int>, "
-           "marks array<long>, items binary")
+           "places array<long>, marks array<long>, items binary")
 
 
 def _profile(block: pa.Table, counts: pa.Table) -> pa.Table:
     if not block.num_rows:
         return pa.table({n: pa.array([], t) for n, t in (
             ("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_1", pa.int64()), ("set_2", pa.int64()),
-            ("signatures", pa.list_(pa.int64())), ("ranks", pa.list_(pa.int32())),
+            ("signatures", pa.list_(pa.int64())), ("ranks", pa.list_(pa.int32())), ("places", pa.list_(pa.int64())),
             ("marks", pa.list_(pa.int64())), ("items", pa.binary()))})
     work = [(ids, s, s.signatures()) for ids, s in _sets(block)]
     known = np.unique(np.concatenate([keys for _, _, (keys, _, _) in work]))
@@ -167,6 +169,11 @@ def _profile(block: pa.Table, counts: pa.Table) -> pa.Table:
         reach = np.where(lists[chosen] // 2 % 2, 4 * s.sizes[lists[chosen] // 4] // 3, s.sizes[lists[chosen] // 4])
         by_element = reach < 1 << SMALL_BAND
         ranks = np.where(by_element, ranks, 0)
+        # One order of all signatures, which for small sets is that of their ranks.
+        places = keys[chosen] >> np.uint64(1)
+        if len(keys):
+            rare = uses[np.searchsorted(known, keys[chosen])].astype(np.uint64)
+            places = np.where(by_element, (rare << np.uint64(46)) | (keys[chosen] >> np.uint64(18)), places)
         of = lists[chosen] // 4
         order = np.argsort(of, kind="stable")
         per = np.bincount(of, minlength=n)
@@ -180,6 +187,7 @@ def _profile(block: pa.Table, counts: pa.Table) -> pa.Table:
             "set_2": _sums(mix(s.items ^ np.uint64(0x5DEECE66D)), s.of, n).view(np.int64),
             "signatures": pa.ListArray.from_arrays(begins, keys[chosen][order].view(np.int64)),
             "ranks": pa.ListArray.from_arrays(begins, ranks[order].astype(np.int32)),
+            "places": pa.ListArray.from_arrays(begins, places[order].view(np.int64)),
             "marks": pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * MARKS, s.marks()),
             "items": pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(ends), pa.py_buffer(items)])}))
     return pa.concat_tables(out)
@@ -210,8 +218,21 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return met.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
 
 
-def _link(shared: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Enough links between holders of a common signature to connect all that are similar, and their groups.
+def _joined(groups: DataFrame | None, links: DataFrame) -> DataFrame:
+    """``groups`` after linking their members: only links between different groups are followed."""
+    if groups is None:
+        return components(links)
+    for end in "ab":
+        links = links.join(groups.withColumnRenamed("node", end), end, "left").withColumn(
+            end, F.coalesce("component", end)).drop("component")
+    merged = components(links.where("a != b").distinct()).toDF("component", "into")
+    kept = groups.join(merged, "component", "left").select("node", F.coalesce("into", "component").alias("component"))
+    new = merged.join(groups, merged["component"] == groups["node"], "left_anti")
+    return cut_lineage(kept.unionByName(new.toDF("node", "component")))
+
+
+def _link(shared: DataFrame, sets: DataFrame) -> DataFrame:
+    """Groups of holders of common signatures, after enough comparisons to connect all that are similar.
 
     A set has no common element before the rarest common one, so what follows
     that rank must hold the needed intersection.  For the smaller of two
@@ -222,14 +243,19 @@ def _link(shared: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     size.  So while turns connect at least half of the pairs left, each document
     meets one holder of low rank per turn, drawn anew; then all remaining pairs
     that can be similar and are still unconnected are compared.  Their parity
-    marks tell most dissimilar ones apart within the join.
+    marks tell most dissimilar ones apart within the join.  A pair that shares
+    many signatures comes out of the join at the first of them; only where their
+    ``FIRST_SIGNATURES`` have none in common, it comes out at each.
     """
+    first = cut_lineage(shared.groupBy("doc_id").agg(F.slice(F.transform(
+        F.sort_array(F.collect_list(F.struct("place", "signature"))), lambda x: x["signature"]), 1, FIRST_SIGNATURES).alias("first")))
+    shared = shared.drop("place")
     shared = shared.withColumn("low", F.expr("7 * rank <= n").cast("int"))
     tasks = tasks_for(shared.count())
     shared = shared.coalesce(tasks)
-    turn, links, groups, before = 0, None, None, None
+    turn, groups, before = 0, None, None
     while True:
-        if links is None:
+        if groups is None:
             placed = shared.withColumn("component", F.col("doc_id"))
         else:
             placed = (shared.join(groups, F.col("doc_id") == F.col("node"), "left")
@@ -246,14 +272,15 @@ def _link(shared: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
         last = n_pairs <= MANY_PAIRS or (before is not None and 2 * n_pairs > before)
         placed = placed.drop("pairs")
         if last:
-            marked = placed.join(sets.select("doc_id", "marks"), "doc_id")
+            marked = placed.join(sets.select("doc_id", "marks").join(first, "doc_id"), "doc_id")
             a, b = (marked.select("signature", "low", *(F.col(c).alias(f"{c}_{x}") for c in (
-                "doc_id", "component", "n", "rank", "marks"))) for x in "ab")
+                "doc_id", "component", "n", "rank", "marks", "first"))) for x in "ab")
             differ = " + ".join(f"bit_count(marks_a[{i}] ^ marks_b[{i}])" for i in range(MARKS))
             pairs = (a.where("low = 1").drop("low").join(b.drop("low"), "signature")
                      .where("component_a != component_b and "
                             "7 * least(n_a - rank_a, n_b - rank_b) >= 3 * (n_a + n_b) and "
-                            f"7 * ({differ}) <= n_a + n_b")
+                            f"7 * ({differ}) <= n_a + n_b and "
+                            "coalesce(get(array_intersect(first_a, first_b), 0), signature) = signature")
                      .select(F.greatest("doc_id_a", "doc_id_b").alias("a"), F.least("doc_id_a", "doc_id_b").alias("b"))
                      .distinct())
         else:
@@ -261,11 +288,9 @@ def _link(shared: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
                                   "7 * least(n - rank, hub.n - hub.rank) >= 3 * (n + hub.n)")
                      .groupBy(F.col("doc_id").alias("a")).agg(F.min("hub").alias("hub")).select("a", "hub.doc_id")
                      .toDF("a", "b"))
-        found = cut_lineage(_similar(pairs, sets))
-        links = found if links is None else links.unionByName(found)
-        groups = components(links)
+        groups = _joined(groups, cut_lineage(_similar(pairs, sets)))
         if last:
-            return links, groups
+            return groups
         shared, turn, before = placed.drop("hub", "component"), turn + 1, n_pairs
 
 
@@ -288,11 +313,11 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     of_set = ["set_1", "set_2", "n_shingles"]
     leaders = (profile.where("n_shingles > 0 and doc_id is not null").groupBy(*of_set)
                .agg(F.min("doc_id").alias("leader")))
-    holders = (profile.where(F.size("signatures") > 0).select(*of_set, "doc_id", "signatures", "ranks")
+    holders = (profile.where(F.size("signatures") > 0).select(*of_set, "doc_id", "signatures", "ranks", "places")
                .join(leaders, of_set).where("doc_id = leader")
-               .select("doc_id", F.col("n_shingles").alias("n"), F.explode(F.arrays_zip("signatures", "ranks")).alias("s"))
+               .select("doc_id", F.col("n_shingles").alias("n"), F.explode(F.arrays_zip("signatures", "ranks", "places")).alias("s"))
                .groupBy("doc_id", "n", F.col("s.signatures").alias("signature"))
-               .agg(F.min("s.ranks").alias("rank")))
+               .agg(F.min("s.ranks").alias("rank"), F.min("s.places").alias("place")))
     holders = holders.repartition("signature")
     # Signatures with the same holders stand for one; each holder keeps its best rank among them.
     held_by = ["holders", "first", "mark"]
@@ -300,9 +325,9 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         F.count("*").alias("holders"), F.min("doc_id").alias("first"),
         F.sum(F.xxhash64("doc_id").bitwiseAND(F.lit((1 << 40) - 1))).alias("mark")).where("holders > 1")
     shared = cut_lineage(holders.join(alike, "signature").groupBy(*held_by, "doc_id", "n")
-                         .agg(F.min("rank").alias("rank"))
-                         .select(F.xxhash64(*held_by).alias("signature"), "doc_id", "n", "rank"))
-    _, groups = _link(shared, profile.where("doc_id is not null").select("doc_id", "marks", "items"))
+                         .agg(F.min("rank").alias("rank"), F.min("place").alias("place"))
+                         .select(F.xxhash64(*held_by).alias("signature"), "doc_id", "n", "rank", "place"))
+    groups = _link(shared, profile.where("doc_id is not null").select("doc_id", "marks", "items"))
 
     named = leaders.join(groups, F.col("leader") == F.col("node"), "left").select(
         "set_1", "set_2", "n_shingles", F.coalesce("component", "leader").alias("component_id"))
