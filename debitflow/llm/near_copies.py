@@ -33,6 +33,8 @@ PARTITIONS = 0.4
 SMALL_BAND = 8
 #: Unconnected pairs that may be compared at once; more first meet in turns.
 MANY_PAIRS = 100_000
+#: Turns go on while at least one in so many pairs that meet is similar.
+FRUITFUL = 8
 #: Document ids that may be sent to every task; beyond it they are joined.
 MOST_SENT = 1_000_000
 #: Total size up to which sets are sent to every task instead of being shuffled for each pair.
@@ -205,7 +207,6 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 linked[i] = 100 * both >= 75 * (len(x) + len(y) - both)
             yield batch.select(["a", "b"]).filter(pa.array(linked))
 
-    pairs = cut_lineage(pairs)
     compared = pairs.select(F.col("a").alias("doc_id")).distinct().unionByName(
         pairs.select(F.col("b").alias("doc_id")).distinct()).distinct()
     if compared.count() <= MOST_SENT:
@@ -240,8 +241,8 @@ def _link(shared: DataFrame, sets: DataFrame) -> DataFrame:
     signatures without such a holder go.
 
     Comparing all pairs of a large group would still take the square of its
-    size.  So while turns connect at least half of the pairs left, each document
-    meets one holder of low rank per turn, drawn anew; then all remaining pairs
+    size.  So in turns each document meets one holder of low rank, drawn anew,
+    while at least one in ``FRUITFUL`` such pairs is similar; then all remaining pairs
     that can be similar and are still unconnected are compared.  Their parity
     marks tell most dissimilar ones apart within the join.  A pair that shares
     many signatures comes out of the join at the first of them; only where their
@@ -253,7 +254,7 @@ def _link(shared: DataFrame, sets: DataFrame) -> DataFrame:
     shared = shared.withColumn("low", F.expr("7 * rank <= n").cast("int"))
     tasks = tasks_for(shared.count())
     shared = shared.coalesce(tasks)
-    turn, groups, before = 0, None, None
+    turn, groups, fruitful = 0, None, True
     while True:
         if groups is None:
             placed = shared.withColumn("component", F.col("doc_id"))
@@ -269,7 +270,7 @@ def _link(shared: DataFrame, sets: DataFrame) -> DataFrame:
                      .where("pairs > 0"))
         placed = cut_lineage(placed.join(open_ones, "signature").coalesce(tasks))
         n_pairs = placed.dropDuplicates(["signature"]).agg(F.sum("pairs")).first()[0] or 0
-        last = n_pairs <= MANY_PAIRS or (before is not None and 2 * n_pairs > before)
+        last = n_pairs <= MANY_PAIRS or not fruitful
         placed = placed.drop("pairs")
         if last:
             marked = placed.join(sets.select("doc_id", "marks").join(first, "doc_id"), "doc_id")
@@ -288,10 +289,13 @@ def _link(shared: DataFrame, sets: DataFrame) -> DataFrame:
                                   "7 * least(n - rank, hub.n - hub.rank) >= 3 * (n + hub.n)")
                      .groupBy(F.col("doc_id").alias("a")).agg(F.min("hub").alias("hub")).select("a", "hub.doc_id")
                      .toDF("a", "b"))
-        groups = _joined(groups, cut_lineage(_similar(pairs, sets)))
+        pairs = cut_lineage(pairs)
+        found = cut_lineage(_similar(pairs, sets))
+        groups = _joined(groups, found)
         if last:
             return groups
-        shared, turn, before = placed.drop("hub", "component"), turn + 1, n_pairs
+        fruitful = FRUITFUL * found.count() >= pairs.count()
+        shared, turn = placed.drop("hub", "component"), turn + 1
 
 
 def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
