@@ -34,7 +34,7 @@ SMALL_BAND = 8
 #: Unconnected pairs that may be compared at once; more first meet in turns.
 MANY_PAIRS = 100_000
 #: Turns go on while at least one in so many pairs that meet is similar.
-FRUITFUL = 8
+FRUITFUL = 4
 #: Document ids that may be sent to every task; beyond it they are joined.
 MOST_SENT = 1_000_000
 #: Total size up to which sets are sent to every task instead of being shuffled for each pair.
