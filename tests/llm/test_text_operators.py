@@ -10,13 +10,15 @@ import os
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 os.environ["PYTHONPATH"] = os.pathsep.join(
     [os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__)))), os.environ.get("PYTHONPATH", "")])
 
 from debitflow.llm import (
-    backoff, chat, decontaminate, licenses, mixing, near_copies, pages, passages, repetition, warc)
+    backoff, blocks, chat, decontaminate, licenses, mixing, near_copies, pages, passages, repetition, warc)
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, n_words string"
@@ -245,3 +247,15 @@ def test_empty_tables(spark):
                    repetition.keep_good(empty), backoff.backoff_scores(empty), mixing.mix_sources(empty),
                    licenses.find_licenses(empty)):
         assert result.count() == 0
+
+
+def test_only_answers_go_back_to_the_blocks(docs):
+    plan = passages.remove_repeated_passages(docs)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(block.*ENSURE_REQUIREMENTS", plan)) == 2
+
+
+def test_counts_are_sent_in_little_space():
+    counts = np.random.default_rng(1).geometric(0.7, 100_000)
+    sent = blocks.bytewise(counts)
+    assert (blocks.from_bytewise(sent, "i8") == counts).all()
+    assert len(pa.compress(sent, "lz4_raw", asbytes=True)) < len(pa.compress(counts.tobytes(), "lz4_raw", asbytes=True)) / 2
