@@ -52,7 +52,7 @@ def _sum_ints(arr: Column) -> Column:
 
 
 def history_state(rows: DataFrame, window: int = ROLLING_WINDOW, probes: bool = False,
-                  recent: bool = True, split_chars: int = SPLIT_CHARS) -> DataFrame:
+                  recent: bool = True, split_chars: int = SPLIT_CHARS, slim: DataFrame | None = None) -> DataFrame:
     """History aggregates before each row.
 
     ``rows`` has columns k (key, never null), d (date), id, w (1 history,
@@ -61,6 +61,9 @@ def history_state(rows: DataFrame, window: int = ROLLING_WINDOW, probes: bool =
       prior_n, prior_f, prior_c, prior_cc (sum of squared cents, decimal),
       last_fail_date and, when ``recent``, the array of the last ``window``
       outcomes (oldest first).  ``probes`` says whether rows with w = 0 occur.
+    ``slim`` may hold the same rows as they were before other columns were
+    derived for them: the totals per slot then do not repeat that work.  It
+    cannot serve ``recent``.
 
     The unit of the running tables is a "slot": a day and the first
     ``split_chars`` characters of the id.  Ids order rows inside a day and a
@@ -107,7 +110,8 @@ def history_state(rows: DataFrame, window: int = ROLLING_WINDOW, probes: bool =
                 F.coalesce(F.sum(F.when(wt == 1, cc)), F.lit(0).cast("decimal(38,0)")).alias("scc")]
     if recent and not probes:
         day_aggs.append(F.max_by("tail_after", "id").alias("tail_day"))
-    days = within.groupBy("k", "d", "__slot").agg(*day_aggs)
+    summed = within if slim is None else slim.withColumn("__slot", F.substring("id", 1, split_chars))
+    days = summed.groupBy("k", "d", "__slot").agg(*day_aggs)
     by_day = Window.partitionBy("k").orderBy("d", "__slot")
     if recent and not probes:
         # Every day here has history rows, so the last ``window`` days hold the last outcomes.
@@ -195,12 +199,14 @@ def customer_history(payments: DataFrame, window: int = ROLLING_WINDOW,
     )
 
 
-def merchant_history(payments: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def merchant_history(payments: DataFrame, keep: tuple[str, ...] = (), source: DataFrame | None = None) -> DataFrame:
     """Per payment: merchant failure rate over earlier payments and the volume-weighted score.
 
-    Columns named in ``keep`` are carried through unchanged.
+    Columns named in ``keep`` are carried through unchanged.  ``source`` is the
+    table that ``payments`` was derived from row by row, if there is one.
     """
-    st = history_state(_rows(payments, "merchant_id", keep), recent=False)
+    slim = None if source is None else _rows(source, "merchant_id")
+    st = history_state(_rows(payments, "merchant_id", keep), recent=False, slim=slim)
     rate = F.when(F.col("prior_n") > 0, F.col("prior_f") / F.col("prior_n")).otherwise(F.lit(0.0))
     return st.select(
         F.col("id").alias("payment_id"), *keep,

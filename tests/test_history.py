@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 
 import pytest
 
@@ -106,3 +107,19 @@ def test_feature_matrix_by_hand(spark):
     assert (first["is_failed"], first["is_monday"], first["is_new_mandate"], first["days_since_failure"]) == (1, 1, 1, 999)
     assert (second["is_failed"], second["rolling_failure_rate"], second["merchant_failure_rate"]) == (0, 1, 1)
     assert (second["customer_lifetime_value"], second["days_since_failure"], second["days_since_last_success"]) == (600, 2, 0)
+
+
+def test_feature_matrix_passes_each_history_once(spark, small_dir):
+    payments = K.cleaned_payments(spark, small_dir)
+    plan = FE.feature_matrix(payments)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Join \[", plan)) == 2  # rows with their slots, by customer and by merchant
+
+
+def test_feature_matrix_keeps_indicators_apart(spark, small_dir):
+    payments = K.cleaned_payments(spark, small_dir)
+    matrix = FE.feature_matrix(payments)
+    own = payments.select("payment_id", *FE.business_columns(), *FE.one_hot_columns())
+    columns = ["payment_id", "log_payment_amount", "is_monday", "is_new_mandate", "has_multiple_previous_failures",
+               "is_low_balance", "is_failed", *ONE_HOT_COLUMNS]
+    assert matrix.select(columns).exceptAll(own.select(columns)).count() == 0
+    assert matrix.count() == payments.count() > 0
