@@ -173,3 +173,14 @@ def test_predict_and_audit_stores_actions_for_risky_predictions(spark, data_dir,
     assert audit.count() == preds.count()
     quarantine = sinks.read_latest(spark, os.path.join(out, "quarantine"))
     assert quarantine.count() + preds.count() == K.submissions(spark, data_dir).count()
+
+
+def test_landed_day_is_in_one_file(spark, small_dir, tmp_path):
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")  # several tasks, as for a large table
+    try:
+        J.dated_landing(spark, small_dir, str(tmp_path / "out"))
+    finally:
+        spark.conf.unset(coalesce)
+    days = list((tmp_path / "out" / "payments_by_day").glob("dt=*"))
+    assert len(days) > 100 and all(len(list(day.glob("*.parquet"))) == 1 for day in days)
