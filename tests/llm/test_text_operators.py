@@ -254,6 +254,11 @@ def test_only_answers_go_back_to_the_blocks(docs):
     assert len(re.findall(r"Exchange hashpartitioning\(block.*ENSURE_REQUIREMENTS", plan)) == 2
 
 
+def test_cut_documents_get_only_answers_back(docs):
+    plan = passages.without_repeated_passages(docs)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(block.*ENSURE_REQUIREMENTS", plan)) == 2
+
+
 def test_counts_are_sent_in_little_space():
     counts = np.random.default_rng(1).geometric(0.7, 100_000)
     sent = blocks.bytewise(counts)
