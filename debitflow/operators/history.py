@@ -6,7 +6,8 @@ or later rows.
 
 Scale design.  A plain ``Window.partitionBy(customer)`` would put a very
 frequent customer (or a merchant holding a tenth of all payments) into one
-task.  Instead each history is split into three parts:
+task.  So only keys of up to ``KEY_ROWS`` rows are ordered whole.  The history
+of each other key is split into three parts:
 
 1. a within-slot window partitioned by (key, payment_date, id prefix),
    ordered by payment_id, giving what the earlier rows of the same slot
@@ -41,6 +42,8 @@ ROLLING_WINDOW = 5
 NO_FAILURE_DAYS = 999
 # Characters of the payment id that split a key's day into ordered slots.
 SPLIT_CHARS = 1
+# Rows of a key that one window may order whole.
+KEY_ROWS = 500_000
 
 
 def _last_n(arr: Column, n: int) -> Column:
@@ -68,10 +71,22 @@ def history_state(rows: DataFrame, window: int = ROLLING_WINDOW, probes: bool =
     The unit of the running tables is a "slot": a day and the first
     ``split_chars`` characters of the id.  Ids order rows inside a day and a
     prefix of an id orders the same way, so a key that is hot within one day
-    is still spread over many slots.
+    is still spread over many slots.  A key of up to ``KEY_ROWS`` rows is a
+    single slot without a day, which needs no running table.
     """
-    rows = rows.withColumn("__slot", F.substring("id", 1, split_chars))
-    w_day = Window.partitionBy("k", "d", "__slot").orderBy("id", "w")
+    # One row: large keys are few, at most one for every KEY_ROWS rows.
+    busy = ((rows if slim is None else slim).groupBy("k").agg(F.count(F.lit(1)).alias("n"))
+            .where(F.col("n") > KEY_ROWS).agg(F.collect_list("k").alias("__busy")))
+
+    def in_slots(table: DataFrame) -> DataFrame:
+        large = F.array_contains("__busy", F.col("k"))
+        return (table.crossJoin(F.broadcast(busy))
+                .withColumn("__day", F.when(large, F.col("d")))
+                .withColumn("__slot", F.when(large, F.substring("id", 1, split_chars))).drop("__busy"))
+
+    slot, split = ["k", "__day", "__slot"], F.col("__day").isNotNull()
+    rows = in_slots(rows)
+    w_day = Window.partitionBy(*slot).orderBy("d", "id", "w")
     empty = F.array().cast("array<int>")
     days_h = None
     if recent:
@@ -81,11 +96,10 @@ def history_state(rows: DataFrame, window: int = ROLLING_WINDOW, probes: bool =
         if probes:
             # Probe-only days must not break the "last history days" frame: tails of
             # history days are computed on their own table and joined to the day table.
-            rows = rows.join(tails.select("k", "d", "__slot", "id", "w", "tail_after"),
-                             ["k", "d", "__slot", "id", "w"], "left")
-            days_h = tails.groupBy("k", "d", "__slot").agg(F.max_by("tail_after", "id").alias("tail_day"))
-            days_h = days_h.select("k", "d", "__slot", _last_n(F.flatten(F.collect_list("tail_day").over(
-                Window.partitionBy("k").orderBy("d", "__slot").rowsBetween(-window, 0))), window)
+            rows = rows.join(tails.select("k", "d", "id", "w", "tail_after"), ["k", "d", "id", "w"], "left")
+            days_h = tails.where(split).groupBy(*slot).agg(F.max_by("tail_after", "id").alias("tail_day"))
+            days_h = days_h.select(*slot, _last_n(F.flatten(F.collect_list("tail_day").over(
+                Window.partitionBy("k").orderBy("__day", "__slot").rowsBetween(-window, 0))), window)
                 .alias("tail_through"))
         else:
             rows = tails
@@ -101,7 +115,7 @@ def history_state(rows: DataFrame, window: int = ROLLING_WINDOW, probes: bool =
         F.coalesce(F.sum(wt * F.col("c")).over(w_before), F.lit(0)).cast("long").alias("day_c"),
         F.coalesce(F.sum(F.when(wt == 1, cc)).over(w_before),
                    F.lit(0).cast("decimal(38,0)")).alias("day_cc"),
-        F.max(F.when((wt == 1) & (F.col("f") == 1), F.lit(1))).over(w_before).alias("day_failed"),
+        F.max(F.when((wt == 1) & (F.col("f") == 1), F.col("d"))).over(w_before).alias("day_last_fail"),
         *extra,
     )
 
@@ -110,28 +124,28 @@ def history_state(rows: DataFrame, window: int = ROLLING_WINDOW, probes: bool =
                 F.coalesce(F.sum(F.when(wt == 1, cc)), F.lit(0).cast("decimal(38,0)")).alias("scc")]
     if recent and not probes:
         day_aggs.append(F.max_by("tail_after", "id").alias("tail_day"))
-    summed = within if slim is None else slim.withColumn("__slot", F.substring("id", 1, split_chars))
-    days = summed.groupBy("k", "d", "__slot").agg(*day_aggs)
-    by_day = Window.partitionBy("k").orderBy("d", "__slot")
+    summed = within if slim is None else in_slots(slim)
+    days = summed.where(split).groupBy(*slot).agg(*day_aggs)
+    by_day = Window.partitionBy("k").orderBy("__day", "__slot")
     if recent and not probes:
         # Every day here has history rows, so the last ``window`` days hold the last outcomes.
         days = days.withColumn("tail_through", _last_n(F.flatten(F.collect_list("tail_day").over(
             by_day.rowsBetween(-window, 0))), window))
     elif days_h is not None:
-        days = days.join(days_h, ["k", "d", "__slot"], "left")
+        days = days.join(days_h, slot, "left")
     prev = by_day.rowsBetween(Window.unboundedPreceding, -1)
     days = days.select(
-        "k", "d", "__slot",
+        *slot,
         F.coalesce(F.sum("n").over(prev), F.lit(0)).cast("long").alias("cum_n"),
         F.coalesce(F.sum("nf").over(prev), F.lit(0)).cast("long").alias("cum_f"),
         F.coalesce(F.sum("sc").over(prev), F.lit(0)).cast("long").alias("cum_c"),
         F.coalesce(F.sum("scc").over(prev), F.lit(0).cast("decimal(38,0)")).alias("cum_cc"),
-        F.last(F.when(F.col("nf") > 0, F.col("d")), ignorenulls=True).over(prev).alias("cum_last_fail"),
+        F.last(F.when(F.col("nf") > 0, F.col("__day")), ignorenulls=True).over(prev).alias("cum_last_fail"),
         *([F.last("tail_through", ignorenulls=True).over(prev).alias("cum_tail")] if recent else []),
     )
 
-    out = within.join(days, ["k", "d", "__slot"])
-    cols = [c for c in rows.columns if c not in ("tail_after", "__slot")]
+    out = within.join(days, slot, "left").fillna(0, ["cum_n", "cum_f", "cum_c"])
+    cols = [c for c in rows.columns if c not in ("tail_after", "__day", "__slot")]
     extra_out = []
     if recent:
         extra_out = [_last_n(F.concat(F.coalesce("cum_tail", empty), F.coalesce("day_tail", empty)),
@@ -141,8 +155,8 @@ def history_state(rows: DataFrame, window: int = ROLLING_WINDOW, probes: bool =
         (F.col("cum_n") + F.col("day_n")).alias("prior_n"),
         (F.col("cum_f") + F.col("day_f")).alias("prior_f"),
         (F.col("cum_c") + F.col("day_c")).alias("prior_c"),
-        (F.col("cum_cc") + F.col("day_cc")).alias("prior_cc"),
-        F.when(F.col("day_failed") == 1, F.col("d")).otherwise(F.col("cum_last_fail")).alias("last_fail_date"),
+        (F.coalesce("cum_cc", F.lit(0).cast("decimal(38,0)")) + F.col("day_cc")).alias("prior_cc"),
+        F.coalesce("day_last_fail", "cum_last_fail").alias("last_fail_date"),
         *extra_out,
     )
 

@@ -30,6 +30,52 @@ def test_matches_plain_windows(spark, query, sql, dataset):
     assert_same(query(spark, source), duck(source), sql, rel=1e-9)
 
 
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+@pytest.mark.parametrize("query,sql", CASES[:5], ids=[c[0].__name__ for c in CASES[:5]])
+def test_split_histories_match_plain_windows(spark, query, sql, dataset, monkeypatch):
+    monkeypatch.setattr(H, "KEY_ROWS", 8)  # keys with more rows are cut by day
+    source = os.path.join(os.environ["TEST_DATA_DIR"], dataset)
+    assert_same(query(spark, source), duck(source), sql, rel=1e-9)
+
+
+def test_upcoming_payments_see_split_and_whole_histories_alike(spark, data_dir, monkeypatch):
+    p = K.cleaned_payments(spark, data_dir)
+    tagged = H.tag_rows(p.select("payment_id", "customer_id", "merchant_id", "payment_date", "payment_amount")
+                        .where("payment_id like '%7'"))
+    whole = sorted(map(tuple, H.probe_features(p, tagged).collect()))
+    monkeypatch.setattr(H, "KEY_ROWS", 8)
+    assert whole and sorted(map(tuple, H.probe_features(p, tagged).collect())) == whole
+
+
+def test_ordinary_histories_need_no_running_table(spark, monkeypatch):
+    """Payments of customers with few rows are dealt out once, not again as totals of each day."""
+    rows = [(f"P{i:04}", "M1", f"C{i % 40}", 10.0, dt.date(2026, 1, 1) + dt.timedelta(i // 40), "success")
+            for i in range(2000)]
+    p = spark.createDataFrame(rows, "payment_id string, merchant_id string, customer_id string, "
+                              "payment_amount double, payment_date date, payment_status string")
+
+    def dealt_out():
+        got = H.customer_history(p)
+        got.collect()
+        plan, total = [got._jdf.queryExecution().executedPlan()], 0
+        while plan:
+            node = plan.pop()
+            name = node.getClass().getSimpleName()
+            if name == "AdaptiveSparkPlanExec":
+                plan.append(node.executedPlan())
+            elif name.endswith("QueryStageExec"):
+                plan.append(node.plan())
+            else:
+                if name == "ShuffleExchangeExec":
+                    total += node.metrics().apply("shuffleRecordsWritten").value()
+                plan += [node.children().apply(i) for i in range(node.children().size())]
+        return total
+
+    whole = dealt_out()
+    monkeypatch.setattr(H, "KEY_ROWS", 8)
+    assert 2000 <= whole < 2500 < dealt_out()
+
+
 def _controlled(spark, with_future: bool):
     rows = [
         ("P001", 100.0, dt.date(2026, 1, 1), "success"),
