@@ -40,13 +40,15 @@ MOST_SENT = 1_000_000
 #: Leading sets that may be sent to every task; a set takes the room of several ids.
 MOST_LEADERS_SENT = 250_000
 #: Total size up to which sets are sent to every task instead of being shuffled for each pair.
-MOST_SENT_BYTES = 32 << 20
+MOST_SENT_BYTES = 8 << 20
 #: First signatures of a set that tell whether a pair has met before.
 FIRST_SIGNATURES = 24
 #: 64-bit words of a set's parity marks.
 MARKS = 8
 #: Bytes of each element (52 bits) that travel with a set and are compared.
 ITEM_BYTES = 5
+#: How many parity marks of two sets differ.
+DIFFER = " + ".join(f"bit_count(marks_a[{i}] ^ marks_b[{i}])" for i in range(MARKS))
 _HALF = np.uint64(32)
 _LOW = np.uint64(0xFFFFFFFF)
 
@@ -258,8 +260,11 @@ def _link(shared: DataFrame, sets: DataFrame) -> DataFrame:
     signatures without such a holder go.
 
     Comparing all pairs of a large group would still take the square of its
-    size.  So in turns each document meets one holder of low rank, drawn anew,
-    while at least one in ``FRUITFUL`` such pairs is similar; then all remaining pairs
+    size.  So in turns each document meets one holder of low rank for each of
+    its signatures, while at least one in ``FRUITFUL`` such pairs is similar.
+    The first turn draws the same few holders for all signatures, which connects
+    most copies with few comparisons; later ones draw anew for each signature,
+    so that a document meets many others at once.  Then all remaining pairs
     that can be similar and are still unconnected are compared.  Their parity
     marks tell most dissimilar ones apart within the join.  A pair that shares
     many signatures comes out of the join at the first of them; only where their
@@ -278,7 +283,8 @@ def _link(shared: DataFrame, sets: DataFrame) -> DataFrame:
         else:
             placed = (shared.join(groups, F.col("doc_id") == F.col("node"), "left")
                       .withColumn("component", F.coalesce("component", "doc_id")).drop("node"))
-        hub = F.struct((1 - F.col("low")).alias("high"), F.xxhash64("doc_id", F.lit(turn)).alias("drawn"),
+        drawn = F.xxhash64("doc_id", *(["signature", F.lit(turn)] if turn else []))
+        hub = F.struct((1 - F.col("low")).alias("high"), drawn.alias("drawn"),
                        "doc_id", "n", "rank", "component")
         open_ones = (placed.groupBy("signature", "component")
                      .agg(F.count("*").alias("all"), F.sum("low").alias("few"), F.min(hub).alias("hub"))
@@ -293,19 +299,21 @@ def _link(shared: DataFrame, sets: DataFrame) -> DataFrame:
             marked = placed.join(sets.select("doc_id", "marks").join(first, "doc_id"), "doc_id")
             a, b = (marked.select("signature", "low", *(F.col(c).alias(f"{c}_{x}") for c in (
                 "doc_id", "component", "n", "rank", "marks", "first"))) for x in "ab")
-            differ = " + ".join(f"bit_count(marks_a[{i}] ^ marks_b[{i}])" for i in range(MARKS))
             pairs = (a.where("low = 1").drop("low").join(b.drop("low"), "signature")
                      .where("component_a != component_b and "
                             "7 * least(n_a - rank_a, n_b - rank_b) >= 3 * (n_a + n_b) and "
-                            f"7 * ({differ}) <= n_a + n_b and "
+                            f"7 * ({DIFFER}) <= n_a + n_b and "
                             "coalesce(get(array_intersect(first_a, first_b), 0), signature) = signature")
                      .select(F.greatest("doc_id_a", "doc_id_b").alias("a"), F.least("doc_id_a", "doc_id_b").alias("b"))
                      .distinct())
         else:
-            pairs = (placed.where("component != hub.component and "
-                                  "7 * least(n - rank, hub.n - hub.rank) >= 3 * (n + hub.n)")
-                     .groupBy(F.col("doc_id").alias("a"), F.col("hub.doc_id").alias("b")).agg(F.count("*").alias("common"))
-                     .groupBy("a").agg(F.max_by("b", F.struct("common", F.xxhash64("b", F.lit(turn)))).alias("b")))
+            met = (placed.where("component != hub.component and "
+                                "7 * least(n - rank, hub.n - hub.rank) >= 3 * (n + hub.n)")
+                   .select(F.greatest("doc_id", "hub.doc_id").alias("a"), F.least("doc_id", "hub.doc_id").alias("b"),
+                           (F.col("n") + F.col("hub.n")).alias("size")).distinct())
+            for x in "ab":
+                met = met.join(sets.select(F.col("doc_id").alias(x), F.col("marks").alias(f"marks_{x}")), x)
+            pairs = met.where(f"7 * ({DIFFER}) <= size").select("a", "b")
         pairs = cut_lineage(pairs)
         found = cut_lineage(_similar(pairs, sets))
         groups = _joined(groups, found)

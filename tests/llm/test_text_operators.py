@@ -67,6 +67,30 @@ def test_near_copies_match_all_pairs(docs, rows):
     assert counted(near_copies.near_copy_groups(docs), "doc_id", "n_shingles", "component_id") == expected
 
 
+def test_versions_of_one_text_meet_in_turns(spark, monkeypatch):
+    # Made-up versions of one text: many pairs are just similar, many just not.
+    rng = random.Random(3)
+    base, texts = words(rng, 400), []
+    for _ in range(300):
+        text = list(base)
+        for at in rng.sample(range(400), rng.randint(4, 12)):
+            text[at] = f"{words(rng, 1)[0]}{len(texts)}"
+        texts.append(text)
+    sets = [{tuple(t[i:i + 5]) for i in range(396)} for t in texts]
+    group = list(range(300))
+    for i, j in itertools.combinations(range(300), 2):
+        if group[i] != group[j] and 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]):
+            low, high = sorted((group[i], group[j]))
+            group = [low if g == high else g for g in group]
+
+    compared, similar = [], near_copies._similar
+    monkeypatch.setattr(near_copies, "MANY_PAIRS", 100)
+    monkeypatch.setattr(near_copies, "_similar", lambda pairs, sets: compared.append(pairs.count()) or similar(pairs, sets))
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert counted(near_copies.near_copy_groups(docs), "doc_id", "component_id") == collections.Counter(enumerate(group))
+    assert max(compared) < 300 * 300 / 8  # of 44,850 pairs
+
+
 def test_one_of_each_group_with_null_and_repeated_ids(spark):
     a, b, c = (" ".join(words(random.Random(i), 30)) for i in range(3))
     docs = spark.createDataFrame([(1, a), (1, a), (1, b), (2, a), (3, c), (None, a), (None, c)], "doc_id long, text string")
